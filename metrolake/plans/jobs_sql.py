@@ -444,3 +444,9 @@ NULL_MARKER_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {col} IS NULL) + count(*) FILTER (WHERE trim({col}) IN ({_MARKERS})) "
     f"AS null_after FROM {tbl}"
     for tbl, cols in _STRING_COLUMNS.items() for col in cols)
+
+# Silver and quarantined trips without the content key, whose text is not fixed.
+SILVER_TRIPS_WITHOUT_KEY_SQL = with_lake("SELECT * FROM silver_trips")
+
+REJECTED_TRIPS_WITHOUT_KEY_SQL = with_lake(
+    "SELECT * FROM trips_tagged WHERE len(rejection_reasons) > 0")
