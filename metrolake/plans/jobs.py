@@ -26,9 +26,9 @@ from metrolake.plans import ingest as I
 from metrolake.plans import layouts as L
 from metrolake.plans import refresh as U
 from metrolake.session import configure
-from metrolake.sources.lake import (Lake, lake_for, read_table, storage_profile,
-                                    try_read_table, write_table)
-from metrolake.sources.raw import load_source
+from metrolake.sources.lake import (Lake, file_listing, lake_for, read_table, read_text,
+                                    storage_profile, try_read_table, write_text)
+from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
 GOLD_QUERIES = {
@@ -45,31 +45,28 @@ GOLD_QUERIES = {
 
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """Digest of the raw inputs' file names, sizes and modification times."""
-    listings = []
+    entries = []
     for contract in DATASETS:
-        _, path = load_source(spark, source_dir, contract)
-        listings.append(spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                        .load(path).select("path", "length", "modificationTime"))
-    listing = listings[0]
-    for other in listings[1:]:
-        listing = listing.unionByName(other)
-    text = "\n".join(f"{r.path}|{r.length}|{r.modificationTime}"
-                     for r in listing.orderBy("path").collect())
+        path, _ = source_path(spark, source_dir, contract)
+        entries += file_listing(spark, path)
+    text = "\n".join(f"{p}|{n}|{t}" for p, n, t in sorted(entries))
     return hashlib.sha256(text.encode()).hexdigest()
 
 
 def _marker(spark: SparkSession, lake: Lake, step: str) -> str | None:
-    df = try_read_table(spark, lake.step_marker(step))
-    row = df.first() if df is not None else None
-    return row["state"] if row else None
+    return read_text(spark, lake.step_marker(step))
 
 
 def _set_marker(spark: SparkSession, lake: Lake, step: str, state: str) -> None:
-    write_table(spark.createDataFrame([(state,)], "state string").coalesce(1),
-                lake.step_marker(step))
+    write_text(spark, lake.step_marker(step), state)
 
 
 def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build) -> None:
+    """Run ``build`` unless the step is recorded as done for these inputs.
+
+    The marker says "running" while the step works, so a stopped run is
+    redone from the start next time.
+    """
     if _marker(spark, lake, step) == fingerprint:
         return
     _set_marker(spark, lake, step, "running")

@@ -130,6 +130,52 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return try_read_table(spark, path) is not None
 
 
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, or None when it does not exist."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file."""
+    fs, jpath = _filesystem(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
+def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, bytes, modification time) of every file below ``path``, via metadata only."""
+    fs, jpath = _filesystem(spark, path)
+    if not fs.exists(jpath):
+        return []
+    files = fs.listFiles(jpath, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(out)
+
+
 def append_rows(spark: SparkSession, rows: list[dict], schema: StructType, path: str,
                 fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Append log rows; returns them as a DataFrame."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolake.contracts import DatasetContract
@@ -20,19 +19,23 @@ def load_raw(spark: SparkSession, path: str, fmt: str = "parquet",
     raise ValueError(f"unsupported raw format: {fmt!r}")
 
 
-def load_source(spark: SparkSession, source_dir: str, contract: DatasetContract,
-                fmt: str | None = None) -> tuple[DataFrame, str]:
-    """Read the raw table of ``contract`` from ``source_dir``.
+def source_path(spark: SparkSession, source_dir: str, contract: DatasetContract,
+                fmt: str | None = None) -> tuple[str, str]:
+    """(path, format) of the raw table of ``contract`` inside ``source_dir``.
 
     The folder holds ``<source>.parquet`` (a file or folder) or a CSV export
     ``<source>.csv``.  ``fmt`` forces one; by default Parquet is used when it
-    exists, else CSV.  Returns the frame and the path read.
+    exists, else CSV.
     """
+    from metrolake.sources.lake import path_exists
     base = f"{source_dir.rstrip('/')}/{contract.source}"
-    if fmt in (None, "parquet"):
-        try:
-            return load_raw(spark, f"{base}.parquet", "parquet"), f"{base}.parquet"
-        except AnalysisException:
-            if fmt == "parquet":
-                raise
-    return load_raw(spark, f"{base}.csv", "csv", contract.csv_options), f"{base}.csv"
+    if fmt == "parquet" or (fmt is None and path_exists(spark, f"{base}.parquet")):
+        return f"{base}.parquet", "parquet"
+    return f"{base}.csv", "csv"
+
+
+def load_source(spark: SparkSession, source_dir: str, contract: DatasetContract,
+                fmt: str | None = None) -> tuple[DataFrame, str]:
+    """Read the raw table of ``contract`` from ``source_dir``; returns it and its path."""
+    path, fmt = source_path(spark, source_dir, contract, fmt)
+    return load_raw(spark, path, fmt, contract.csv_options), path
