@@ -26,6 +26,7 @@ from metrolake.plans import ingest as I
 from metrolake.plans import layouts as L
 from metrolake.plans import refresh as U
 from metrolake.session import configure
+from metrolake.streaming import trips as stream_trips
 from metrolake.sources.lake import (Lake, file_listing, lake_for, read_table, read_text,
                                     storage_profile, try_read_table, write_text)
 from metrolake.sources.raw import load_source, source_path
@@ -357,3 +358,25 @@ def air_quality_impact_from_product(spark: SparkSession, source_dir: str) -> Dat
 def monthly_totals_from_daily_product(spark: SparkSession, source_dir: str) -> DataFrame:
     daily = U.read_product(spark, refreshed_lake(spark, source_dir), "daily_mobility_summary")
     return P.monthly_totals_from_daily(daily)
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_cycle(spark: SparkSession, source_dir: str):
+    lake = lake_for(spark, source_dir)
+    source, _ = source_path(spark, source_dir, TAXI_TRIPS, "parquet")
+    stream = stream_trips.stream_for(lake.root)
+    stream_trips.run_cycle(spark, source, stream)
+    return stream_trips.current_tables(spark, source, stream)
+
+
+def stream_ingest_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process the trips that arrived since the last call; returns current silver trips."""
+    silver, _, _ = _stream_cycle(spark, source_dir)
+    return silver
+
+
+def stream_daily_mobility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Process newly arrived trips; returns the daily summary as it stands."""
+    _, _, daily = _stream_cycle(spark, source_dir)
+    return daily

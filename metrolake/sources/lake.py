@@ -70,7 +70,7 @@ class Lake:
         return self.path("metadata/data_products")
 
     def step_marker(self, step: str) -> str:
-        return self.path(f"metadata/completed_steps/{step}")
+        return self.path(f"metadata/completed_steps/{step}.txt")
 
 
 def lake_for(spark: SparkSession, source_dir: str) -> Lake:
@@ -141,6 +141,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _filesystem(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     fs, jpath = _filesystem(spark, path)
