@@ -73,6 +73,19 @@ def tag_rows(spark: SparkSession, typed: DataFrame, contract: DatasetContract,
     return with_reasons(typed, contract, repeated)
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    A large input already arrives in many splits and is left as it is, so no
+    shuffle is added at scale; a few big unsplittable files are spread so the
+    per-row work that follows uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: str,
                    lake: Lake, fmt: str | None = None) -> dict:
     """Run one dataset's ingestion and return its log row (already appended)."""
@@ -80,19 +93,20 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     raw, source_path = load_source(spark, source_dir, contract, fmt)
     check_required(raw.columns, contract)
 
-    write_table(standardize_column_names(raw), lake.bronze(contract.name))
+    write_table(spread_small_input(standardize_column_names(raw)), lake.bronze(contract.name))
     renamed = read_table(spark, lake.bronze(contract.name))
     typed = typed_rows(renamed, contract)
     columns = silver_columns(typed, contract)
 
-    tagged = tag_rows(spark, typed, contract, lake).select(*columns, REASONS)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    # Typed rows feed the key count and both writes; keep them rather than re-derive.
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        tagged = tag_rows(spark, typed, contract, lake).select(*columns, REASONS)
         valid, rejected = split_valid_rejected(tagged)
         write_table(valid, lake.silver(contract.name), contract.partition_by)
         write_table(rejected, lake.rejected(contract.name))
     finally:
-        tagged.unpersist()
+        typed.unpersist()
 
     valid_n = silver_table(spark, lake, contract).count()
     rejected_n = read_table(spark, lake.rejected(contract.name)).count()
@@ -152,7 +166,9 @@ def build_gold(spark: SparkSession, lake: Lake) -> None:
         maybe_broadcast(weather, weather.count()),
         maybe_broadcast(maps, maps.count()),
     )
-    write_table(gold, lake.gold, GOLD_PARTITIONS)
+    # Silver trips are stored by month, so each input split holds one month and
+    # the broadcast joins keep it that way: no shuffle is needed before writing.
+    write_table(gold, lake.gold, GOLD_PARTITIONS, rebalance=False)
 
 
 def run_full_ingestion(spark: SparkSession, source_dir: str, lake: Lake,

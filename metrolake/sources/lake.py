@@ -88,15 +88,19 @@ def lake_for(spark: SparkSession, source_dir: str) -> Lake:
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                mode: str = "overwrite", fmt: str = DEFAULT_FORMAT) -> None:
+                mode: str = "overwrite", fmt: str = DEFAULT_FORMAT,
+                rebalance: bool = True) -> None:
     """Write a table, replacing its whole content by default.
 
     Partitioned writes use a ``rebalance`` hint on the partition columns, so
     adaptive execution splits a large partition over many tasks and merges
-    small ones, instead of one task per partition value.
+    small ones, instead of one task per partition value or one small file per
+    task and value.  Pass ``rebalance=False`` when every input split already
+    holds a single partition value (for example a table read from folders
+    partitioned the same way), which avoids the shuffle.
     """
     out = df
-    if partition_by:
+    if partition_by and rebalance:
         out = out.hint("rebalance", *partition_by)
     writer = out.write.mode(mode).format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
