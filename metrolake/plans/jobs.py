@@ -237,6 +237,15 @@ def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(records, I.INGESTION_LOG_SCHEMA)
 
 
+def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most recent ingestion log row per dataset: counts, time taken and version."""
+    lake = ingested_lake(spark, source_dir)
+    log = read_table(spark, lake.ingestion_log)
+    latest = F.max_by(F.struct(*[c for c in log.columns if c != "dataset_name"]),
+                      "ingestion_timestamp")
+    return log.groupBy("dataset_name").agg(latest.alias("run")).select("dataset_name", "run.*")
+
+
 def rejected_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.rejected_table(spark, ingested_lake(spark, source_dir), TAXI_TRIPS)
 
