@@ -110,13 +110,15 @@ def with_previous_month(monthly: DataFrame) -> DataFrame:
     which is small whatever the trip volume.
     """
     order = Window.orderBy("pickup_year", "pickup_month")
-    prev = F.lag("trip_count").over(order)
-    out = monthly.withColumn("prev_month_trip_count", prev)
-    change = F.col("trip_count") - F.col("prev_month_trip_count")
-    pct = F.try_divide(change.cast("decimal(38,6)") * 100,
-                       F.nullif(F.col("prev_month_trip_count"), F.lit(0)))
-    return (out.withColumn("mom_change", change)
-            .withColumn("mom_change_pct", F.round(pct, 2).cast("double"))
+    out = monthly.withColumn("prev_month_trip_count", F.lag("trip_count").over(order))
+    out = out.withColumn("mom_change", F.col("trip_count") - F.col("prev_month_trip_count"))
+    # 100 × change / previous, rounded half away from zero to 2 decimals in exact
+    # integer arithmetic: hundredths = (2·|change|·10000 + prev) div (2·prev).
+    hundredths = F.expr(
+        "(2 * abs(mom_change) * 10000 + prev_month_trip_count) div (2 * prev_month_trip_count)")
+    pct = F.when(F.col("prev_month_trip_count") > 0,
+                 F.signum("mom_change") * hundredths / 100.0)
+    return (out.withColumn("mom_change_pct", pct.cast("double"))
             .orderBy("pickup_year", "pickup_month"))
 
 
