@@ -127,12 +127,21 @@ def monthly_demand_trend(gold: DataFrame) -> DataFrame:
     return with_previous_month(monthly_totals(gold))
 
 
-def trips_with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def trips_with_pickup_zone(trips: DataFrame, zones: DataFrame,
+                           strategy: str | None = None) -> DataFrame:
     """Inner join of trips with the zone lookup on the pickup zone id.
 
-    ``zones`` is passed already broadcast when its size allows.
+    ``strategy`` forces ``"broadcast"`` or ``"merge"`` (sort-merge); by default
+    the caller passes ``zones`` already broadcast when its size allows.  The
+    result is the same either way.
     """
     z = zones.select(F.col("location_id"), F.col("borough"))
+    if strategy == "broadcast":
+        z = F.broadcast(z)
+    elif strategy == "merge":
+        z = z.hint("merge")
+    elif strategy is not None:
+        raise ValueError(f"unknown join strategy {strategy!r}")
     return trips.join(z, trips["pulocation_id"] == z["location_id"], "inner")
 
 
@@ -146,8 +155,9 @@ def avg_fare_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
             .agg(F.avg("fare_amount").alias("avg_fare")))
 
 
-def borough_demand_and_fare(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    return (trips_with_pickup_zone(trips, zones).groupBy("borough")
+def borough_demand_and_fare(trips: DataFrame, zones: DataFrame,
+                            strategy: str | None = None) -> DataFrame:
+    return (trips_with_pickup_zone(trips, zones, strategy).groupBy("borough")
             .agg(F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("avg_fare")))
 
 

@@ -132,17 +132,14 @@ def planned_silver_schema(spark: SparkSession, lake: Lake, contract: DatasetCont
 def silver_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:
     """Silver rows in the contract's column order.
 
-    Partition columns come back last from a partitioned table and an empty
-    partitioned table has no files to infer from, so the planned schema fixes
-    both.
+    Partition columns come back last from a partitioned table, so the columns
+    are put back in contract order.  A table with no data files (every row
+    rejected) gets the schema planned from its bronze copy.
     """
-    schema = planned_silver_schema(spark, lake, contract)
     df = try_read_table(spark, lake.silver(contract.name))
     if df is None:
-        return spark.createDataFrame([], schema)
-    if set(df.columns) != set(schema.names):
-        df = read_table(spark, lake.silver(contract.name), schema)
-    return df.select(*schema.names)
+        return spark.createDataFrame([], planned_silver_schema(spark, lake, contract))
+    return df.select(*silver_columns(df, contract))
 
 
 def rejected_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:
@@ -195,6 +192,16 @@ def read_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_table(spark, lake.gold)
 
 
+def register_views(spark: SparkSession, lake: Lake) -> list[str]:
+    """Expose gold and the silver tables to SQL as temporary views; returns their names."""
+    views = {"integrated_taxi_trips": read_gold(spark, lake)}
+    for contract in DATASETS:
+        views[f"silver_{contract.name}"] = silver_table(spark, lake, contract)
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def stored_table_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count of every table a full run stores."""
     tables = []
