@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (ArrayType, BooleanType, ByteType, DataType, DateType, FloatType,
+                               IntegerType, MapType, ShortType, StringType, StructType)
 
 from metrolake.operators.transforms import WEATHER_COLUMNS
 
@@ -16,17 +18,32 @@ WEATHER_TIMESTAMPS = ("observation_timestamp_local", "observation_timestamp_utc"
                       "observation_hour_utc")
 WEATHER_GOLD_COLUMNS = [c for c in WEATHER_COLUMNS if c not in WEATHER_TIMESTAMPS]
 
-# Rows of a lookup side that may be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest estimated size of a side that is broadcast to every executor.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def maybe_broadcast(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when its measured row count is within ``max_rows``.
+def estimated_row_bytes(dtype: DataType) -> int:
+    """Rough in-memory width of one value of ``dtype`` (text and collections generously)."""
+    if isinstance(dtype, StructType):
+        return sum(estimated_row_bytes(f.dataType) for f in dtype.fields) + 8
+    if isinstance(dtype, StringType):
+        return 48
+    if isinstance(dtype, (MapType, ArrayType)):
+        return 256
+    if isinstance(dtype, (BooleanType, ByteType, ShortType, IntegerType, DateType, FloatType)):
+        return 8
+    return 16
+
+
+def maybe_broadcast(df: DataFrame, rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its measured rows times its estimated width fit ``max_bytes``.
 
     Larger sides are left to a shuffle join, which adaptive execution may still
     turn into a broadcast from the runtime size.
     """
-    return F.broadcast(df) if rows <= max_rows else df
+    if rows * estimated_row_bytes(df.schema) <= max_bytes:
+        return F.broadcast(df)
+    return df
 
 
 def integrate_trips(trips: DataFrame, zones: DataFrame, weather: DataFrame,

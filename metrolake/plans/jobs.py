@@ -44,9 +44,13 @@ GOLD_QUERIES = {
 
 # ---------------------------------------------------------------- lake state
 
+# Bumped whenever stored tables would come out differently for the same inputs.
+LAKE_VERSION = "2"
+
+
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the raw inputs' file names, sizes and modification times."""
-    entries = []
+    """Digest of the lake version and the raw inputs' file names, sizes and modification times."""
+    entries = [("lake-version", LAKE_VERSION, 0)]
     for contract in DATASETS:
         path, _ = source_path(spark, source_dir, contract)
         entries += file_listing(spark, path)

@@ -30,7 +30,6 @@ DEFAULT_FORMAT = "parquet"
 @dataclass(frozen=True)
 class Lake:
     root: str
-    format: str = DEFAULT_FORMAT
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -53,7 +53,8 @@ def test_gold_join_never_shuffles_trips(spark, sf001):
 
 def test_large_lookup_is_not_broadcast(spark):
     df = spark.range(10)
-    assert maybe_broadcast(df, 10, max_rows=5) is df
+    assert maybe_broadcast(df, 10, max_bytes=100) is df
+    assert maybe_broadcast(df, 10) is not df
 
 
 @pytest.mark.parametrize("name", [
