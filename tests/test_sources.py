@@ -59,3 +59,23 @@ def test_empty_gold_has_no_earliest_month(spark):
     empty = spark.createDataFrame([], "pickup_year int, pickup_month int")
     with pytest.raises(ValueError):
         A.earliest_month(empty)
+
+
+def test_storage_profile_counts_only_data_files(spark, tmp_path):
+    from metrolake.sources.lake import storage_profile, write_table
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1, 2024), (2, 2024), (3, 2025)], "v int, y int")
+    write_table(df, path, ("y",))
+    (tmp_path / "t" / "y=2024" / ".hidden").write_text("x")
+    (tmp_path / "t" / "y=2024" / "_notes").write_text("x")
+    data_files = [p for p in (tmp_path / "t").rglob("*.parquet") if not p.name.startswith(".")]
+    row = storage_profile(spark, {"t": path}).first()
+    assert row.file_count == len(data_files)
+    assert row.total_bytes == sum(p.stat().st_size for p in data_files)
+
+
+def test_zone_id_must_be_a_whole_number(spark):
+    from metrolake.operators.transforms import transform_taxi_zones
+    df = spark.createDataFrame([(" 12 ",), ("1.5",), ("x",), ("+7",)], "location_id string")
+    got = [r.location_id for r in transform_taxi_zones(df).collect()]
+    assert got == [12, None, None, 7]
