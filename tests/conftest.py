@@ -18,8 +18,9 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     configure(session)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="metrolake-test-"))
+    if not session.conf.get("spark.checkpoint.dir", None) \
+            and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metrolake-test-"))
     yield session
 
 
