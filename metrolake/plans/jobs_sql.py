@@ -450,3 +450,42 @@ SILVER_TRIPS_WITHOUT_KEY_SQL = with_lake("SELECT * FROM silver_trips")
 
 REJECTED_TRIPS_WITHOUT_KEY_SQL = with_lake(
     "SELECT * FROM trips_tagged WHERE len(rejection_reasons) > 0")
+
+# The five products without their build metadata (source, times, version).
+DAILY_MOBILITY_SUMMARY_SQL = with_lake("""
+SELECT pickup_date, pickup_year, pickup_month, count(*) AS trip_count,
+       count(DISTINCT pulocation_id) AS active_pickup_zones, sum(fare_amount) AS total_fare,
+       avg(fare_amount) AS avg_fare, avg(trip_distance) AS avg_trip_distance,
+       avg(trip_duration_seconds) / 60.0 AS avg_trip_duration_minutes
+FROM gold WHERE pickup_date IS NOT NULL GROUP BY ALL
+""")
+
+TAXI_ZONE_STATISTICS_SQL = with_lake("""
+SELECT pulocation_id, pickup_zone, pickup_borough, count(*) AS total_trips,
+       avg(trip_distance) AS avg_trip_distance, avg(fare_amount) AS avg_fare,
+       avg(trip_duration_seconds) / 60.0 AS avg_trip_duration_minutes,
+       min(pickup_date) AS first_seen_date, max(pickup_date) AS last_seen_date
+FROM gold WHERE pickup_zone IS NOT NULL GROUP BY ALL
+""")
+
+WEATHER_IMPACT_SUMMARY_SQL = with_lake(f"""
+SELECT {_WEATHER_CONDITION} AS weather_condition, count(*) AS trip_count,
+       avg(trip_distance) AS avg_trip_distance,
+       avg(trip_duration_seconds) / 60.0 AS avg_trip_duration_minutes,
+       avg(fare_amount) AS avg_fare, avg(temp) AS avg_temp, avg(prcp) AS avg_precipitation
+FROM gold WHERE weather_available GROUP BY 1
+""")
+
+AIR_QUALITY_IMPACT_SUMMARY_SQL = with_lake(f"""
+, {_HOURLY_DEMAND}
+SELECT air_quality_band, count(*) AS observed_hours, avg(trip_count) AS avg_trips_per_hour,
+       sum(trip_count) AS total_trips, avg(pm25) AS avg_pm25
+FROM banded GROUP BY air_quality_band
+""")
+
+BOROUGH_MOBILITY_SUMMARY_SQL = with_lake("""
+SELECT pickup_borough, pickup_year, pickup_month, count(*) AS trip_count,
+       sum(fare_amount) AS total_fare, avg(fare_amount) AS avg_fare,
+       avg(trip_distance) AS avg_trip_distance, count(DISTINCT pulocation_id) AS active_zones
+FROM gold WHERE pickup_borough IS NOT NULL GROUP BY ALL
+""")

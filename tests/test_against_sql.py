@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from metrolake.operators.products import METADATA_COLUMNS
 from metrolake.plans import jobs
 from metrolake.plans import jobs_sql as S
 from metrolake.testing import compare_rows, duckdb_over
@@ -39,6 +40,20 @@ CASES = [
     (jobs.layout_results_match, S.LAYOUT_RESULTS_MATCH_SQL),
     (jobs.monthly_totals_from_daily_product, S.MONTHLY_TOTALS_FROM_DAILY_PRODUCT_SQL),
     (lambda s, d: jobs.ingest_taxi_trips(s, d).drop("trip_id"), S.SILVER_TRIPS_WITHOUT_KEY_SQL),
+    (lambda s, d: without_metadata(jobs.build_daily_mobility_summary(s, d)),
+     S.DAILY_MOBILITY_SUMMARY_SQL),
+    (lambda s, d: without_metadata(jobs.build_taxi_zone_statistics(s, d)),
+     S.TAXI_ZONE_STATISTICS_SQL),
+    (lambda s, d: without_metadata(jobs.build_weather_impact_summary(s, d)),
+     S.WEATHER_IMPACT_SUMMARY_SQL),
+    (lambda s, d: without_metadata(jobs.build_air_quality_impact_summary(s, d)),
+     S.AIR_QUALITY_IMPACT_SUMMARY_SQL),
+    (lambda s, d: without_metadata(jobs.build_borough_mobility_summary(s, d)),
+     S.BOROUGH_MOBILITY_SUMMARY_SQL),
+    (lambda s, d: without_metadata(jobs.weather_impact_from_product(s, d)),
+     S.WEATHER_IMPACT_SUMMARY_SQL),
+    (lambda s, d: without_metadata(jobs.air_quality_impact_from_product(s, d)),
+     S.AIR_QUALITY_IMPACT_SUMMARY_SQL),
     (lambda s, d: jobs.rejected_taxi_trips(s, d).drop("trip_id"),
      S.REJECTED_TRIPS_WITHOUT_KEY_SQL),
 ]
@@ -46,6 +61,10 @@ CASES = [
 FOLDERS = ["sf0.01", "odd"]
 
 
+def without_metadata(df):
+    return df.drop(*METADATA_COLUMNS)
+
+
 @pytest.fixture(scope="module", params=FOLDERS)
 def folder(request):
     path = os.path.join(DATA_DIR, request.param)
@@ -70,3 +89,26 @@ def test_content_key_is_exact(spark, sf001):
     distinct_rows = raw.distinct().count()
     assert typed.select("trip_id").distinct().count() == distinct_rows
     assert typed.filter(F.col("trip_id").isNull()).count() == 0
+
+
+def test_hourly_maps_hold_the_rollup(spark, sf001):
+    maps = jobs.hourly_air_quality_maps(spark, sf001)
+    means = maps.select("observation_hour_utc",
+                        F.explode("air_quality_measurements").alias("parameter_name", "m"))
+    counts = maps.select("observation_hour_utc",
+                         F.explode("air_quality_station_counts").alias("parameter_name", "c"))
+    unpacked = means.join(counts, ["observation_hour_utc", "parameter_name"])
+    rollup = jobs.hourly_pollutant_rollup(spark, sf001)
+    expected = [(r.observation_hour_utc, r.parameter_name, r.mean_measurement,
+                 float(r.station_count)) for r in rollup.collect()]
+    got = [tuple(r) for r in unpacked.select("observation_hour_utc", "parameter_name", "m", "c")
+           .collect()]
+    assert not compare_rows(got, expected)
+
+
+def test_preview_is_the_head_of_the_ordered_query(spark, sf001):
+    preview = jobs.query_preview_rows(spark, sf001, "monthly_demand_trend", 5).collect()
+    full = jobs.monthly_demand_trend(spark, sf001).collect()
+    assert preview == full[:5]
+    with pytest.raises(KeyError):
+        jobs.query_preview_rows(spark, sf001, "no_such_query")
