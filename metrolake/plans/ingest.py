@@ -28,7 +28,8 @@ from metrolake.operators.integrate import integrate_trips, maybe_broadcast
 from metrolake.operators.quality import (REASONS, check_required, repeated_keys,
                                          split_valid_rejected, with_reasons)
 from metrolake.session import configure
-from metrolake.sources.lake import Lake, append_rows, read_table, try_read_table, write_table
+from metrolake.sources.lake import (Lake, append_rows, file_listing, read_table, try_read_table,
+                                    write_table)
 from metrolake.sources.raw import load_source
 
 INGESTION_LOG_SCHEMA = StructType([
@@ -73,15 +74,19 @@ def tag_rows(spark: SparkSession, typed: DataFrame, contract: DatasetContract,
     return with_reasons(typed, contract, repeated)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
+# Inputs smaller than this are processed as they arrive, however few their splits.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def spread_small_input(df: DataFrame, input_bytes: int) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A large input already arrives in many splits and is left as it is, so no
     shuffle is added at scale; a few big unsplittable files are spread so the
-    per-row work that follows uses every core.
+    per-row work that follows uses every core.  Tiny inputs stay as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if input_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 
@@ -93,7 +98,9 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     raw, source_path = load_source(spark, source_dir, contract, fmt)
     check_required(raw.columns, contract)
 
-    write_table(spread_small_input(standardize_column_names(raw)), lake.bronze(contract.name))
+    input_bytes = sum(size for _, size, _ in file_listing(spark, source_path))
+    write_table(spread_small_input(standardize_column_names(raw), input_bytes),
+                lake.bronze(contract.name))
     renamed = read_table(spark, lake.bronze(contract.name))
     typed = typed_rows(renamed, contract)
     columns = silver_columns(typed, contract)
