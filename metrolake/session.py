@@ -16,6 +16,21 @@ JOB_SETTINGS = {
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+# Starting points for a large cluster (hundreds of executors, tens of TB per run).
+# Shuffles start wide and adaptive execution merges them to about the advisory
+# size, so a shuffle of a few hundred TB still lands near 256 MB per task and a
+# small one collapses to a handful of tasks.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768",
+    "spark.sql.shuffle.partitions": "4096",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 LAKE_ROOT_SETTING = "metrolake.lake.root"
 
 
@@ -27,13 +42,17 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "metrolake", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the job settings applied."""
+                  shuffle_partitions: int | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the job settings applied.
+
+    ``cluster=True`` also applies :data:`CLUSTER_SETTINGS`.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     builder = builder.config("spark.ui.enabled", "false")
-    for key, value in JOB_SETTINGS.items():
+    settings = {**(CLUSTER_SETTINGS if cluster else {}), **JOB_SETTINGS}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
