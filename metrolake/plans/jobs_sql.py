@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs, over the raw tables as views.
+"""SQL restatements (DuckDB dialect) of the jobs, over the raw tables as views.
 
 Each statement restates one job from the raw inputs ``taxi_trips``,
 ``weather_hourly``, ``air_quality``, ``taxi_zones`` and ``product_runs``, with

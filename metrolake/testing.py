@@ -1,4 +1,4 @@
-"""Helpers for checking job results against reference SQL run in DuckDB."""
+"""Helpers for checking job results against SQL restatements run in DuckDB."""
 
 from __future__ import annotations
 

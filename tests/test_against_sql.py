@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL in DuckDB, over the sf0.01 and odd inputs."""
+"""Jobs against their SQL restatements in DuckDB, over the sf0.01 and odd inputs."""
 
 import os
 
