@@ -39,6 +39,7 @@ class DatasetContract:
     ranges: tuple[tuple[str, float, float], ...] = ()
     row_checks: tuple[RowCheck, ...] = ()
     normalize_nulls: bool = True
+    arrival_order: str | None = None  # raw column that orders rows in time, if any
     format: str = "parquet"
     csv_options: dict = field(default_factory=dict)
     schema_version: str = SCHEMA_VERSION
@@ -64,6 +65,7 @@ TAXI_TRIPS = DatasetContract(
     row_checks=(RowCheck("dropoff_before_or_equal_pickup", _dropoff_not_after_pickup),),
     # Trip values are kept exactly as received.
     normalize_nulls=False,
+    arrival_order="tpep_pickup_datetime",
 )
 
 WEATHER = DatasetContract(

@@ -21,7 +21,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from metrolake.contracts import (AIR_QUALITY, DATASETS, TAXI_TRIPS, TAXI_ZONES, WEATHER,
                                  DatasetContract)
-from metrolake.functions.names import standardize_column_names
+from metrolake.functions.names import standard_name, standardize_column_names
 from metrolake.functions.nulls import normalize_nulls
 from metrolake.operators.hourly import hourly_air_quality_maps, hourly_pollutant_rollup
 from metrolake.operators.integrate import integrate_trips, maybe_broadcast
@@ -58,37 +58,63 @@ def silver_columns(typed: DataFrame, contract: DatasetContract) -> list[str]:
 
 
 def tag_rows(spark: SparkSession, typed: DataFrame, contract: DatasetContract,
-             lake: Lake) -> DataFrame:
-    """Typed rows with ``rejection_reasons``.
+             lake: Lake) -> tuple[DataFrame, bool]:
+    """Typed rows with ``rejection_reasons``, and whether the row order was kept.
 
     Repeated key values are found by a grouped count, written to the lake's
     staging area (cutting the lineage), counted, and joined back: broadcast
-    when the measured set is small, a shuffle join otherwise.
+    when the measured set is small (rows keep their splits), a shuffle join
+    otherwise.
     """
     repeated = None
+    kept_order = True
     if contract.key:
         path = lake.staging(f"repeated_keys/{contract.name}")
         write_table(repeated_keys(typed, contract.key), path)
         repeated = read_table(spark, path)
-        repeated = maybe_broadcast(repeated, repeated.count())
-    return with_reasons(typed, contract, repeated)
+        sized = maybe_broadcast(repeated, repeated.count())
+        kept_order = sized is not repeated
+        repeated = sized
+    return with_reasons(typed, contract, repeated), kept_order
 
 
 # Inputs smaller than this are processed as they arrive, however few their splits.
 SPREAD_MIN_BYTES = 4 * 1024 * 1024
 
 
-def spread_small_input(df: DataFrame, input_bytes: int) -> DataFrame:
+def spread_small_input(df: DataFrame, input_bytes: int, order: str | None = None) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A large input already arrives in many splits and is left as it is, so no
     shuffle is added at scale; a few big unsplittable files are spread so the
-    per-row work that follows uses every core.  Tiny inputs stay as they are.
+    per-row work that follows uses every core.  With ``order`` the rows are
+    spread by ranges of that column, so each split covers one stretch of time
+    and time-partitioned writes later need no shuffle.  Tiny inputs stay as
+    they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_bytes >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if input_bytes < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
+        return df
+    if order:
+        return df.repartitionByRange(cores, order)
+    return df.repartition(cores)
+
+
+def splits_are_aligned(df: DataFrame, columns: tuple[str, ...], max_values: float = 4.0) -> bool:
+    """True when input splits hold on average at most ``max_values`` values of ``columns``.
+
+    Then a write partitioned by ``columns`` produces a few files per split and
+    needs no shuffle; a randomly ordered input, where every split holds every
+    value, is rebalanced instead.  Counts distinct (split, value) pairs, which
+    is small.
+    """
+    known = F.lit(True)
+    for c in columns:
+        known = known & F.col(c).isNotNull()
+    per_split = (df.filter(known).select(F.spark_partition_id().alias("_split"), *columns)
+                 .distinct().groupBy("_split").count())
+    row = per_split.agg(F.avg("count").alias("values")).first()
+    return row is None or row["values"] is None or row["values"] <= max_values
 
 
 def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: str,
@@ -99,7 +125,9 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     check_required(raw.columns, contract)
 
     input_bytes = sum(size for _, size, _ in file_listing(spark, source_path))
-    write_table(spread_small_input(standardize_column_names(raw), input_bytes),
+    order = contract.arrival_order if contract.arrival_order in raw.columns else None
+    write_table(spread_small_input(standardize_column_names(raw), input_bytes,
+                                   order and standard_name(order)),
                 lake.bronze(contract.name))
     renamed = read_table(spark, lake.bronze(contract.name))
     typed = typed_rows(renamed, contract)
@@ -108,9 +136,12 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     # Typed rows feed the key count and both writes; keep them rather than re-derive.
     typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tagged = tag_rows(spark, typed, contract, lake).select(*columns, REASONS)
-        valid, rejected = split_valid_rejected(tagged)
-        write_table(valid, lake.silver(contract.name), contract.partition_by)
+        tagged, kept_order = tag_rows(spark, typed, contract, lake)
+        valid, rejected = split_valid_rejected(tagged.select(*columns, REASONS))
+        aligned = (bool(contract.partition_by) and kept_order
+                   and splits_are_aligned(typed, contract.partition_by))
+        write_table(valid, lake.silver(contract.name), contract.partition_by,
+                    rebalance=not aligned)
         write_table(rejected, lake.rejected(contract.name))
     finally:
         typed.unpersist()

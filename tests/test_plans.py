@@ -66,3 +66,14 @@ def test_no_python_in_the_row_path(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_split_alignment_decides_the_write_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from metrolake.plans.ingest import splits_are_aligned
+    rows = spark.range(0, 12000).select((F.col("id") % 12 + 1).cast("int").alias("m"))
+    shuffled = rows.repartition(8)                   # every split holds every month
+    by_month = rows.repartitionByRange(8, "m")       # each split holds one or two months
+    assert not splits_are_aligned(shuffled, ("m",))
+    assert splits_are_aligned(by_month, ("m",))
