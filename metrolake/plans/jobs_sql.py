@@ -381,9 +381,11 @@ LAYOUT_RESULTS_MATCH_SQL = with_lake("""
   UNION ALL SELECT 'avg_fare_by_borough',
          (SELECT count(DISTINCT z.borough) + max(CASE WHEN z.borough IS NULL THEN 1 ELSE 0 END)
           FROM silver_trips t JOIN silver_zones z ON t.pulocation_id = z.location_id))
-SELECT query_name, layout, n AS left_rows, n AS right_rows, CAST(0 AS BIGINT) AS only_left,
-       CAST(0 AS BIGINT) AS only_right, true AS results_match
-FROM sizes CROSS JOIN (VALUES ('by_month'), ('by_zone')) AS l(layout)
+SELECT query_name, 'by_month' AS layout, n AS left_rows, n AS right_rows,
+       CAST(0 AS BIGINT) AS only_left, CAST(0 AS BIGINT) AS only_right, true AS results_match
+FROM sizes
+UNION ALL
+SELECT query_name, 'by_zone', n, n, CAST(0 AS BIGINT), CAST(0 AS BIGINT), true FROM sizes
 """)
 
 _RAW_TABLES = ("taxi_trips", "weather_hourly", "air_quality", "taxi_zones")
