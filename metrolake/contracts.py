@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrolake.operators import transforms as T
+from metrolake.operators import transforms
 
 SCHEMA_VERSION = "1.0"
 
@@ -56,8 +56,8 @@ TAXI_TRIPS = DatasetContract(
     required=("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",
               "PULocationID", "DOLocationID", "fare_amount", "trip_distance"),
     key=("trip_id",),
-    transform=T.transform_taxi_trips,
-    columns=tuple(T.TRIP_RAW_COLUMNS + T.TRIP_DERIVED_COLUMNS),
+    transform=transforms.transform_taxi_trips,
+    columns=tuple(transforms.TRIP_RAW_COLUMNS + transforms.TRIP_DERIVED_COLUMNS),
     partition_by=("pickup_year", "pickup_month"),
     timestamp_checks=("pickup_timestamp_utc", "dropoff_timestamp_utc"),
     # Inclusive bounds: dollars of fare, miles of distance.
@@ -73,8 +73,8 @@ WEATHER = DatasetContract(
     source="weather_hourly",
     required=("year", "month", "day", "hour"),
     key=("observation_hour_utc",),
-    transform=T.transform_weather,
-    columns=tuple(T.WEATHER_COLUMNS),
+    transform=transforms.transform_weather,
+    columns=tuple(transforms.WEATHER_COLUMNS),
     timestamp_checks=("observation_timestamp_utc",),
     format="csv",
 )
@@ -87,8 +87,8 @@ AIR_QUALITY = DatasetContract(
     source="air_quality",
     required=AIR_QUALITY_KEY + ("parameter_name", "sample_measurement"),
     key=AIR_QUALITY_KEY,
-    transform=T.transform_air_quality,
-    columns=tuple(T.AIR_QUALITY_COLUMNS),
+    transform=transforms.transform_air_quality,
+    columns=tuple(transforms.AIR_QUALITY_COLUMNS),
     partition_by=("observation_year", "observation_month"),
     timestamp_checks=("observation_timestamp_utc",),
     format="csv",
@@ -99,8 +99,8 @@ TAXI_ZONES = DatasetContract(
     source="taxi_zones",
     required=("LocationID", "Borough", "Zone", "service_zone"),
     key=("location_id",),
-    transform=T.transform_taxi_zones,
-    columns=tuple(T.ZONE_COLUMNS),
+    transform=transforms.transform_taxi_zones,
+    columns=tuple(transforms.ZONE_COLUMNS),
     format="csv",
 )
 

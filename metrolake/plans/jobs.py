@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 
 from metrolake.contracts import AIR_QUALITY, DATASETS, TAXI_TRIPS, TAXI_ZONES, WEATHER
 from metrolake.functions.names import standardize_column_names
-from metrolake.operators import analytics as A
-from metrolake.operators import approx as X
-from metrolake.operators import hourly as H
-from metrolake.operators import products as P
-from metrolake.operators import profiles as R
+from metrolake.operators import analytics
+from metrolake.operators import approx
+from metrolake.operators import hourly
+from metrolake.operators import products
+from metrolake.operators import profiles
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
-from metrolake.plans import ingest as I
-from metrolake.plans import layouts as L
-from metrolake.plans import refresh as U
+from metrolake.plans import ingest
+from metrolake.plans import layouts
+from metrolake.plans import refresh
 from metrolake.session import configure
 from metrolake.streaming import trips as stream_trips
 from metrolake.sources.lake import (Lake, file_listing, lake_for, read_table, read_text,
@@ -33,12 +33,12 @@ from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
 GOLD_QUERIES = {
-    "monthly_demand_by_zone": A.monthly_demand_by_zone,
-    "avg_distance_by_weather": A.avg_distance_by_weather,
-    "air_quality_vs_demand": A.air_quality_vs_demand,
-    "zone_demand_weather_variation": A.zone_demand_weather_variation,
-    "peak_hours_by_weekday": A.peak_hours_by_weekday,
-    "monthly_demand_trend": A.monthly_demand_trend,
+    "monthly_demand_by_zone": analytics.monthly_demand_by_zone,
+    "avg_distance_by_weather": analytics.avg_distance_by_weather,
+    "air_quality_vs_demand": analytics.air_quality_vs_demand,
+    "zone_demand_weather_variation": analytics.zone_demand_weather_variation,
+    "peak_hours_by_weekday": analytics.peak_hours_by_weekday,
+    "monthly_demand_trend": analytics.monthly_demand_trend,
 }
 
 
@@ -85,7 +85,7 @@ def ingested_lake(spark: SparkSession, source_dir: str) -> Lake:
     lake = lake_for(spark, source_dir)
     fp = input_fingerprint(spark, source_dir)
     _ensure(spark, lake, "ingest", fp,
-            lambda: I.run_full_ingestion(spark, source_dir, lake))
+            lambda: ingest.run_full_ingestion(spark, source_dir, lake))
     return lake
 
 
@@ -93,7 +93,7 @@ def refreshed_lake(spark: SparkSession, source_dir: str) -> Lake:
     """As :func:`ingested_lake`, with the five products built."""
     lake = ingested_lake(spark, source_dir)
     fp = _marker(spark, lake, "ingest")
-    _ensure(spark, lake, "products", fp, lambda: U.refresh_all_products(spark, lake))
+    _ensure(spark, lake, "products", fp, lambda: refresh.refresh_all_products(spark, lake))
     return lake
 
 
@@ -101,16 +101,16 @@ def laid_out_lake(spark: SparkSession, source_dir: str) -> Lake:
     """As :func:`ingested_lake`, with both alternative trip layouts written."""
     lake = ingested_lake(spark, source_dir)
     fp = _marker(spark, lake, "ingest")
-    _ensure(spark, lake, "layouts", fp, lambda: L.write_layouts(spark, lake))
+    _ensure(spark, lake, "layouts", fp, lambda: layouts.write_layouts(spark, lake))
     return lake
 
 
 def gold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.read_gold(spark, ingested_lake(spark, source_dir))
+    return ingest.read_gold(spark, ingested_lake(spark, source_dir))
 
 
 def _silver(spark: SparkSession, source_dir: str, contract) -> DataFrame:
-    return I.silver_table(spark, ingested_lake(spark, source_dir), contract)
+    return ingest.silver_table(spark, ingested_lake(spark, source_dir), contract)
 
 
 def _zones_for_join(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,27 +125,27 @@ def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- gold queries
 
 def monthly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.monthly_demand_by_zone(gold(spark, source_dir))
+    return analytics.monthly_demand_by_zone(gold(spark, source_dir))
 
 
 def avg_distance_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.avg_distance_by_weather(gold(spark, source_dir))
+    return analytics.avg_distance_by_weather(gold(spark, source_dir))
 
 
 def air_quality_vs_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.air_quality_vs_demand(gold(spark, source_dir))
+    return analytics.air_quality_vs_demand(gold(spark, source_dir))
 
 
 def zone_demand_weather_variation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.zone_demand_weather_variation(gold(spark, source_dir))
+    return analytics.zone_demand_weather_variation(gold(spark, source_dir))
 
 
 def peak_hours_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.peak_hours_by_weekday(gold(spark, source_dir))
+    return analytics.peak_hours_by_weekday(gold(spark, source_dir))
 
 
 def monthly_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.monthly_demand_trend(gold(spark, source_dir))
+    return analytics.monthly_demand_trend(gold(spark, source_dir))
 
 
 def join_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def join_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def earliest_month_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.earliest_month_zone_demand(gold(spark, source_dir))
+    return analytics.earliest_month_zone_demand(gold(spark, source_dir))
 
 
 def query_preview_rows(spark: SparkSession, source_dir: str,
@@ -165,39 +165,39 @@ def query_preview_rows(spark: SparkSession, source_dir: str,
 
 
 def approx_daily_active_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.approx_daily_active_zones(gold(spark, source_dir))
+    return approx.approx_daily_active_zones(gold(spark, source_dir))
 
 
 def approx_borough_active_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.approx_borough_active_zones(gold(spark, source_dir))
+    return approx.approx_borough_active_zones(gold(spark, source_dir))
 
 
 # ---------------------------------------------------------------- silver queries
 
 def trips_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.trips_per_borough(_silver(spark, source_dir, TAXI_TRIPS),
+    return analytics.trips_per_borough(_silver(spark, source_dir, TAXI_TRIPS),
                                _zones_for_join(spark, source_dir))
 
 
 def avg_fare_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.avg_fare_by_borough(_silver(spark, source_dir, TAXI_TRIPS),
+    return analytics.avg_fare_by_borough(_silver(spark, source_dir, TAXI_TRIPS),
                                  _zones_for_join(spark, source_dir))
 
 
 def borough_demand_and_fare(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.borough_demand_and_fare(gold(spark, source_dir), _zones_for_join(spark, source_dir))
+    return analytics.borough_demand_and_fare(gold(spark, source_dir), _zones_for_join(spark, source_dir))
 
 
 def daily_avg_duration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.daily_avg_duration(_silver(spark, source_dir, TAXI_TRIPS))
+    return analytics.daily_avg_duration(_silver(spark, source_dir, TAXI_TRIPS))
 
 
 def weather_condition_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.weather_condition_by_hour(_silver(spark, source_dir, WEATHER))
+    return profiles.weather_condition_by_hour(_silver(spark, source_dir, WEATHER))
 
 
 def hourly_pollutant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    return H.hourly_pollutant_rollup(_silver(spark, source_dir, AIR_QUALITY))
+    return hourly.hourly_pollutant_rollup(_silver(spark, source_dir, AIR_QUALITY))
 
 
 def hourly_air_quality_maps(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -205,11 +205,11 @@ def hourly_air_quality_maps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_pm25_band(spark: SparkSession, source_dir: str) -> DataFrame:
-    return H.hourly_pm25_band(hourly_air_quality_maps(spark, source_dir))
+    return hourly.hourly_pm25_band(hourly_air_quality_maps(spark, source_dir))
 
 
 def approx_hourly_station_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.approx_hourly_station_count(_silver(spark, source_dir, AIR_QUALITY))
+    return approx.approx_hourly_station_count(_silver(spark, source_dir, AIR_QUALITY))
 
 
 # ---------------------------------------------------------------- ingestion
@@ -236,9 +236,9 @@ def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = lake_for(spark, source_dir)
     fp = input_fingerprint(spark, source_dir)
     _set_marker(spark, lake, "ingest", "running")
-    records = I.run_full_ingestion(spark, source_dir, lake).collect()
+    records = ingest.run_full_ingestion(spark, source_dir, lake).collect()
     _set_marker(spark, lake, "ingest", fp)
-    return spark.createDataFrame(records, I.INGESTION_LOG_SCHEMA)
+    return spark.createDataFrame(records, ingest.INGESTION_LOG_SCHEMA)
 
 
 def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -251,37 +251,37 @@ def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return I.rejected_table(spark, ingested_lake(spark, source_dir), TAXI_TRIPS)
+    return ingest.rejected_table(spark, ingested_lake(spark, source_dir), TAXI_TRIPS)
 
 
 def rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = ingested_lake(spark, source_dir)
-    return R.rejection_reason_counts(
-        {c.name: I.rejected_table(spark, lake, c) for c in DATASETS})
+    return profiles.rejection_reason_counts(
+        {c.name: ingest.rejected_table(spark, lake, c) for c in DATASETS})
 
 
 def required_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.required_column_check(
+    return profiles.required_column_check(
         spark, [(c, load_source(spark, source_dir, c)[0]) for c in DATASETS])
 
 
 def standardized_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.standardized_column_names(spark, _raw_tables(spark, source_dir))
+    return profiles.standardized_column_names(spark, _raw_tables(spark, source_dir))
 
 
 def null_marker_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return R.null_marker_profile(_raw_tables(spark, source_dir))
+    return profiles.null_marker_profile(_raw_tables(spark, source_dir))
 
 
 def trip_time_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     raw, _ = load_source(spark, source_dir, TAXI_TRIPS)
-    return R.trip_time_fields(I.typed_rows(standardize_column_names(raw), TAXI_TRIPS))
+    return profiles.trip_time_fields(ingest.typed_rows(standardize_column_names(raw), TAXI_TRIPS))
 
 
 def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     raw, _ = load_source(spark, source_dir, TAXI_TRIPS)
-    return R.duplicate_trip_groups(standardize_column_names(raw))
+    return profiles.duplicate_trip_groups(standardize_column_names(raw))
 
 
 # ---------------------------------------------------------------- layouts
@@ -289,21 +289,21 @@ def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def relayout_trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write both layouts now; trips per pickup zone read back from the zone layout."""
     lake = ingested_lake(spark, source_dir)
-    L.write_layouts(spark, lake)
+    layouts.write_layouts(spark, lake)
     _set_marker(spark, lake, "layouts", _marker(spark, lake, "ingest"))
-    return L.trips_per_pickup_zone(L.layout_trips(spark, lake, "zone"))
+    return layouts.trips_per_pickup_zone(layouts.layout_trips(spark, lake, "zone"))
 
 
 def layout_results_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.layout_comparisons(spark, laid_out_lake(spark, source_dir))
+    return layouts.layout_comparisons(spark, laid_out_lake(spark, source_dir))
 
 
 def stored_tables(lake: Lake) -> dict[str, str]:
     """Every stored table and product, by its path below the lake root."""
     names = [f"silver/{c.name}" for c in DATASETS]
     names += ["gold/integrated_taxi_trips"]
-    names += [f"gold/products/{p.name}" for p in P.PRODUCTS]
-    names += [f"layouts/taxi_trips_by_{layout}" for layout in L.LAYOUTS]
+    names += [f"gold/products/{p.name}" for p in products.PRODUCTS]
+    names += [f"layouts/taxi_trips_by_{layout}" for layout in layouts.LAYOUTS]
     return {n: lake.path(n) for n in names}
 
 
@@ -317,8 +317,8 @@ def table_storage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     lake = ingested_lake(spark, source_dir)
-    U.build_product(spark, P.PRODUCTS_BY_NAME[name], lake)
-    return U.read_product(spark, lake, name)
+    refresh.build_product(spark, products.PRODUCTS_BY_NAME[name], lake)
+    return refresh.read_product(spark, lake, name)
 
 
 def build_daily_mobility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,15 +344,15 @@ def build_borough_mobility_summary(spark: SparkSession, source_dir: str) -> Data
 def refresh_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all five products now; returns the log rows appended."""
     lake = ingested_lake(spark, source_dir)
-    records = U.refresh_all_products(spark, lake).collect()
+    records = refresh.refresh_all_products(spark, lake).collect()
     _set_marker(spark, lake, "products", _marker(spark, lake, "ingest"))
-    return spark.createDataFrame(records, U.PRODUCT_LOG_SCHEMA)
+    return spark.createDataFrame(records, refresh.PRODUCT_LOG_SCHEMA)
 
 
 def latest_product_builds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest build per product, from the ``product_runs`` log in ``source_dir``."""
     log = try_read_table(spark, f"{source_dir.rstrip('/')}/product_runs.parquet")
-    latest = U.latest_product_builds(log)
+    latest = refresh.latest_product_builds(log)
     if latest is None:
         return spark.createDataFrame(
             [], "product_name string, row_count bigint, storage_bytes bigint, "
@@ -361,16 +361,16 @@ def latest_product_builds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_impact_from_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.read_product(spark, refreshed_lake(spark, source_dir), "weather_impact_summary")
+    return refresh.read_product(spark, refreshed_lake(spark, source_dir), "weather_impact_summary")
 
 
 def air_quality_impact_from_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return U.read_product(spark, refreshed_lake(spark, source_dir), "air_quality_impact_summary")
+    return refresh.read_product(spark, refreshed_lake(spark, source_dir), "air_quality_impact_summary")
 
 
 def monthly_totals_from_daily_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    daily = U.read_product(spark, refreshed_lake(spark, source_dir), "daily_mobility_summary")
-    return P.monthly_totals_from_daily(daily)
+    daily = refresh.read_product(spark, refreshed_lake(spark, source_dir), "daily_mobility_summary")
+    return products.monthly_totals_from_daily(daily)
 
 
 # ---------------------------------------------------------------- streaming

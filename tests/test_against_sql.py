@@ -85,7 +85,7 @@ def test_job_matches_sql(spark, folder, job, sql):
 
 def test_content_key_is_exact(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/taxi_trips.parquet")
-    typed = jobs.I.typed_rows(jobs.standardize_column_names(raw), jobs.TAXI_TRIPS)
+    typed = jobs.ingest.typed_rows(jobs.standardize_column_names(raw), jobs.TAXI_TRIPS)
     distinct_rows = raw.distinct().count()
     assert typed.select("trip_id").distinct().count() == distinct_rows
     assert typed.filter(F.col("trip_id").isNull()).count() == 0
