@@ -12,8 +12,6 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Table overwrites replace the whole table, never only the touched partitions.
-    "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
 # Starting points for a large cluster (hundreds of executors, tens of TB per run).

@@ -79,3 +79,23 @@ def test_zone_id_must_be_a_whole_number(spark):
     df = spark.createDataFrame([(" 12 ",), ("1.5",), ("x",), ("+7",)], "location_id string")
     got = [r.location_id for r in transform_taxi_zones(df).collect()]
     assert got == [12, None, None, 7]
+
+
+def test_full_run_over_csv_exports(spark, sf001, tmp_path):
+    folder = str(tmp_path / "raw")
+    spark.read.parquet(f"{sf001}/taxi_trips.parquet").write.parquet(f"{folder}/taxi_trips.parquet")
+    for name in ["weather_hourly", "air_quality", "taxi_zones"]:
+        (spark.read.parquet(f"{sf001}/{name}.parquet").coalesce(1).write
+         .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(f"{folder}/{name}.csv"))
+    lake = Lake(str(tmp_path / "lake"))
+    log = {r.dataset_name: r for r in I.run_full_ingestion(spark, folder, lake).collect()}
+    assert log["weather"].source_path.endswith("weather_hourly.csv")
+    from metrolake.contracts import AIR_QUALITY, WEATHER
+    assert results_match(I.silver_table(spark, lake, WEATHER), jobs.ingest_weather(spark, sf001))
+    assert results_match(I.silver_table(spark, lake, AIR_QUALITY),
+                         jobs.ingest_air_quality(spark, sf001))
+    assert results_match(I.read_gold(spark, lake).drop("air_quality_measurements",
+                                                       "air_quality_station_counts"),
+                         jobs.gold(spark, sf001).drop("air_quality_measurements",
+                                                      "air_quality_station_counts"))
