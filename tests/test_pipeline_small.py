@@ -202,3 +202,30 @@ def test_missing_required_column_stops_before_writing(spark, tmp_path):
         I.ingest_dataset(spark, TAXI_ZONES, raw, lake)
     assert not table_exists(spark, lake.bronze("taxi_zones"))
     assert not table_exists(spark, lake.ingestion_log)
+
+
+def test_rerun_after_a_stop_mid_write_leaves_nothing_of_the_stopped_run(spark, small_lake,
+                                                                        tmp_path, monkeypatch):
+    raw, _, _ = small_lake
+    lake = Lake(str(tmp_path / "lake"))
+    real_write = I.write_table
+
+    def stop_while_writing_silver(df, path, *args, **kwargs):
+        if path == lake.silver("taxi_trips"):
+            # Part of the rows land in a month no clean run produces, then the run stops.
+            stray = df.limit(2).withColumn("pickup_year", F.lit(1999))
+            real_write(stray, path, *args, **kwargs)
+            raise RuntimeError("stopped")
+        return real_write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(I, "write_table", stop_while_writing_silver)
+    with pytest.raises(RuntimeError, match="stopped"):
+        I.run_full_ingestion(spark, raw, lake)
+    monkeypatch.setattr(I, "write_table", real_write)
+    I.run_full_ingestion(spark, raw, lake)
+
+    silver = I.silver_table(spark, lake, I.TAXI_TRIPS)
+    assert silver.filter(F.col("pickup_year") == 1999).count() == 0
+    _, clean_lake, log = small_lake
+    assert silver.count() == log["taxi_trips"].valid_records
+    assert I.read_gold(spark, lake).count() == I.read_gold(spark, clean_lake).count()
