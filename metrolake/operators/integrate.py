@@ -88,3 +88,22 @@ def join_coverage(gold: DataFrame) -> DataFrame:
         F.count_if(F.col("weather_available")).alias("with_weather"),
         F.count_if(F.col("air_quality_available")).alias("with_air_quality"),
     )
+
+
+def weather_gaps_by_hour(gold: DataFrame, rejected_weather: DataFrame) -> DataFrame:
+    """Pickup hours whose trips found no weather, with the trips affected and the cause.
+
+    ``weather_rejected`` when the feed had a row for that UTC hour that the
+    quality rules rejected (for example the two rows sharing the spring-forward
+    hour), ``weather_missing`` when it had none.  The rejected hours are one per
+    hour, so the lookup stays small.
+    """
+    gaps = (gold.filter(~F.col("weather_available"))
+            .groupBy("pickup_hour_utc").agg(F.count(F.lit(1)).alias("trips_without_weather")))
+    rejected_hours = (rejected_weather.filter(F.col("observation_hour_utc").isNotNull())
+                      .select(F.col("observation_hour_utc").alias("_hour")).distinct()
+                      .withColumn("_rejected", F.lit(True)))
+    return (gaps.join(rejected_hours, gaps["pickup_hour_utc"] == rejected_hours["_hour"], "left")
+            .select("pickup_hour_utc", "trips_without_weather",
+                    F.when(F.col("_rejected"), "weather_rejected")
+                    .otherwise("weather_missing").alias("cause")))

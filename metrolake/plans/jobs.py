@@ -21,6 +21,7 @@ from metrolake.operators import approx
 from metrolake.operators import hourly
 from metrolake.operators import products
 from metrolake.operators import profiles
+from metrolake.operators import integrate
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
 from metrolake.plans import ingest
 from metrolake.plans import layouts
@@ -152,6 +153,13 @@ def join_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return join_coverage(gold(spark, source_dir))
 
 
+def weather_gaps_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup hours without weather: trips affected, and whether the hour was missing or rejected."""
+    lake = ingested_lake(spark, source_dir)
+    return integrate.weather_gaps_by_hour(ingest.read_gold(spark, lake),
+                                          ingest.rejected_table(spark, lake, WEATHER))
+
+
 def earliest_month_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.earliest_month_zone_demand(gold(spark, source_dir))
 

@@ -491,3 +491,16 @@ SELECT pickup_borough, pickup_year, pickup_month, count(*) AS trip_count,
        avg(trip_distance) AS avg_trip_distance, count(DISTINCT pulocation_id) AS active_zones
 FROM gold WHERE pickup_borough IS NOT NULL GROUP BY ALL
 """)
+
+WEATHER_GAPS_SQL = with_lake("""
+, gaps AS (
+  SELECT pickup_hour_utc, count(*) AS trips_without_weather
+  FROM gold WHERE NOT weather_available GROUP BY pickup_hour_utc),
+rejected_hours AS (
+  SELECT DISTINCT observation_hour_utc FROM weather_tagged
+  WHERE len(rejection_reasons) > 0 AND observation_hour_utc IS NOT NULL)
+SELECT g.pickup_hour_utc, g.trips_without_weather,
+       CASE WHEN r.observation_hour_utc IS NOT NULL THEN 'weather_rejected'
+            ELSE 'weather_missing' END AS cause
+FROM gaps g LEFT JOIN rejected_hours r ON g.pickup_hour_utc = r.observation_hour_utc
+""")

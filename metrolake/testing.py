@@ -33,13 +33,22 @@ def _norm(value):
 
 
 def _sort_key(row):
-    return tuple((v is None, str(type(v)), str(v) if not isinstance(v, (int, float)) else v)
-                 if not isinstance(v, float) else (False, "float", round(v, 6))
-                 for v in row)
+    """Order rows by value, NULLs last, floats coarsely so near-equal values sort together."""
+    key = []
+    for v in row:
+        if v is None:
+            key.append((1, "", ""))
+        elif isinstance(v, float):
+            key.append((0, "float", f"{round(v, 6):+025.6f}"))
+        else:
+            key.append((0, type(v).__name__, str(v)))
+    return tuple(key)
 
 
 def _close(a, b, rel=1e-9, abs_tol=1e-9) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+    numbers = (float, int)
+    if (isinstance(a, float) and isinstance(b, numbers)) or (isinstance(b, float)
+                                                            and isinstance(a, numbers)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))

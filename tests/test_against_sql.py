@@ -39,6 +39,7 @@ CASES = [
     (jobs.relayout_trips_by_pickup_zone, S.RELAYOUT_TRIPS_BY_PICKUP_ZONE_SQL),
     (jobs.layout_results_match, S.LAYOUT_RESULTS_MATCH_SQL),
     (jobs.monthly_totals_from_daily_product, S.MONTHLY_TOTALS_FROM_DAILY_PRODUCT_SQL),
+    (jobs.weather_gaps_by_hour, S.WEATHER_GAPS_SQL),
     (lambda s, d: jobs.ingest_taxi_trips(s, d).drop("trip_id"), S.SILVER_TRIPS_WITHOUT_KEY_SQL),
     (lambda s, d: without_metadata(jobs.build_daily_mobility_summary(s, d)),
      S.DAILY_MOBILITY_SUMMARY_SQL),
