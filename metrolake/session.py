@@ -27,6 +27,7 @@ CLUSTER_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 LAKE_ROOT_SETTING = "metrolake.lake.root"

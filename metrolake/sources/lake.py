@@ -192,6 +192,23 @@ def append_rows(spark: SparkSession, rows: list[dict], schema: StructType, path:
     return df
 
 
+def data_file_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(file count, bytes) of a table's data files from file-system metadata.
+
+    Same selection as :func:`storage_profile`: a file counts unless its name, or
+    a folder between it and the table root, starts with ``_`` or ``.``.
+    """
+    root = _filesystem(spark, path)[1].toString().rstrip("/")
+    count = total = 0
+    for file_path, size, _ in file_listing(spark, path):
+        relative = file_path.split(root, 1)[-1].strip("/")
+        if any(part.startswith(("_", ".")) for part in relative.split("/")):
+            continue
+        count += 1
+        total += size
+    return count, total
+
+
 def storage_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Data-file count and bytes per table, as a Spark job over the file listing.
 

@@ -12,7 +12,7 @@ from metrolake.contracts import TAXI_ZONES
 from metrolake.operators import analytics as A
 from metrolake.plans import ingest as I
 from metrolake.plans import refresh as U
-from metrolake.sources.lake import Lake, table_exists
+from metrolake.sources.lake import Lake, storage_profile, table_exists
 
 TRIP_SCHEMA = ("VendorID int, tpep_pickup_datetime timestamp_ntz, "
                "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, "
@@ -187,6 +187,8 @@ def test_product_refresh_keeps_creation_time(spark, small_lake):
         assert row.refreshed_at > first[name].refreshed_at
         assert row.row_count == U.read_product(spark, lake, name).count()
         assert row.storage_bytes > 0
+        profile = storage_profile(spark, {name: lake.product(name)}).first()
+        assert row.storage_bytes == profile.total_bytes
     log = spark.read.parquet(lake.product_log)
     assert log.groupBy("product_name").count().filter("count < 2").count() == 0
     stored = U.read_product(spark, lake, "daily_mobility_summary")
