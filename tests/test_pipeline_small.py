@@ -3,6 +3,7 @@
 All rows here are made up for the test.
 """
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -231,3 +232,29 @@ def test_rerun_after_a_stop_mid_write_leaves_nothing_of_the_stopped_run(spark, s
     _, clean_lake, log = small_lake
     assert silver.count() == log["taxi_trips"].valid_records
     assert I.read_gold(spark, lake).count() == I.read_gold(spark, clean_lake).count()
+
+
+def test_a_third_of_rows_copies_of_one_trip(spark, tmp_path):
+    # Made-up trips: 2,000 copies of one trip next to 4,000 distinct trips, half in one zone.
+    hot = trip(D(2024, 3, 1, 8, 0), D(2024, 3, 1, 8, 20), pu=237, fare=12.0)
+    distinct = [trip(D(2024, 3, 1 + i % 28, i % 24, i % 60), D(2024, 3, 1 + i % 28, i % 24, i % 60)
+                     .replace(second=30), pu=237 if i % 2 else 1 + i % 200, fare=5.0 + i % 50,
+                     dist=1.0 + i % 7, vendor=1 + i % 2)
+                for i in range(4000)]
+    raw = str(tmp_path / "raw")
+    spark.createDataFrame([hot] * 2000 + distinct, TRIP_SCHEMA).write.parquet(
+        f"{raw}/taxi_trips.parquet")
+    lake = Lake(str(tmp_path / "lake"))
+    log = I.ingest_dataset(spark, I.TAXI_TRIPS, raw, lake)
+
+    # Brute force: every row passes the other rules, so a row is valid exactly when
+    # its values occur once.
+    copies = Counter([hot] * 2000 + distinct)
+    expected_valid = sum(1 for n in copies.values() if n == 1)
+    expected_repeated = sum(n for n in copies.values() if n > 1)
+    assert log["valid_records"] == expected_valid
+    assert log["rejected_records"] == expected_repeated
+    rejected = I.rejected_table(spark, lake, I.TAXI_TRIPS)
+    assert rejected.filter(F.array_contains("rejection_reasons",
+                                            "duplicate_primary_key:trip_id")).count() \
+        == expected_repeated
