@@ -143,11 +143,12 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
         write_table(valid, lake.silver(contract.name), contract.partition_by,
                     rebalance=not aligned)
         write_table(rejected, lake.rejected(contract.name))
+        counts = tagged.agg(F.count_if(F.size(REASONS) == 0).alias("valid"),
+                            F.count_if(F.size(REASONS) > 0).alias("rejected")).first()
     finally:
         typed.unpersist()
 
-    valid_n = silver_table(spark, lake, contract).count()
-    rejected_n = read_table(spark, lake.rejected(contract.name)).count()
+    valid_n, rejected_n = counts["valid"], counts["rejected"]
     record = {
         "dataset_name": contract.name,
         "source_path": source_path,
