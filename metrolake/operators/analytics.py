@@ -110,7 +110,10 @@ def with_previous_month(monthly: DataFrame) -> DataFrame:
     which is small whatever the trip volume.
     """
     order = Window.orderBy("pickup_year", "pickup_month")
-    out = monthly.withColumn("prev_month_trip_count", F.lag("trip_count").over(order))
+    # One row per month: gathering the already aggregated months into one partition
+    # lets the window and the final ordering run without further exchanges.
+    out = monthly.coalesce(1).withColumn("prev_month_trip_count",
+                                         F.lag("trip_count").over(order))
     out = out.withColumn("mom_change", F.col("trip_count") - F.col("prev_month_trip_count"))
     # 100 × change / previous, rounded half away from zero to 2 decimals in exact
     # integer arithmetic: hundredths = (2·|change|·10000 + prev) div (2·prev).
