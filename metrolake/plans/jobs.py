@@ -107,6 +107,7 @@ def laid_out_lake(spark: SparkSession, source_dir: str) -> Lake:
 
 
 def gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold trips of the lake built from ``source_dir``."""
     return ingest.read_gold(spark, ingested_lake(spark, source_dir))
 
 
@@ -126,30 +127,37 @@ def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- gold queries
 
 def monthly_demand_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, fare total and mean distance per pickup zone and UTC month, busiest first."""
     return analytics.monthly_demand_by_zone(gold(spark, source_dir))
 
 
 def avg_distance_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean distance, duration and fare per weather class of the pickup hour."""
     return analytics.avg_distance_by_weather(gold(spark, source_dir))
 
 
 def air_quality_vs_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly demand per PM2.5 band: hours, mean/least/most trips per hour, mean PM2.5."""
     return analytics.air_quality_vs_demand(gold(spark, source_dir))
 
 
 def zone_demand_weather_variation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup zone, the spread of mean daily trips across the weather it has seen."""
     return analytics.zone_demand_weather_variation(gold(spark, source_dir))
 
 
 def peak_hours_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
+    """UTC hours of each weekday ranked by average trips per date."""
     return analytics.peak_hours_by_weekday(gold(spark, source_dir))
 
 
 def monthly_demand_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly trips, fares and distance with the change against the previous month present."""
     return analytics.monthly_demand_trend(gold(spark, source_dir))
 
 
 def join_coverage_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold rows, and how many found a zone, a weather hour and air-quality readings."""
     return join_coverage(gold(spark, source_dir))
 
 
@@ -161,6 +169,7 @@ def weather_gaps_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def earliest_month_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean distance per pickup zone in the earliest month, read by partition."""
     return analytics.earliest_month_zone_demand(gold(spark, source_dir))
 
 
@@ -173,68 +182,83 @@ def query_preview_rows(spark: SparkSession, source_dir: str,
 
 
 def approx_daily_active_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily trips with an estimate of the distinct active pickup zones."""
     return approx.approx_daily_active_zones(gold(spark, source_dir))
 
 
 def approx_borough_active_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly borough trips with an estimate of the distinct active zones."""
     return approx.approx_borough_active_zones(gold(spark, source_dir))
 
 
 # ---------------------------------------------------------------- silver queries
 
 def trips_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid trips per pickup borough through the zone lookup."""
     return analytics.trips_per_borough(_silver(spark, source_dir, TAXI_TRIPS),
                                _zones_for_join(spark, source_dir))
 
 
 def avg_fare_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean fare of valid trips per pickup borough through the zone lookup."""
     return analytics.avg_fare_by_borough(_silver(spark, source_dir, TAXI_TRIPS),
                                  _zones_for_join(spark, source_dir))
 
 
 def borough_demand_and_fare(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold trips and mean fare per pickup borough through the zone lookup."""
     return analytics.borough_demand_and_fare(gold(spark, source_dir), _zones_for_join(spark, source_dir))
 
 
 def daily_avg_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean trip duration per UTC pickup day over the valid trips."""
     return analytics.daily_avg_duration(_silver(spark, source_dir, TAXI_TRIPS))
 
 
 def weather_condition_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather class of every valid weather hour."""
     return profiles.weather_condition_by_hour(_silver(spark, source_dir, WEATHER))
 
 
 def hourly_pollutant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean measurement and reporting sites per UTC hour and pollutant."""
     return hourly.hourly_pollutant_rollup(_silver(spark, source_dir, AIR_QUALITY))
 
 
 def hourly_air_quality_maps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per UTC hour with pollutant → mean and pollutant → station count maps."""
     return read_table(spark, ingested_lake(spark, source_dir).hourly_air_quality)
 
 
 def hourly_pm25_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PM2.5 level and air-quality band of every hour with readings."""
     return hourly.hourly_pm25_band(hourly_air_quality_maps(spark, source_dir))
 
 
 def approx_hourly_station_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated reporting sites per UTC hour and pollutant."""
     return approx.approx_hourly_station_count(_silver(spark, source_dir, AIR_QUALITY))
 
 
 # ---------------------------------------------------------------- ingestion
 
 def ingest_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips (typed, valid, with UTC times and content key)."""
     return _silver(spark, source_dir, TAXI_TRIPS)
 
 
 def ingest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver weather: one valid row per UTC hour."""
     return _silver(spark, source_dir, WEATHER)
 
 
 def ingest_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver air-quality readings."""
     return _silver(spark, source_dir, AIR_QUALITY)
 
 
 def ingest_taxi_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver zones."""
     return _silver(spark, source_dir, TAXI_ZONES)
 
 
@@ -259,35 +283,42 @@ def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rejected_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined trips with every reason they failed, in rule order."""
     return ingest.rejected_table(spark, ingested_lake(spark, source_dir), TAXI_TRIPS)
 
 
 def rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined rows per dataset and rejection reason."""
     lake = ingested_lake(spark, source_dir)
     return profiles.rejection_reason_counts(
         {c.name: ingest.rejected_table(spark, lake, c) for c in DATASETS})
 
 
 def required_column_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw dataset: required columns missing after renaming."""
     return profiles.required_column_check(
         spark, [(c, load_source(spark, source_dir, c)[0]) for c in DATASETS])
 
 
 def standardized_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw and standardized name of every raw column."""
     return profiles.standardized_column_names(spark, _raw_tables(spark, source_dir))
 
 
 def null_marker_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw text column: NULLs, text null markers and their sum."""
     return profiles.null_marker_profile(_raw_tables(spark, source_dir))
 
 
 def trip_time_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Derived UTC times, duration, hour, date, year and month of every raw trip."""
     configure(spark)
     raw, _ = load_source(spark, source_dir, TAXI_TRIPS)
     return profiles.trip_time_fields(ingest.typed_rows(standardize_column_names(raw), TAXI_TRIPS))
 
 
 def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips occurring more than once, with their number of copies."""
     raw, _ = load_source(spark, source_dir, TAXI_TRIPS)
     return profiles.duplicate_trip_groups(standardize_column_names(raw))
 
@@ -303,6 +334,7 @@ def relayout_trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataF
 
 
 def layout_results_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Borough and daily queries over each trip layout compared with silver."""
     return layouts.layout_comparisons(spark, laid_out_lake(spark, source_dir))
 
 
@@ -316,6 +348,7 @@ def stored_tables(lake: Lake) -> dict[str, str]:
 
 
 def table_storage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data files and bytes of every stored table and product."""
     lake = refreshed_lake(spark, source_dir)
     laid_out_lake(spark, source_dir)
     return storage_profile(spark, stored_tables(lake))
@@ -330,22 +363,27 @@ def _build(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def build_daily_mobility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the daily mobility product now and return it."""
     return _build(spark, source_dir, "daily_mobility_summary")
 
 
 def build_taxi_zone_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the zone statistics product now and return it."""
     return _build(spark, source_dir, "taxi_zone_statistics")
 
 
 def build_weather_impact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the weather impact product now and return it."""
     return _build(spark, source_dir, "weather_impact_summary")
 
 
 def build_air_quality_impact_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the air-quality impact product now and return it."""
     return _build(spark, source_dir, "air_quality_impact_summary")
 
 
 def build_borough_mobility_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the borough mobility product now and return it."""
     return _build(spark, source_dir, "borough_mobility_summary")
 
 
@@ -369,14 +407,17 @@ def latest_product_builds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weather_impact_from_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored weather impact product, without scanning gold."""
     return refresh.read_product(spark, refreshed_lake(spark, source_dir), "weather_impact_summary")
 
 
 def air_quality_impact_from_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored air-quality impact product, without scanning gold."""
     return refresh.read_product(spark, refreshed_lake(spark, source_dir), "air_quality_impact_summary")
 
 
 def monthly_totals_from_daily_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly totals rolled up from the stored daily product."""
     daily = refresh.read_product(spark, refreshed_lake(spark, source_dir), "daily_mobility_summary")
     return products.monthly_totals_from_daily(daily)
 
