@@ -80,10 +80,19 @@ def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build)
     _set_marker(spark, lake, step, fingerprint)
 
 
+# When "false", jobs trust a lake whose ingestion finished and skip listing the
+# inputs; for deployments that run ingestion as its own scheduled job.
+CHECK_INPUTS_SETTING = "metrolake.lake.checkInputs"
+
+
 def ingested_lake(spark: SparkSession, source_dir: str) -> Lake:
     """The lake for ``source_dir`` with silver and gold built from the current inputs."""
     configure(spark)
     lake = lake_for(spark, source_dir)
+    if spark.conf.get(CHECK_INPUTS_SETTING, "true").lower() == "false":
+        state = _marker(spark, lake, "ingest")
+        if state not in (None, "running"):
+            return lake
     fp = input_fingerprint(spark, source_dir)
     _ensure(spark, lake, "ingest", fp,
             lambda: ingest.run_full_ingestion(spark, source_dir, lake))

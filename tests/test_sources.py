@@ -99,3 +99,18 @@ def test_full_run_over_csv_exports(spark, sf001, tmp_path):
                                                        "air_quality_station_counts"),
                          jobs.gold(spark, sf001).drop("air_quality_measurements",
                                                       "air_quality_station_counts"))
+
+
+def test_trusting_a_finished_lake_skips_the_input_listing(spark, sf001, monkeypatch):
+    jobs.ingested_lake(spark, sf001)  # make sure it is built
+    listed = []
+    real = jobs.input_fingerprint
+    monkeypatch.setattr(jobs, "input_fingerprint", lambda *a: listed.append(a) or real(*a))
+    spark.conf.set(jobs.CHECK_INPUTS_SETTING, "false")
+    try:
+        jobs.ingested_lake(spark, sf001)
+        assert not listed
+    finally:
+        spark.conf.unset(jobs.CHECK_INPUTS_SETTING)
+    jobs.ingested_lake(spark, sf001)
+    assert listed
