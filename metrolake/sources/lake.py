@@ -217,7 +217,7 @@ def storage_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """
     parts = []
     for name, path in tables.items():
-        if try_read_table(spark, path) is None:
+        if not path_exists(spark, path):
             continue
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .load(path).select(F.lit(name).alias("table_name"), "length"))
