@@ -10,6 +10,7 @@ the lake for that folder has been built from the current inputs (see
 from __future__ import annotations
 
 import hashlib
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,10 @@ def _set_marker(spark: SparkSession, lake: Lake, step: str, state: str) -> None:
     write_text(spark, lake.step_marker(step), state)
 
 
+# Jobs called from several threads of one application build a lake only once.
+_BUILD_LOCK = threading.RLock()
+
+
 def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build) -> None:
     """Run ``build`` unless the step is recorded as done for these inputs.
 
@@ -75,9 +80,12 @@ def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build)
     """
     if _marker(spark, lake, step) == fingerprint:
         return
-    _set_marker(spark, lake, step, "running")
-    build()
-    _set_marker(spark, lake, step, fingerprint)
+    with _BUILD_LOCK:
+        if _marker(spark, lake, step) == fingerprint:
+            return
+        _set_marker(spark, lake, step, "running")
+        build()
+        _set_marker(spark, lake, step, fingerprint)
 
 
 # When "false", jobs trust a lake whose ingestion finished and skip listing the

@@ -114,3 +114,10 @@ def test_trusting_a_finished_lake_skips_the_input_listing(spark, sf001, monkeypa
         spark.conf.unset(jobs.CHECK_INPUTS_SETTING)
     jobs.ingested_lake(spark, sf001)
     assert listed
+
+
+def test_concurrent_jobs_share_one_build(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        counts = list(pool.map(lambda _: jobs.join_coverage_audit(spark, sf0001).first(), range(3)))
+    assert len({tuple(c) for c in counts}) == 1
