@@ -10,7 +10,9 @@ underfull sequences are moved, and only when they get their final place.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import string
+import struct
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 
 from metrolake.llm.scratch import stored
 
-#: Words whose token ids a worker remembers.
-WORDS_KEPT = 400_000
+#: Words, and parts of words, whose token ids a worker remembers.
+WORDS_KEPT = 500_000
 #: Underfull sequences that one task merges.
 ITEMS_PER_TASK = 200_000
 MERGE_ROUNDS = 3
@@ -31,29 +33,55 @@ OPEN_SEQUENCES = 4096
 PIECES = "doc_id {id_type}, piece int, start long, length long, ids binary, bin long, place long, used long"
 
 
-class WordTokens(dict):
-    """Token ids of words between blanks, as little-endian unsigned 32-bit numbers.
+class Memory(dict):
+    """Values by key, made when first asked for; a full memory starts anew."""
 
-    The tokenizer never joins characters across a blank, so a text's ids are
-    those of its words in a row.
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        self[key] = value = self.make(key)
+        return value
+
+
+class WordTokens:
+    """Token ids of texts, as little-endian unsigned 32-bit numbers.
+
+    The tokenizer treats what lies between blanks by itself, so a text's ids are
+    those of its words in a row.  Words are remembered, and so are their parts
+    without case and final marks, which many words share.
     """
 
     def __init__(self, path: str):
-        super().__init__()
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.parts, self.words = Memory(self.part_ids), Memory(self.word_ids)
+
+    def part_ids(self, part: str) -> bytes:
+        # A part is letters or marks only, so it stays whole; the model spells other letters as bytes.
+        spelled = part if part.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(part)[0][0]
+        ids = [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def word_ids(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        lower = letters.lower()
+        # Latin letters lower one by one and have no loose accents, so they make one part.
+        if lower.isalpha() and max(lower) < "\u0250":
+            marks = word[len(letters):]
+            return self.parts[lower] + self.parts[marks] if marks else self.parts[lower]
+        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        try:
-            return b"".join([self[word] for word in words])
-        except KeyError:
-            if len(self) > WORDS_KEPT:
-                self.clear()
-            new = [word for word in dict.fromkeys(words) if word not in self]
-            for word, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-            return b"".join([self[word] for word in words])
+        if any(token in text for token in self.special):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @functools.cache
