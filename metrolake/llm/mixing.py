@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 
+#: Tables of copy chances up to this size are sent to all executors; larger ones are joined by source.
+BROADCAST_BYTES = 32 * 1024 * 1024
+
+
 @F.pandas_udf(ArrayType(DoubleType()))
 def poisson_distribution(rates: pd.Series) -> pd.Series:
     """The chances of at most 0, 1, 2, ... copies, up to where they reach 1."""
@@ -58,7 +62,10 @@ def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id", source: str = "s
     """
     docs = docs.drop("copy")
     drawn = F.shiftrightunsigned(F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    tables = rates.select(F.col("source").alias("_source"), poisson_distribution("rate").alias("_chances"))
+    tables = rates.select(F.col("source").alias("_source"), poisson_distribution("rate").alias("_chances")).checkpoint()
+    held = tables.agg(F.sum(8 * F.size("_chances") + F.octet_length(F.coalesce("_source", F.lit(""))))).first()[0] or 0
+    if held <= BROADCAST_BYTES:
+        tables = F.broadcast(tables)  # else the texts would move twice
     counted = docs.join(tables, F.col(f"`{source}`").eqNullSafe(F.col("_source")))
     # The one-element array has the text hashed once a row, not once a chance.
     copies = F.element_at(F.transform(F.array(drawn), lambda u: F.size(F.filter("_chances", lambda chance: chance <= u))), 1)
