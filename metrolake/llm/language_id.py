@@ -98,10 +98,10 @@ def fit_ftrl(model: LanguageModel, rows: list[tuple[int, np.ndarray, np.ndarray]
         return -shrunk / ((beta + np.sqrt(squares)) / alpha + l2)
 
     order = np.random.default_rng(0)
-    vectors = [(label, *model.vector(buckets, counts)) for label, buckets, counts in rows]
     for _ in range(epochs):
-        for i in order.permutation(len(vectors)):
-            label, places, values = vectors[i]
+        for i in order.permutation(len(rows)):
+            label, buckets, counts = rows[i]
+            places, values = model.vector(buckets, counts)
             old_z, old_squares = z[places], squares[places]
             now = weights(old_z, old_squares)
             error = _softmax(values @ now)
@@ -159,9 +159,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
     share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in
                                         (name, int(1e6 * min(1.0, rows_per_language / sizes[name])))]), F.col("lang"))
     sample = (rows.where(draw < share).limit(2 * rows_per_language * len(languages))
-              .mapInPandas(features, "lang string, buckets array<long>, counts array<long>").toPandas())
-    drawn = [(languages.index(r.lang), np.asarray(r.buckets), np.asarray(r.counts))
-             for r in sample.itertuples() if len(r.buckets)]
+              .mapInPandas(features, "lang string, buckets array<int>, counts array<int>").toPandas())
+    drawn = [(languages.index(lang), buckets, counts) for lang, buckets, counts in
+             zip(sample["lang"], sample["buckets"], sample["counts"]) if len(buckets)]
     if not drawn:
         return model
     drawn = [drawn[i] for i in np.random.default_rng(1).permutation(len(drawn))]
