@@ -46,8 +46,7 @@ class DatasetContract:
 
 
 def _dropoff_not_after_pickup() -> Column:
-    return ((F.col("dropoff_timestamp_utc") < F.col("pickup_timestamp_utc"))
-            | (F.col("trip_duration_seconds") <= 0))
+    return F.col("trip_duration_seconds") <= 0
 
 
 TAXI_TRIPS = DatasetContract(

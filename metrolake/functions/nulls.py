@@ -8,11 +8,12 @@ from pyspark.sql.types import StringType
 
 # Strings that mean "no value" once outer white space is trimmed (case-sensitive).
 NULL_MARKERS = ("", "NA", "N/A", "null", "NULL", "None", "NaN", "-")
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def is_null_marker(col: Column) -> Column:
     """True when a non-NULL string is a null marker, NULL when the input is NULL."""
-    return F.trim(col).isin(*NULL_MARKERS)
+    return F.btrim(col, F.lit(WHITE_SPACE)).isin(*NULL_MARKERS)
 
 
 def null_if_marker(col: Column) -> Column:

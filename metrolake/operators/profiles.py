@@ -67,7 +67,8 @@ def duplicate_trip_groups(renamed_trips: DataFrame) -> DataFrame:
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.  Partial
     aggregation collapses copies before the shuffle.
     """
-    return (renamed_trips.groupBy(*TRIP_RAW_COLUMNS)
+    known = [c for c in TRIP_RAW_COLUMNS if c in renamed_trips.columns]
+    return (renamed_trips.groupBy(*known, *[c for c in renamed_trips.columns if c not in known])
             .agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 

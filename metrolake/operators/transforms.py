@@ -94,17 +94,26 @@ def trip_content_key(df: DataFrame, cols: list[str]) -> Column:
 
 
 def transform_taxi_trips(df: DataFrame) -> DataFrame:
-    """Type trips, derive local and UTC times, duration and the content key."""
-    trip_id = trip_content_key(df, TRIP_RAW_COLUMNS)
+    """Type trips, derive local and UTC times, duration and the content key.
+
+    Meter vendors add columns over the years and older files lack some: columns
+    without a known type pass through as they are and count in the content key;
+    known ones that are absent are NULL.
+    """
+    df = df.withColumns({c: F.lit(None).cast(t) for c, t in TRIP_TYPES.items() if c not in df.columns})
+    added = sorted(set(df.columns) - set(TRIP_RAW_COLUMNS))
+    trip_id = trip_content_key(df, TRIP_RAW_COLUMNS + added)
+    added = [c for c in added if c not in TRIP_DERIVED_COLUMNS]
 
     typed = df.select(
         *[_typed(df, c, t).alias(c) for c, t in TRIP_TYPES.items()],
+        *added,
         trip_id.alias("trip_id"),
     )
     pickup_utc = wall_clock_to_utc_ntz(F.col("tpep_pickup_datetime"))
     dropoff_utc = wall_clock_to_utc_ntz(F.col("tpep_dropoff_datetime"))
     out = typed.select(
-        *TRIP_RAW_COLUMNS,
+        *TRIP_RAW_COLUMNS, *added,
         F.col("tpep_pickup_datetime").alias("pickup_timestamp_local"),
         F.col("tpep_dropoff_datetime").alias("dropoff_timestamp_local"),
         pickup_utc.cast("timestamp").alias("pickup_timestamp_utc"),
@@ -122,7 +131,7 @@ def transform_taxi_trips(df: DataFrame) -> DataFrame:
         F.to_date("_pickup_utc_ntz").alias("pickup_date"),
         F.year("_pickup_utc_ntz").alias("pickup_year"),
         F.month("_pickup_utc_ntz").alias("pickup_month"),
-        "trip_id",
+        "trip_id", *added,
     )
 
 
@@ -130,16 +139,17 @@ def transform_weather(df: DataFrame) -> DataFrame:
     """Build the local and UTC observation hour and type the nine measures.
 
     The local hour exists only when year, month, day and hour are plain digits
-    that form a real date and an hour 0-23.
+    that form a real date and an hour 0-23.  A row without an hour stands for
+    midnight; its ``hour`` stays NULL.
     """
-    parts = ["year", "month", "day", "hour"]
+    parts = [F.col("year"), F.col("month"), F.col("day"), F.coalesce("hour", F.lit("0"))]
     all_digits = F.lit(True)
     for p in parts:
-        all_digits = all_digits & F.coalesce(F.col(p).rlike(DIGITS), F.lit(False))
+        all_digits = all_digits & F.coalesce(p.rlike(DIGITS), F.lit(False))
     local = F.when(
         all_digits,
         F.try_make_timestamp_ntz(
-            *[F.col(p).try_cast("int") for p in parts], F.lit(0), F.lit(0)),
+            *[p.try_cast("int") for p in parts], F.lit(0), F.lit(0)),
     )
     measures = {m: plain_number(F.col(m)) for m in WEATHER_MEASURES if m in df.columns}
     out = df.withColumns(measures).withColumn("observation_timestamp_local", local)

@@ -24,6 +24,7 @@ from metrolake.operators import products
 from metrolake.operators import profiles
 from metrolake.operators import integrate
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
+from metrolake.operators.quality import check_required
 from metrolake.plans import ingest
 from metrolake.plans import layouts
 from metrolake.plans import refresh
@@ -47,7 +48,7 @@ GOLD_QUERIES = {
 # ---------------------------------------------------------------- lake state
 
 # Bumped whenever stored tables would come out differently for the same inputs.
-LAKE_VERSION = "2"
+LAKE_VERSION = "3"
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
@@ -259,24 +260,42 @@ def approx_hourly_station_count(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- ingestion
 
+def _ingest(spark: SparkSession, source_dir: str, contract) -> DataFrame:
+    """Ingest one dataset now, from its own input alone, and return its silver table.
+
+    A full run recorded for the lake stays recorded, unless this one stops midway.
+    """
+    configure(spark)
+    lake = lake_for(spark, source_dir)
+    with _BUILD_LOCK:
+        check_required(load_source(spark, source_dir, contract)[0].columns, contract)
+        full_run = _marker(spark, lake, "ingest")
+        if full_run:
+            _set_marker(spark, lake, "ingest", "running")
+        ingest.ingest_dataset(spark, contract, source_dir, lake)
+        if full_run:
+            _set_marker(spark, lake, "ingest", full_run)
+    return ingest.silver_table(spark, lake, contract)
+
+
 def ingest_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver trips (typed, valid, with UTC times and content key)."""
-    return _silver(spark, source_dir, TAXI_TRIPS)
+    """Ingest the trips; returns the valid ones, typed, with UTC times and content key."""
+    return _ingest(spark, source_dir, TAXI_TRIPS)
 
 
 def ingest_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver weather: one valid row per UTC hour."""
-    return _silver(spark, source_dir, WEATHER)
+    """Ingest the weather; returns one valid row per UTC hour."""
+    return _ingest(spark, source_dir, WEATHER)
 
 
 def ingest_air_quality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver air-quality readings."""
-    return _silver(spark, source_dir, AIR_QUALITY)
+    """Ingest the air-quality readings; returns the valid ones."""
+    return _ingest(spark, source_dir, AIR_QUALITY)
 
 
 def ingest_taxi_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver zones."""
-    return _silver(spark, source_dir, TAXI_ZONES)
+    """Ingest the zone lookup; returns the valid zones."""
+    return _ingest(spark, source_dir, TAXI_ZONES)
 
 
 def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -284,16 +303,17 @@ def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
     lake = lake_for(spark, source_dir)
     fp = input_fingerprint(spark, source_dir)
-    _set_marker(spark, lake, "ingest", "running")
-    records = ingest.run_full_ingestion(spark, source_dir, lake).collect()
-    _set_marker(spark, lake, "ingest", fp)
+    with _BUILD_LOCK:
+        _set_marker(spark, lake, "ingest", "running")
+        records = ingest.run_full_ingestion(spark, source_dir, lake).collect()
+        _set_marker(spark, lake, "ingest", fp)
     return spark.createDataFrame(records, ingest.INGESTION_LOG_SCHEMA)
 
 
 def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recent ingestion log row per dataset: counts, time taken and version."""
     lake = ingested_lake(spark, source_dir)
-    log = read_table(spark, lake.ingestion_log)
+    log = try_read_table(spark, lake.ingestion_log, merge_schema=True)  # columns may have joined later
     latest = F.max_by(F.struct(*[c for c in log.columns if c != "dataset_name"]),
                       "ingestion_timestamp")
     return log.groupBy("dataset_name").agg(latest.alias("run")).select("dataset_name", "run.*")
@@ -375,7 +395,8 @@ def table_storage_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _build(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     lake = ingested_lake(spark, source_dir)
-    refresh.build_product(spark, products.PRODUCTS_BY_NAME[name], lake)
+    with _BUILD_LOCK:
+        refresh.build_product(spark, products.PRODUCTS_BY_NAME[name], lake)
     return refresh.read_product(spark, lake, name)
 
 

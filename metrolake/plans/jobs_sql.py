@@ -47,6 +47,8 @@ _TRIP_SELECT = ", ".join(f"{_TRIP_RENAMES.get(c, c)} AS {c}" for c in TRIP_RAW_C
 _TRIP_KEY = ", ".join(TRIP_RAW_COLUMNS)
 
 _WEATHER_PARTS = ["year", "month", "day", "hour"]
+# A row without an hour stands for midnight.
+_WEATHER_TIME = ["year", "month", "day", "COALESCE(hour, '0')"]
 _WEATHER_TEXT = ["coco"]
 _WEATHER_RAW = _WEATHER_PARTS + WEATHER_MEASURES + _WEATHER_TEXT + WEATHER_SOURCES
 _AQ_KEY = "state_code, county_code, site_num, parameter_code, poc, date_local, time_local"
@@ -104,9 +106,9 @@ weather_local AS (
   SELECT year, month, day, hour,
          {", ".join(f"{_number(m)} AS {m}" for m in WEATHER_MEASURES)},
          coco, {", ".join(WEATHER_SOURCES)},
-         CASE WHEN {" AND ".join(f"regexp_full_match({p}, '[0-9]+')" for p in _WEATHER_PARTS)}
+         CASE WHEN {" AND ".join(f"regexp_full_match({p}, '[0-9]+')" for p in _WEATHER_TIME)}
               THEN try_strptime({" || '-' || ".join(f"CAST(TRY_CAST({p} AS BIGINT) AS VARCHAR)" for p in _WEATHER_PARTS[:3])}
-                                || ' ' || CAST(TRY_CAST(hour AS BIGINT) AS VARCHAR), '%Y-%m-%d %H')
+                                || ' ' || CAST(TRY_CAST({_WEATHER_TIME[3]} AS BIGINT) AS VARCHAR), '%Y-%m-%d %H')
          END AS observation_timestamp_local
   FROM weather_norm),
 weather_utc AS (

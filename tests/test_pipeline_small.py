@@ -64,7 +64,9 @@ WEATHER = [
     weather("2024", "1", "6", "16", prcp="12,5"),   # decimal comma: NULL prcp
     weather("2024", "3", "10", "2"), weather("2024", "3", "10", "3"),  # one UTC hour
     weather("2024", "13", "1", "0"), weather("2024", "4", "31", "1"),
-    weather("2024", "5", "1", " 7 "), weather("2024", "5", "2", None),
+    weather("2024", "5", "1", " 7 "),
+    weather("2024", "5", "2", None),                # no hour: midnight
+    weather("2024", "5", "3", None), weather("2024", "5", "3", "0"),   # the same hour
 ]
 
 AQ_COLS = ["state_code", "county_code", "site_num", "parameter_code", "poc", "latitude",
@@ -159,16 +161,17 @@ def test_zone_rules(spark, small_lake):
 def test_weather_rules(spark, small_lake):
     _, lake, _ = small_lake
     silver = I.silver_table(spark, lake, I.WEATHER)
-    assert silver.count() == 2
+    assert sorted(r.day for r in silver.collect()) == ["2", "31", "6"]
     assert silver.filter("day = '6'").first().prcp is None
     rejected = I.rejected_table(spark, lake, I.WEATHER).collect()
     by_day = {(r.month, r.day, r.hour): tuple(r.rejection_reasons) for r in rejected}
     assert by_day[("3", "10", "2")] == ("duplicate_primary_key:observation_hour_utc",)
     assert by_day[("3", "10", "3")] == ("duplicate_primary_key:observation_hour_utc",)
+    assert by_day[("5", "3", None)] == by_day[("5", "3", "0")] == by_day[("3", "10", "3")]
     invalid = ("null_primary_key:observation_hour_utc",
                "duplicate_primary_key:observation_hour_utc",
                "invalid_timestamp:observation_timestamp_utc")
-    for key in [("13", "1", "0"), ("4", "31", "1"), ("5", "1", " 7 "), ("5", "2", None)]:
+    for key in [("13", "1", "0"), ("4", "31", "1"), ("5", "1", " 7 ")]:
         assert by_day[key] == invalid
 
 
