@@ -167,16 +167,6 @@ def daily_avg_duration(trips: DataFrame) -> DataFrame:
             .agg(F.avg("trip_duration_seconds").alias("avg_duration_seconds")))
 
 
-def earliest_month(gold: DataFrame) -> tuple[int, int]:
-    """The least (year, month) present, from the partition columns only."""
-    row = (gold.select("pickup_year", "pickup_month")
-           .filter(F.col("pickup_year").isNotNull() & F.col("pickup_month").isNotNull())
-           .agg(F.min(F.struct("pickup_year", "pickup_month")).alias("m")).first())
-    if row is None or row["m"] is None:
-        raise ValueError("no trips: the earliest month is undefined")
-    return row["m"]["pickup_year"], row["m"]["pickup_month"]
-
-
 def zone_demand_in_month(gold: DataFrame, year: int, month: int,
                          by_partition: bool = True) -> DataFrame:
     """Trips and mean distance per pickup zone in one month.
@@ -191,8 +181,3 @@ def zone_demand_in_month(gold: DataFrame, year: int, month: int,
     return (gold.filter(cond).groupBy("pulocation_id")
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.avg("trip_distance").alias("avg_dist")))
-
-
-def earliest_month_zone_demand(gold: DataFrame) -> DataFrame:
-    year, month = earliest_month(gold)
-    return zone_demand_in_month(gold, year, month)

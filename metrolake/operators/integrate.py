@@ -7,10 +7,9 @@ has exactly one row per valid trip.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, ByteType, DataType, DateType, FloatType,
-                               IntegerType, MapType, ShortType, StringType, StructType)
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from metrolake.operators.transforms import WEATHER_COLUMNS
 
@@ -18,32 +17,31 @@ WEATHER_TIMESTAMPS = ("observation_timestamp_local", "observation_timestamp_utc"
                       "observation_hour_utc")
 WEATHER_GOLD_COLUMNS = [c for c in WEATHER_COLUMNS if c not in WEATHER_TIMESTAMPS]
 
-# Largest estimated size of a side that is broadcast to every executor.
+# Largest measured size of a side that is broadcast to every executor.
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def estimated_row_bytes(dtype: DataType) -> int:
-    """Rough in-memory width of one value of ``dtype`` (text and collections generously)."""
-    if isinstance(dtype, StructType):
-        return sum(estimated_row_bytes(f.dataType) for f in dtype.fields) + 8
-    if isinstance(dtype, StringType):
-        return 48
-    if isinstance(dtype, (MapType, ArrayType)):
-        return 256
-    if isinstance(dtype, (BooleanType, ByteType, ShortType, IntegerType, DateType, FloatType)):
-        return 8
-    return 16
+def broadcast_bytes(df: DataFrame) -> int:
+    """Measured size of ``df`` as a hashed table in memory: about twice its values."""
+    def width(name: str, dtype: DataType) -> Column:
+        column = F.col(f"`{name}`")
+        if isinstance(dtype, (StringType, BinaryType)):
+            return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+        if isinstance(dtype, (MapType, ArrayType, StructType)):
+            return F.coalesce(F.octet_length(F.to_json(column)), F.lit(0)) + 64
+        return F.lit(8)
 
+    row = sum((width(f.name, f.dataType) for f in df.schema), F.lit(32))
+    return 2 * int(df.agg(F.sum(row.cast("long"))).first()[0] or 0)
 
-def maybe_broadcast(df: DataFrame, rows: int, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Broadcast ``df`` when its measured rows times its estimated width fit ``max_bytes``.
+
+def maybe_broadcast(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` when its measured size fits :data:`BROADCAST_MAX_BYTES`.
 
     Larger sides are left to a shuffle join, which adaptive execution may still
     turn into a broadcast from the runtime size.
     """
-    if rows * estimated_row_bytes(df.schema) <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if broadcast_bytes(df) <= BROADCAST_MAX_BYTES else df
 
 
 def integrate_trips(trips: DataFrame, zones: DataFrame, weather: DataFrame,

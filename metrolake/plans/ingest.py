@@ -3,17 +3,17 @@
 For each dataset: check the required columns (before any write), keep a
 renamed raw copy in bronze, type the rows, tag every rule a row fails, write
 valid rows to silver and the rest (with their reasons) to the quarantine, and
-append one log row.  Every table write replaces the table's whole content, so
-a rerun after a stop leaves nothing of the stopped run readable.
+append one log row.  Every table write makes a whole new version current, so a
+stopped run leaves the earlier tables as they were.
 """
 
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
@@ -28,8 +28,8 @@ from metrolake.operators.integrate import integrate_trips, maybe_broadcast
 from metrolake.operators.quality import (REASONS, check_required, repeated_keys,
                                          split_valid_rejected, with_reasons)
 from metrolake.session import configure
-from metrolake.sources.lake import (Lake, append_rows, file_listing, read_table, try_read_table,
-                                    write_table)
+from metrolake.sources.lake import (Lake, append_rows, read_folder, read_table, remove_folder,
+                                    write_folder, write_table)
 from metrolake.sources.raw import load_source
 
 INGESTION_LOG_SCHEMA = StructType([
@@ -57,64 +57,33 @@ def silver_columns(typed: DataFrame, contract: DatasetContract) -> list[str]:
     return declared + [c for c in typed.columns if c not in declared and c != REASONS]
 
 
-def tag_rows(spark: SparkSession, typed: DataFrame, contract: DatasetContract,
-             lake: Lake) -> tuple[DataFrame, bool]:
-    """Typed rows with ``rejection_reasons``, and whether the row order was kept.
+def tag_rows(typed: DataFrame, contract: DatasetContract, scratch: str) -> DataFrame:
+    """Typed rows with ``rejection_reasons``, written below ``scratch`` and read back.
 
-    Repeated key values are found by a grouped count, written to the lake's
-    staging area (cutting the lineage), counted, and joined back: broadcast
-    when the measured set is small (rows keep their splits), a shuffle join
-    otherwise.
+    Repeated key values are found by a grouped count and joined back: broadcast
+    when the measured set is small, by a shuffle join otherwise.  The tagged rows
+    are stored once, clustered by the dataset's partition columns, so everything
+    derived from them repeats neither the join nor the shuffle.
     """
-    repeated = None
-    kept_order = True
+    spark, repeated = typed.sparkSession, None
     if contract.key:
-        path = lake.staging(f"repeated_keys/{contract.name}")
-        write_table(repeated_keys(typed, contract.key), path)
-        repeated = read_table(spark, path)
-        sized = maybe_broadcast(repeated, repeated.count())
-        kept_order = sized is not repeated
-        repeated = sized
-    return with_reasons(typed, contract, repeated), kept_order
+        keys = repeated_keys(typed, contract.key)
+        write_folder(keys, f"{scratch}/repeated_keys")
+        repeated = maybe_broadcast(read_folder(spark, f"{scratch}/repeated_keys", keys.schema))
+    tagged = with_reasons(typed, contract, repeated)
+    write_folder(tagged, f"{scratch}/tagged", contract.partition_by)
+    return read_folder(spark, f"{scratch}/tagged", tagged.schema)
 
 
-# Inputs smaller than this are processed as they arrive, however few their splits.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def spread_small_input(df: DataFrame, input_bytes: int, order: str | None = None) -> DataFrame:
+def spread(df: DataFrame, order: str) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     A large input already arrives in many splits and is left as it is, so no
-    shuffle is added at scale; a few big unsplittable files are spread so the
-    per-row work that follows uses every core.  With ``order`` the rows are
-    spread by ranges of that column, so each split covers one stretch of time
-    and time-partitioned writes later need no shuffle.  Tiny inputs stay as
-    they are.
+    shuffle is added at scale; a few big unsplittable files are spread by ranges
+    of ``order``, so the per-row work that follows uses every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if input_bytes < SPREAD_MIN_BYTES or df.rdd.getNumPartitions() >= cores:
-        return df
-    if order:
-        return df.repartitionByRange(cores, order)
-    return df.repartition(cores)
-
-
-def splits_are_aligned(df: DataFrame, columns: tuple[str, ...], max_values: float = 4.0) -> bool:
-    """True when input splits hold on average at most ``max_values`` values of ``columns``.
-
-    Then a write partitioned by ``columns`` produces a few files per split and
-    needs no shuffle; a randomly ordered input, where every split holds every
-    value, is rebalanced instead.  Counts distinct (split, value) pairs, which
-    is small.
-    """
-    known = F.lit(True)
-    for c in columns:
-        known = known & F.col(c).isNotNull()
-    per_split = (df.filter(known).select(F.spark_partition_id().alias("_split"), *columns)
-                 .distinct().groupBy("_split").count())
-    row = per_split.agg(F.avg("count").alias("values")).first()
-    return row is None or row["values"] is None or row["values"] <= max_values
+    return df if df.rdd.getNumPartitions() >= cores else df.repartitionByRange(cores, order)
 
 
 def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: str,
@@ -124,31 +93,20 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     raw, source_path = load_source(spark, source_dir, contract, fmt)
     check_required(raw.columns, contract)
 
-    input_bytes = sum(size for _, size, _ in file_listing(spark, source_path))
-    order = contract.arrival_order if contract.arrival_order in raw.columns else None
-    write_table(spread_small_input(standardize_column_names(raw), input_bytes,
-                                   order and standard_name(order)),
-                lake.bronze(contract.name))
-    renamed = read_table(spark, lake.bronze(contract.name))
-    typed = typed_rows(renamed, contract)
+    renamed = standardize_column_names(raw)
+    if contract.arrival_order in raw.columns:
+        renamed = spread(renamed, standard_name(contract.arrival_order))
+    write_table(renamed, lake.bronze(contract.name))
+    typed = typed_rows(read_table(spark, lake.bronze(contract.name)), contract)
     columns = silver_columns(typed, contract)
 
-    # Typed rows feed the key count and both writes; keep them rather than re-derive.
-    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged, kept_order = tag_rows(spark, typed, contract, lake)
-        valid, rejected = split_valid_rejected(tagged.select(*columns, REASONS))
-        aligned = (bool(contract.partition_by) and kept_order
-                   and splits_are_aligned(typed, contract.partition_by))
-        write_table(valid, lake.silver(contract.name), contract.partition_by,
-                    rebalance=not aligned)
-        write_table(rejected, lake.rejected(contract.name))
-        counts = tagged.agg(F.count_if(F.size(REASONS) == 0).alias("valid"),
-                            F.count_if(F.size(REASONS) > 0).alias("rejected")).first()
-    finally:
-        typed.unpersist()
-
-    valid_n, rejected_n = counts["valid"], counts["rejected"]
+    scratch = lake.staging(f"{contract.name}-{uuid.uuid4().hex}")
+    valid, rejected = split_valid_rejected(tag_rows(typed, contract, scratch).select(*columns, REASONS))
+    write_table(valid, lake.silver(contract.name), contract.partition_by, rebalance=False)
+    write_table(rejected, lake.rejected(contract.name))
+    remove_folder(spark, scratch)
+    valid_n = read_table(spark, lake.silver(contract.name)).count()
+    rejected_n = read_table(spark, lake.rejected(contract.name)).count()
     record = {
         "dataset_name": contract.name,
         "source_path": source_path,
@@ -162,23 +120,9 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
     return record
 
 
-def planned_silver_schema(spark: SparkSession, lake: Lake, contract: DatasetContract) -> StructType:
-    """Silver schema as planned from the bronze copy, without running anything."""
-    typed = typed_rows(read_table(spark, lake.bronze(contract.name)), contract)
-    return typed.select(*silver_columns(typed, contract)).schema
-
-
 def silver_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:
-    """Silver rows in the contract's column order.
-
-    Partition columns come back last from a partitioned table, so the columns
-    are put back in contract order.  A table with no data files (every row
-    rejected) gets the schema planned from its bronze copy.
-    """
-    df = try_read_table(spark, lake.silver(contract.name))
-    if df is None:
-        return spark.createDataFrame([], planned_silver_schema(spark, lake, contract))
-    return df.select(*silver_columns(df, contract))
+    """Silver rows in the contract's column order."""
+    return read_table(spark, lake.silver(contract.name))
 
 
 def rejected_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:
@@ -196,15 +140,11 @@ def build_gold(spark: SparkSession, lake: Lake) -> None:
                 lake.hourly_air_quality)
     maps = read_table(spark, lake.hourly_air_quality)
 
-    gold = integrate_trips(
-        trips,
-        maybe_broadcast(zones, zones.count()),
-        maybe_broadcast(weather, weather.count()),
-        maybe_broadcast(maps, maps.count()),
-    )
-    # Silver trips are stored by month, so each input split holds one month and
-    # the broadcast joins keep it that way: no shuffle is needed before writing.
-    write_table(gold, lake.gold, GOLD_PARTITIONS, rebalance=False)
+    sides = [maybe_broadcast(side) for side in (zones, weather, maps)]
+    # Silver trips are stored by month, and broadcast joins keep each split within
+    # its month; a shuffle join deals the rows anew, so they are gathered again.
+    write_table(integrate_trips(trips, *sides), lake.gold, GOLD_PARTITIONS,
+                rebalance=any(side in sides for side in (zones, weather, maps)))
 
 
 def run_full_ingestion(spark: SparkSession, source_dir: str, lake: Lake,

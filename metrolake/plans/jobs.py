@@ -9,7 +9,6 @@ the lake for that folder has been built from the current inputs (see
 
 from __future__ import annotations
 
-import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,8 @@ from metrolake.plans import layouts
 from metrolake.plans import refresh
 from metrolake.session import configure
 from metrolake.streaming import trips as stream_trips
-from metrolake.sources.lake import (Lake, file_listing, lake_for, read_table, read_text,
-                                    storage_profile, try_read_table, write_text)
+from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_table,
+                                    read_text, storage_profile, try_read_folder, write_text)
 from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
@@ -48,17 +47,12 @@ GOLD_QUERIES = {
 # ---------------------------------------------------------------- lake state
 
 # Bumped whenever stored tables would come out differently for the same inputs.
-LAKE_VERSION = "3"
+LAKE_VERSION = "4"
 
 
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the lake version and the raw inputs' file names, sizes and modification times."""
-    entries = [("lake-version", LAKE_VERSION, 0)]
-    for contract in DATASETS:
-        path, _ = source_path(spark, source_dir, contract)
-        entries += file_listing(spark, path)
-    text = "\n".join(f"{p}|{n}|{t}" for p, n, t in sorted(entries))
-    return hashlib.sha256(text.encode()).hexdigest()
+def input_fingerprint(spark: SparkSession, source_dir: str, contract) -> str:
+    """The lake version with the path, size and modification time of one raw input."""
+    return f"{LAKE_VERSION}|{input_state(spark, source_path(spark, source_dir, contract)[0])}"
 
 
 def _marker(spark: SparkSession, lake: Lake, step: str) -> str | None:
@@ -94,33 +88,44 @@ def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build)
 CHECK_INPUTS_SETTING = "metrolake.lake.checkInputs"
 
 
-def ingested_lake(spark: SparkSession, source_dir: str) -> Lake:
-    """The lake for ``source_dir`` with silver and gold built from the current inputs."""
+def lake_with(spark: SparkSession, source_dir: str, *contracts) -> Lake:
+    """The lake for ``source_dir`` with these datasets ingested from their current inputs."""
     configure(spark)
     lake = lake_for(spark, source_dir)
-    if spark.conf.get(CHECK_INPUTS_SETTING, "true").lower() == "false":
-        state = _marker(spark, lake, "ingest")
-        if state not in (None, "running"):
-            return lake
-    fp = input_fingerprint(spark, source_dir)
-    _ensure(spark, lake, "ingest", fp,
-            lambda: ingest.run_full_ingestion(spark, source_dir, lake))
+    trusting = spark.conf.get(CHECK_INPUTS_SETTING, "true").lower() == "false"
+    for contract in contracts:
+        if trusting and _marker(spark, lake, contract.name) not in (None, "running"):
+            continue
+        _ensure(spark, lake, contract.name, input_fingerprint(spark, source_dir, contract),
+                lambda: ingest.ingest_dataset(spark, contract, source_dir, lake))
+    return lake
+
+
+def _ingested(spark: SparkSession, lake: Lake) -> str:
+    """What the four datasets were last ingested from."""
+    return "\n".join(str(_marker(spark, lake, contract.name)) for contract in DATASETS)
+
+
+def ingested_lake(spark: SparkSession, source_dir: str) -> Lake:
+    """The lake for ``source_dir`` with silver and gold built from the current inputs."""
+    lake = lake_with(spark, source_dir, *DATASETS)
+    _ensure(spark, lake, "gold", _ingested(spark, lake), lambda: ingest.build_gold(spark, lake))
     return lake
 
 
 def refreshed_lake(spark: SparkSession, source_dir: str) -> Lake:
     """As :func:`ingested_lake`, with the five products built."""
     lake = ingested_lake(spark, source_dir)
-    fp = _marker(spark, lake, "ingest")
-    _ensure(spark, lake, "products", fp, lambda: refresh.refresh_all_products(spark, lake))
+    _ensure(spark, lake, "products", _ingested(spark, lake),
+            lambda: refresh.refresh_all_products(spark, lake))
     return lake
 
 
 def laid_out_lake(spark: SparkSession, source_dir: str) -> Lake:
-    """As :func:`ingested_lake`, with both alternative trip layouts written."""
-    lake = ingested_lake(spark, source_dir)
-    fp = _marker(spark, lake, "ingest")
-    _ensure(spark, lake, "layouts", fp, lambda: layouts.write_layouts(spark, lake))
+    """The lake with the trips ingested and written in both alternative layouts."""
+    lake = lake_with(spark, source_dir, TAXI_TRIPS, TAXI_ZONES)
+    _ensure(spark, lake, "layouts", _marker(spark, lake, TAXI_TRIPS.name),
+            lambda: layouts.write_layouts(spark, lake))
     return lake
 
 
@@ -130,12 +135,12 @@ def gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _silver(spark: SparkSession, source_dir: str, contract) -> DataFrame:
-    return ingest.silver_table(spark, ingested_lake(spark, source_dir), contract)
+    return ingest.silver_table(spark, lake_with(spark, source_dir, contract), contract)
 
 
 def _zones_for_join(spark: SparkSession, source_dir: str) -> DataFrame:
     zones = _silver(spark, source_dir, TAXI_ZONES)
-    return maybe_broadcast(zones, zones.count())
+    return maybe_broadcast(zones)
 
 
 def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -188,7 +193,11 @@ def weather_gaps_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def earliest_month_zone_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and mean distance per pickup zone in the earliest month, read by partition."""
-    return analytics.earliest_month_zone_demand(gold(spark, source_dir))
+    lake = ingested_lake(spark, source_dir)
+    month = first_partition(spark, lake.gold, ingest.GOLD_PARTITIONS)
+    if month is None:
+        raise ValueError("no trips: the earliest month is undefined")
+    return analytics.zone_demand_in_month(ingest.read_gold(spark, lake), *month)
 
 
 def query_preview_rows(spark: SparkSession, source_dir: str,
@@ -245,7 +254,7 @@ def hourly_pollutant_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hourly_air_quality_maps(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per UTC hour with pollutant → mean and pollutant → station count maps."""
-    return read_table(spark, ingested_lake(spark, source_dir).hourly_air_quality)
+    return hourly.hourly_air_quality_maps(hourly_pollutant_rollup(spark, source_dir))
 
 
 def hourly_pm25_band(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,20 +270,13 @@ def approx_hourly_station_count(spark: SparkSession, source_dir: str) -> DataFra
 # ---------------------------------------------------------------- ingestion
 
 def _ingest(spark: SparkSession, source_dir: str, contract) -> DataFrame:
-    """Ingest one dataset now, from its own input alone, and return its silver table.
-
-    A full run recorded for the lake stays recorded, unless this one stops midway.
-    """
+    """Ingest one dataset now, from its own input alone, and return its silver table."""
     configure(spark)
     lake = lake_for(spark, source_dir)
     with _BUILD_LOCK:
-        check_required(load_source(spark, source_dir, contract)[0].columns, contract)
-        full_run = _marker(spark, lake, "ingest")
-        if full_run:
-            _set_marker(spark, lake, "ingest", "running")
+        state = input_fingerprint(spark, source_dir, contract)
         ingest.ingest_dataset(spark, contract, source_dir, lake)
-        if full_run:
-            _set_marker(spark, lake, "ingest", full_run)
+        _set_marker(spark, lake, contract.name, state)
     return ingest.silver_table(spark, lake, contract)
 
 
@@ -300,20 +302,20 @@ def ingest_taxi_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run a full ingestion now and return the four log rows it appended."""
-    configure(spark)
     lake = lake_for(spark, source_dir)
-    fp = input_fingerprint(spark, source_dir)
     with _BUILD_LOCK:
-        _set_marker(spark, lake, "ingest", "running")
-        records = ingest.run_full_ingestion(spark, source_dir, lake).collect()
-        _set_marker(spark, lake, "ingest", fp)
-    return spark.createDataFrame(records, ingest.INGESTION_LOG_SCHEMA)
+        states = {c.name: input_fingerprint(spark, source_dir, c) for c in DATASETS}
+        runs = ingest.run_full_ingestion(spark, source_dir, lake)
+        for name, state in states.items():
+            _set_marker(spark, lake, name, state)
+        _set_marker(spark, lake, "gold", _ingested(spark, lake))
+    return runs
 
 
 def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recent ingestion log row per dataset: counts, time taken and version."""
-    lake = ingested_lake(spark, source_dir)
-    log = try_read_table(spark, lake.ingestion_log, merge_schema=True)  # columns may have joined later
+    lake = lake_with(spark, source_dir, *DATASETS)
+    log = try_read_folder(spark, lake.ingestion_log, merge_schema=True)  # columns may have joined later
     latest = F.max_by(F.struct(*[c for c in log.columns if c != "dataset_name"]),
                       "ingestion_timestamp")
     return log.groupBy("dataset_name").agg(latest.alias("run")).select("dataset_name", "run.*")
@@ -321,12 +323,12 @@ def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_taxi_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined trips with every reason they failed, in rule order."""
-    return ingest.rejected_table(spark, ingested_lake(spark, source_dir), TAXI_TRIPS)
+    return ingest.rejected_table(spark, lake_with(spark, source_dir, TAXI_TRIPS), TAXI_TRIPS)
 
 
 def rejection_reason_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quarantined rows per dataset and rejection reason."""
-    lake = ingested_lake(spark, source_dir)
+    lake = lake_with(spark, source_dir, *DATASETS)
     return profiles.rejection_reason_counts(
         {c.name: ingest.rejected_table(spark, lake, c) for c in DATASETS})
 
@@ -364,9 +366,10 @@ def duplicate_trip_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def relayout_trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write both layouts now; trips per pickup zone read back from the zone layout."""
-    lake = ingested_lake(spark, source_dir)
-    layouts.write_layouts(spark, lake)
-    _set_marker(spark, lake, "layouts", _marker(spark, lake, "ingest"))
+    lake = lake_with(spark, source_dir, TAXI_TRIPS)
+    with _BUILD_LOCK:
+        layouts.write_layouts(spark, lake)
+        _set_marker(spark, lake, "layouts", _marker(spark, lake, TAXI_TRIPS.name))
     return layouts.trips_per_pickup_zone(layouts.layout_trips(spark, lake, "zone"))
 
 
@@ -428,14 +431,15 @@ def build_borough_mobility_summary(spark: SparkSession, source_dir: str) -> Data
 def refresh_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild all five products now; returns the log rows appended."""
     lake = ingested_lake(spark, source_dir)
-    records = refresh.refresh_all_products(spark, lake).collect()
-    _set_marker(spark, lake, "products", _marker(spark, lake, "ingest"))
-    return spark.createDataFrame(records, refresh.PRODUCT_LOG_SCHEMA)
+    with _BUILD_LOCK:
+        builds = refresh.refresh_all_products(spark, lake)
+        _set_marker(spark, lake, "products", _ingested(spark, lake))
+    return builds
 
 
 def latest_product_builds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest build per product, from the ``product_runs`` log in ``source_dir``."""
-    log = try_read_table(spark, f"{source_dir.rstrip('/')}/product_runs.parquet")
+    log = try_read_folder(spark, f"{source_dir.rstrip('/')}/product_runs.parquet")
     latest = refresh.latest_product_builds(log)
     if latest is None:
         return spark.createDataFrame(

@@ -10,12 +10,21 @@ Layout under one root::
     layouts/taxi_trips_by_<layout>   alternative trip layouts
     metadata/rejected_records/<dataset>
     metadata/ingestion_runs, metadata/data_products   append-only logs
+
+Every table but the logs keeps its versions side by side: a write fills a new
+folder, and a small file in the table's ``_versions`` folder makes it current.
+Readers therefore never lose files under their feet, and a stopped write leaves
+the earlier version in place.  Earlier versions stay until somebody removes
+them (see :func:`earlier_versions`).
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +34,7 @@ from pyspark.sql.types import StructType
 from metrolake.session import LAKE_ROOT_SETTING, shared_folder
 
 DEFAULT_FORMAT = "parquet"
+LAKE_FORMAT_SETTING = "metrolake.lake.format"
 
 
 @dataclass(frozen=True)
@@ -86,10 +96,9 @@ def lake_for(spark: SparkSession, source_dir: str) -> Lake:
     return Lake(f"{shared_folder(spark)}/metrolake/lake-{digest}")
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                mode: str = "overwrite", fmt: str = DEFAULT_FORMAT,
-                rebalance: bool = True) -> None:
-    """Write a table, replacing its whole content by default.
+def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
+                 fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
+    """Write rows as the whole content of a folder.
 
     Partitioned writes use a ``rebalance`` hint on the partition columns, so
     adaptive execution splits a large partition over many tasks and merges
@@ -98,26 +107,97 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[s
     holds a single partition value (for example a table read from folders
     partitioned the same way), which avoids the shuffle.
     """
-    out = df
     if partition_by and rebalance:
-        out = out.hint("rebalance", *partition_by)
-    writer = out.write.mode(mode).format(fmt).option("partitionOverwriteMode", "static")
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None,
-               fmt: str = DEFAULT_FORMAT) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
+                fmt: str | None = None, rebalance: bool = True) -> None:
+    """Write a new version of a table and make it the current one.
+
+    ``fmt`` defaults to the session's ``metrolake.lake.format``, or Parquet.
+    """
+    spark = df.sparkSession
+    fmt = fmt or spark.conf.get(LAKE_FORMAT_SETTING, DEFAULT_FORMAT)
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    write_folder(df, f"{path}/{version}", partition_by, fmt, rebalance)
+    # A rename shows the finished file at once, and no file is ever overwritten.
+    draft, final = f"{path}/_versions/.{version}", f"{path}/_versions/{version}"
+    write_text(spark, draft, json.dumps({"format": fmt, "schema": df.schema.jsonValue()}))
+    fs, jpath = _filesystem(spark, draft)
+    if not fs.rename(jpath, _filesystem(spark, final)[1]):
+        raise OSError(f"could not make {version} the current version of {path}")
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's finished versions, the current one last."""
+    fs, jpath = _filesystem(spark, f"{path}/_versions")
+    names = [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """Folder with the files of a table's current version, or None without one."""
+    versions = _versions(spark, path)
+    return f"{path}/{versions[-1]}" if versions else None
+
+
+def earlier_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table's superseded versions, oldest first.
+
+    The library never removes them, since a running query may still read them.
+    Remove them with the storage's own tools once no such query is left.
+    """
+    return [f"{path}/{version}" for version in _versions(spark, path)[:-1]]
+
+
+def first_partition(spark: SparkSession, path: str, columns: tuple[str, ...]) -> tuple[int, ...] | None:
+    """The least values of whole-numbered partition columns, from folder names alone."""
+    folder, values = current_folder(spark, path), []
+    for column in columns:
+        fs, jpath = _filesystem(spark, folder)
+        names = [f.getPath().getName() for f in fs.listStatus(jpath)]
+        found = [int(n.removeprefix(f"{column}=")) for n in names if n.removeprefix(f"{column}=").isdigit()]
+        if not found:
+            return None
+        values.append(min(found))
+        folder = f"{folder}/{column}={values[-1]}"
+    return tuple(values)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_versions(spark, path))
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table, with the columns as they were written.
+
+    The schema is stored with the version, so tables without rows can be read.
+    """
+    versions = _versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no table at {path}")
+    stored = json.loads(read_text(spark, f"{path}/_versions/{versions[-1]}"))
+    schema = StructType.fromJson(stored["schema"])
+    return read_folder(spark, f"{path}/{versions[-1]}", schema, stored["format"])
+
+
+def read_folder(spark: SparkSession, path: str, schema: StructType,
+                fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """Rows of a folder in the order of ``schema``, partition columns included."""
     reader = spark.read.format(fmt)
-    if schema is not None:
+    if fmt != "delta":  # which knows its own schema and accepts no other
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(path).select(*[F.col(f"`{name}`") for name in schema.names])
 
 
-def try_read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
-                   merge_schema: bool = False) -> DataFrame | None:
-    """The table at ``path``, or None when it does not exist."""
+def try_read_folder(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
+                    merge_schema: bool = False) -> DataFrame | None:
+    """The rows of a folder such as a log, or None when there are none."""
     try:
         reader = spark.read.format(fmt)
         if merge_schema:
@@ -129,10 +209,6 @@ def try_read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
         raise
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return try_read_table(spark, path) is not None
-
-
 def _filesystem(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -171,53 +247,45 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def file_listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, bytes, modification time) of every file below ``path``, via metadata only."""
+def input_state(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a raw input, from at most three metadata calls.
+
+    A folder is judged by the ``_SUCCESS`` file that Spark renews with every
+    write; without one its changes are only seen by a new ingestion.
+    """
     fs, jpath = _filesystem(spark, path)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        jpath = _filesystem(spark, f"{path}/_SUCCESS")[1]
     if not fs.exists(jpath):
-        return []
-    files = fs.listFiles(jpath, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return sorted(out)
+        return path
+    status = fs.getFileStatus(jpath)
+    return f"{path}|{status.getLen()}|{status.getModificationTime()}"
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder; only for folders that the same run has made."""
+    fs, jpath = _filesystem(spark, path)
+    fs.delete(jpath, True)
 
 
 def append_rows(spark: SparkSession, rows: list[dict], schema: StructType, path: str,
                 fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Append log rows; returns them as a DataFrame."""
     df = spark.createDataFrame(rows, schema)
-    df.coalesce(1).write.mode("append").format(fmt).option("mergeSchema", "true").save(path)
+    df.coalesce(1).write.mode("append").format(fmt).save(path)
     return df
 
 
-def data_file_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(file count, bytes) of a table's data files from file-system metadata.
-
-    Same selection as :func:`storage_profile`: a file counts unless its name, or
-    a folder between it and the table root, starts with ``_`` or ``.``.
-    """
-    root = _filesystem(spark, path)[1].toString().rstrip("/")
-    count = total = 0
-    for file_path, size, _ in file_listing(spark, path):
-        relative = file_path.split(root, 1)[-1].strip("/")
-        if any(part.startswith(("_", ".")) for part in relative.split("/")):
-            continue
-        count += 1
-        total += size
-    return count, total
-
-
 def storage_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Data-file count and bytes per table, as a Spark job over the file listing.
 
-    Only current data files count: names starting with ``_`` or ``.`` are
-    skipped by the file source, and file contents are never read.
+    Only data files of the current versions count: names starting with ``_`` or
+    ``.`` are skipped by the file source, and file contents are never read.
     """
     parts = []
     for name, path in tables.items():
-        if not path_exists(spark, path):
+        path = current_folder(spark, path)
+        if path is None:
             continue
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                  .load(path).select(F.lit(name).alias("table_name"), "length"))

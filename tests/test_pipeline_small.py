@@ -13,7 +13,7 @@ from metrolake.contracts import TAXI_ZONES
 from metrolake.operators import analytics as A
 from metrolake.plans import ingest as I
 from metrolake.plans import refresh as U
-from metrolake.sources.lake import Lake, storage_profile, table_exists
+from metrolake.sources.lake import Lake, path_exists, storage_profile, table_exists
 
 TRIP_SCHEMA = ("VendorID int, tpep_pickup_datetime timestamp_ntz, "
                "tpep_dropoff_datetime timestamp_ntz, passenger_count bigint, trip_distance double, "
@@ -207,7 +207,7 @@ def test_missing_required_column_stops_before_writing(spark, tmp_path):
     with pytest.raises(ValueError, match="borough"):
         I.ingest_dataset(spark, TAXI_ZONES, raw, lake)
     assert not table_exists(spark, lake.bronze("taxi_zones"))
-    assert not table_exists(spark, lake.ingestion_log)
+    assert not path_exists(spark, lake.ingestion_log)
 
 
 def test_rerun_after_a_stop_mid_write_leaves_nothing_of_the_stopped_run(spark, small_lake,

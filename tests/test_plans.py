@@ -6,6 +6,7 @@ import io
 import pytest
 
 from metrolake.contracts import TAXI_TRIPS, TAXI_ZONES, WEATHER
+from metrolake.operators import integrate
 from metrolake.operators.integrate import integrate_trips, maybe_broadcast
 from metrolake.plans import jobs
 from metrolake.plans import ingest as I
@@ -43,18 +44,17 @@ def test_gold_join_never_shuffles_trips(spark, sf001):
     weather = I.silver_table(spark, lake, WEATHER)
     maps = read_table(spark, lake.hourly_air_quality)
     gold = integrate_trips(I.silver_table(spark, lake, TAXI_TRIPS),
-                           maybe_broadcast(zones, zones.count()),
-                           maybe_broadcast(weather, weather.count()),
-                           maybe_broadcast(maps, maps.count()))
+                           *[maybe_broadcast(side) for side in (zones, weather, maps)])
     plan = plan_of(gold)
     assert plan.count("BroadcastHashJoin") >= 4
     assert "SortMergeJoin" not in plan
 
 
-def test_large_lookup_is_not_broadcast(spark):
-    df = spark.range(10)
-    assert maybe_broadcast(df, 10, max_bytes=100) is df
-    assert maybe_broadcast(df, 10) is not df
+def test_large_lookup_is_not_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([("x" * 1000,), (None,)], "key string")
+    assert maybe_broadcast(df) is not df
+    monkeypatch.setattr(integrate, "BROADCAST_MAX_BYTES", 2000)  # less than the text takes twice
+    assert maybe_broadcast(df) is df
 
 
 @pytest.mark.parametrize("name", [
@@ -66,14 +66,3 @@ def test_no_python_in_the_row_path(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
-
-
-def test_split_alignment_decides_the_write_shuffle(spark):
-    from pyspark.sql import functions as F
-
-    from metrolake.plans.ingest import splits_are_aligned
-    rows = spark.range(0, 12000).select((F.col("id") % 12 + 1).cast("int").alias("m"))
-    shuffled = rows.repartition(8)                   # every split holds every month
-    by_month = rows.repartitionByRange(8, "m")       # each split holds one or two months
-    assert not splits_are_aligned(shuffled, ("m",))
-    assert splits_are_aligned(by_month, ("m",))

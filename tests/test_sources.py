@@ -1,5 +1,7 @@
 """CSV inputs, SQL views over the lake, join strategies and partition selection."""
 
+from pathlib import Path
+
 import pytest
 
 from metrolake.contracts import TAXI_ZONES
@@ -7,7 +9,8 @@ from metrolake.operators import analytics as A
 from metrolake.operators.compare import results_match
 from metrolake.plans import ingest as I
 from metrolake.plans import jobs
-from metrolake.sources.lake import Lake
+from metrolake.sources.lake import (Lake, current_folder, earlier_versions, first_partition,
+                                    storage_profile, write_table)
 from metrolake.sources.raw import load_raw, load_source
 from tests.test_plans import plan_of
 
@@ -50,25 +53,24 @@ def test_join_strategies_agree(spark, sf001):
 
 def test_month_by_partition_equals_month_by_date(spark, sf001):
     gold = jobs.gold(spark, sf001)
-    for year, month in [A.earliest_month(gold), (2024, 6)]:
+    first = first_partition(spark, jobs.ingested_lake(spark, sf001).gold, I.GOLD_PARTITIONS)
+    months = gold.select("pickup_year", "pickup_month").where("pickup_month is not null").distinct()
+    assert first == min(tuple(row) for row in months.collect())
+    for year, month in [first, (2024, 6)]:
         assert results_match(A.zone_demand_in_month(gold, year, month, by_partition=True),
                              A.zone_demand_in_month(gold, year, month, by_partition=False))
 
 
-def test_empty_gold_has_no_earliest_month(spark):
-    empty = spark.createDataFrame([], "pickup_year int, pickup_month int")
-    with pytest.raises(ValueError):
-        A.earliest_month(empty)
-
-
 def test_storage_profile_counts_only_data_files(spark, tmp_path):
-    from metrolake.sources.lake import storage_profile, write_table
     path = str(tmp_path / "t")
     df = spark.createDataFrame([(1, 2024), (2, 2024), (3, 2025)], "v int, y int")
     write_table(df, path, ("y",))
-    (tmp_path / "t" / "y=2024" / ".hidden").write_text("x")
-    (tmp_path / "t" / "y=2024" / "_notes").write_text("x")
-    data_files = [p for p in (tmp_path / "t").rglob("*.parquet") if not p.name.startswith(".")]
+    write_table(df, path, ("y",))  # the first version no longer counts
+    assert len(earlier_versions(spark, path)) == 1
+    folder = Path(current_folder(spark, path))
+    (folder / "y=2024" / ".hidden").write_text("x")
+    (folder / "y=2024" / "_notes").write_text("x")
+    data_files = [p for p in folder.rglob("*.parquet") if not p.name.startswith(".")]
     row = storage_profile(spark, {"t": path}).first()
     assert row.file_count == len(data_files)
     assert row.total_bytes == sum(p.stat().st_size for p in data_files)
