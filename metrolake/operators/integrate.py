@@ -7,7 +7,7 @@ has exactly one row per valid trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -23,16 +23,15 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 def broadcast_bytes(df: DataFrame) -> int:
     """Measured size of ``df`` as a hashed table in memory: about twice its values."""
-    def width(name: str, dtype: DataType) -> Column:
-        column = F.col(f"`{name}`")
+    def width(name: str, dtype: DataType) -> str:
         if isinstance(dtype, (StringType, BinaryType)):
-            return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+            return f"coalesce(octet_length(`{name}`), 0) + 8"
         if isinstance(dtype, (MapType, ArrayType, StructType)):
-            return F.coalesce(F.octet_length(F.to_json(column)), F.lit(0)) + 64
-        return F.lit(8)
+            return f"coalesce(octet_length(to_json(`{name}`)), 0) + 64"
+        return "8"
 
-    row = sum((width(f.name, f.dataType) for f in df.schema), F.lit(32))
-    return 2 * int(df.agg(F.sum(row.cast("long"))).first()[0] or 0)
+    row = " + ".join(["32L", *[width(f.name, f.dataType) for f in df.schema]])
+    return 2 * int(df.selectExpr(f"sum({row})").first()[0] or 0)
 
 
 def maybe_broadcast(df: DataFrame) -> DataFrame:

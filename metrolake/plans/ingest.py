@@ -122,7 +122,8 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
 
 def silver_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:
     """Silver rows in the contract's column order."""
-    return read_table(spark, lake.silver(contract.name))
+    df = read_table(spark, lake.silver(contract.name))
+    return df.select(*silver_columns(df, contract))
 
 
 def rejected_table(spark: SparkSession, lake: Lake, contract: DatasetContract) -> DataFrame:

@@ -88,35 +88,44 @@ def _ensure(spark: SparkSession, lake: Lake, step: str, fingerprint: str, build)
 CHECK_INPUTS_SETTING = "metrolake.lake.checkInputs"
 
 
+def _trusted(spark: SparkSession, state: str | None) -> bool:
+    """Whether a finished step counts as done whatever the inputs look like now."""
+    return (state not in (None, "running")
+            and spark.conf.get(CHECK_INPUTS_SETTING, "true").lower() == "false")
+
+
 def lake_with(spark: SparkSession, source_dir: str, *contracts) -> Lake:
     """The lake for ``source_dir`` with these datasets ingested from their current inputs."""
     configure(spark)
     lake = lake_for(spark, source_dir)
-    trusting = spark.conf.get(CHECK_INPUTS_SETTING, "true").lower() == "false"
     for contract in contracts:
-        if trusting and _marker(spark, lake, contract.name) not in (None, "running"):
-            continue
-        _ensure(spark, lake, contract.name, input_fingerprint(spark, source_dir, contract),
-                lambda: ingest.ingest_dataset(spark, contract, source_dir, lake))
+        if not _trusted(spark, _marker(spark, lake, contract.name)):
+            _ensure(spark, lake, contract.name, input_fingerprint(spark, source_dir, contract),
+                    lambda: ingest.ingest_dataset(spark, contract, source_dir, lake))
     return lake
 
 
-def _ingested(spark: SparkSession, lake: Lake) -> str:
-    """What the four datasets were last ingested from."""
-    return "\n".join(str(_marker(spark, lake, contract.name)) for contract in DATASETS)
+def _input_fingerprints(spark: SparkSession, source_dir: str) -> str:
+    return "\n".join(input_fingerprint(spark, source_dir, contract) for contract in DATASETS)
 
 
 def ingested_lake(spark: SparkSession, source_dir: str) -> Lake:
     """The lake for ``source_dir`` with silver and gold built from the current inputs."""
-    lake = lake_with(spark, source_dir, *DATASETS)
-    _ensure(spark, lake, "gold", _ingested(spark, lake), lambda: ingest.build_gold(spark, lake))
+    configure(spark)
+    lake = lake_for(spark, source_dir)
+    built = _marker(spark, lake, "gold")
+    if not _trusted(spark, built):
+        current = _input_fingerprints(spark, source_dir)
+        if built != current:
+            lake_with(spark, source_dir, *DATASETS)
+            _ensure(spark, lake, "gold", current, lambda: ingest.build_gold(spark, lake))
     return lake
 
 
 def refreshed_lake(spark: SparkSession, source_dir: str) -> Lake:
     """As :func:`ingested_lake`, with the five products built."""
     lake = ingested_lake(spark, source_dir)
-    _ensure(spark, lake, "products", _ingested(spark, lake),
+    _ensure(spark, lake, "products", _marker(spark, lake, "gold"),
             lambda: refresh.refresh_all_products(spark, lake))
     return lake
 
@@ -308,7 +317,7 @@ def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
         runs = ingest.run_full_ingestion(spark, source_dir, lake)
         for name, state in states.items():
             _set_marker(spark, lake, name, state)
-        _set_marker(spark, lake, "gold", _ingested(spark, lake))
+        _set_marker(spark, lake, "gold", "\n".join(states.values()))
     return runs
 
 
@@ -433,7 +442,7 @@ def refresh_all_products(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = ingested_lake(spark, source_dir)
     with _BUILD_LOCK:
         builds = refresh.refresh_all_products(spark, lake)
-        _set_marker(spark, lake, "products", _ingested(spark, lake))
+        _set_marker(spark, lake, "products", _marker(spark, lake, "gold"))
     return builds
 
 

@@ -20,6 +20,7 @@ them (see :func:`earlier_versions`).
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import json
 import uuid
@@ -174,7 +175,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a table, with the columns as they were written.
+    """The current version of a table; its partition columns come last.
 
     The schema is stored with the version, so tables without rows can be read.
     """
@@ -188,11 +189,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_folder(spark: SparkSession, path: str, schema: StructType,
                 fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Rows of a folder in the order of ``schema``, partition columns included."""
+    """Rows of a folder that was written with this schema."""
     reader = spark.read.format(fmt)
     if fmt != "delta":  # which knows its own schema and accepts no other
         reader = reader.schema(schema)
-    return reader.load(path).select(*[F.col(f"`{name}`") for name in schema.names])
+    return reader.load(path)
 
 
 def try_read_folder(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
@@ -209,9 +210,15 @@ def try_read_folder(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT,
         raise
 
 
+@functools.cache
+def _java_class(jvm, name: str):
+    """A Java class, looked up once: every part of its name costs a call to the JVM."""
+    return functools.reduce(getattr, name.split("."), jvm)
+
+
 def _filesystem(spark: SparkSession, path: str):
     """Hadoop FileSystem and Path for ``path`` (local, HDFS or object store)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
@@ -232,7 +239,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     stream = fs.open(jpath)
     try:
-        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        return _java_class(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
     finally:
         stream.close()
 
@@ -248,17 +255,18 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def input_state(spark: SparkSession, path: str) -> str:
-    """Size and modification time of a raw input, from at most three metadata calls.
+    """Size and modification time of a raw input, from its own metadata alone.
 
     A folder is judged by the ``_SUCCESS`` file that Spark renews with every
     write; without one its changes are only seen by a new ingestion.
     """
     fs, jpath = _filesystem(spark, path)
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
-        jpath = _filesystem(spark, f"{path}/_SUCCESS")[1]
-    if not fs.exists(jpath):
+    status = fs.getFileStatus(jpath) if fs.exists(jpath) else None
+    if status is not None and status.isDirectory():
+        written = _filesystem(spark, f"{path}/_SUCCESS")[1]
+        status = fs.getFileStatus(written) if fs.exists(written) else None
+    if status is None:
         return path
-    status = fs.getFileStatus(jpath)
     return f"{path}|{status.getLen()}|{status.getModificationTime()}"
 
 
