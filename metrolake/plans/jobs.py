@@ -23,14 +23,13 @@ from metrolake.operators import products
 from metrolake.operators import profiles
 from metrolake.operators import integrate
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
-from metrolake.operators.quality import check_required
 from metrolake.plans import ingest
 from metrolake.plans import layouts
 from metrolake.plans import refresh
 from metrolake.session import configure
 from metrolake.streaming import trips as stream_trips
-from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_table,
-                                    read_text, storage_profile, try_read_folder, write_text)
+from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_text,
+                                    storage_profile, try_read_folder, write_text)
 from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
