@@ -8,7 +8,8 @@ the ingestion job never branches on a dataset's name.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,11 @@ TAXI_ZONES = DatasetContract(
     format="csv",
 )
 
+def in_zone(contract: DatasetContract, zone: str) -> DatasetContract:
+    """The contract for a source whose wall clocks show ``zone``, a region or an offset such as ``-05:00``."""
+    return replace(contract, transform=partial(contract.transform, zone=zone))
+
+
 # Ingestion order of a full run.
 DATASETS = (TAXI_TRIPS, WEATHER, AIR_QUALITY, TAXI_ZONES)
 DATASETS_BY_NAME = {c.name: c for c in DATASETS}

@@ -181,3 +181,44 @@ def zone_demand_in_month(gold: DataFrame, year: int, month: int,
     return (gold.filter(cond).groupBy("pulocation_id")
             .agg(F.count(F.lit(1)).alias("trip_count"),
                  F.avg("trip_distance").alias("avg_dist")))
+
+
+def zone_to_zone_flows(gold: DataFrame) -> DataFrame:
+    """Trips from each zone to each other one, the flow back, and the share of the pickups.
+
+    Trips are counted once; both windows run over the finished pairs of zones.
+    """
+    pickup, dropoff, trips = F.col("pulocation_id"), F.col("dolocation_id"), F.col("trip_count")
+    flows = (gold.filter(F.col("zone_available"))
+             .groupBy("pulocation_id", "dolocation_id", "pickup_zone", "pickup_borough",
+                      "dropoff_zone", "dropoff_borough")
+             .agg(F.count(F.lit(1)).alias("trip_count"),
+                  F.avg("trip_distance").alias("avg_trip_distance"),
+                  F.avg("fare_amount").alias("avg_fare"),
+                  (F.avg("trip_duration_seconds") / 60).alias("avg_trip_duration_minutes")))
+    both_ways = F.sum(trips).over(Window.partitionBy(F.least(pickup, dropoff), F.greatest(pickup, dropoff)))
+    pickups = F.sum(trips).over(Window.partitionBy("pulocation_id"))
+    return flows.select(
+        "pulocation_id", "dolocation_id", "pickup_zone", "pickup_borough", "dropoff_zone",
+        "dropoff_borough", "trip_count",
+        F.when(pickup == dropoff, trips).otherwise(both_ways - trips).alias("return_trip_count"),
+        (trips / pickups).alias("share_of_pickups"),
+        "avg_trip_distance", "avg_fare", "avg_trip_duration_minutes")
+
+
+def hourly_demand_and_conditions(trips: DataFrame, weather: DataFrame, air_quality_maps: DataFrame,
+                                 reporting_zone: str) -> DataFrame:
+    """Trips, temperature, rain and fine particles of every UTC hour with trips.
+
+    ``local_date`` and ``local_hour`` show the hour in ``reporting_zone``.  Trips
+    are counted before the joins, so only hours are joined.
+    """
+    demand = trips.groupBy("pickup_hour_utc").agg(F.count(F.lit(1)).alias("trip_count"))
+    measured = weather.select(F.col("observation_hour_utc").alias("pickup_hour_utc"), "temp", "prcp")
+    particles = air_quality_maps.select(F.col("observation_hour_utc").alias("pickup_hour_utc"),
+                                        pm25_from_map("air_quality_measurements").alias("pm25"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(reporting_zone),
+                               F.col("pickup_hour_utc").cast("timestamp_ntz"))
+    return (demand.join(measured, "pickup_hour_utc", "left").join(particles, "pickup_hour_utc", "left")
+            .select("pickup_hour_utc", F.to_date(local).alias("local_date"),
+                    F.hour(local).alias("local_hour"), "trip_count", "temp", "prcp", "pm25"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
-from metrolake.functions.clock import wall_clock_to_instant, wall_clock_to_utc_ntz
+from metrolake.functions.clock import SOURCE_ZONE, wall_clock_to_instant, wall_clock_to_utc_ntz
 
 # A plain decimal number, optionally signed, with an optional exponent.
 PLAIN_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -93,7 +93,7 @@ def trip_content_key(df: DataFrame, cols: list[str]) -> Column:
     return F.sha2(F.concat_ws("|", *encoded), 256)
 
 
-def transform_taxi_trips(df: DataFrame) -> DataFrame:
+def transform_taxi_trips(df: DataFrame, zone: str = SOURCE_ZONE) -> DataFrame:
     """Type trips, derive local and UTC times, duration and the content key.
 
     Meter vendors add columns over the years and older files lack some: columns
@@ -110,8 +110,8 @@ def transform_taxi_trips(df: DataFrame) -> DataFrame:
         *added,
         trip_id.alias("trip_id"),
     )
-    pickup_utc = wall_clock_to_utc_ntz(F.col("tpep_pickup_datetime"))
-    dropoff_utc = wall_clock_to_utc_ntz(F.col("tpep_dropoff_datetime"))
+    pickup_utc = wall_clock_to_utc_ntz(F.col("tpep_pickup_datetime"), zone)
+    dropoff_utc = wall_clock_to_utc_ntz(F.col("tpep_dropoff_datetime"), zone)
     out = typed.select(
         *TRIP_RAW_COLUMNS, *added,
         F.col("tpep_pickup_datetime").alias("pickup_timestamp_local"),
@@ -135,7 +135,7 @@ def transform_taxi_trips(df: DataFrame) -> DataFrame:
     )
 
 
-def transform_weather(df: DataFrame) -> DataFrame:
+def transform_weather(df: DataFrame, zone: str = SOURCE_ZONE) -> DataFrame:
     """Build the local and UTC observation hour and type the nine measures.
 
     The local hour exists only when year, month, day and hour are plain digits
@@ -154,7 +154,7 @@ def transform_weather(df: DataFrame) -> DataFrame:
     measures = {m: plain_number(F.col(m)) for m in WEATHER_MEASURES if m in df.columns}
     out = df.withColumns(measures).withColumn("observation_timestamp_local", local)
     out = out.withColumn("observation_timestamp_utc",
-                         wall_clock_to_instant(F.col("observation_timestamp_local")))
+                         wall_clock_to_instant(F.col("observation_timestamp_local"), zone))
     out = out.withColumn("observation_hour_utc",
                          F.date_trunc("hour", "observation_timestamp_utc"))
     present = [c for c in WEATHER_COLUMNS if c in out.columns]
@@ -162,13 +162,13 @@ def transform_weather(df: DataFrame) -> DataFrame:
     return out.select(*present, *extra)
 
 
-def transform_air_quality(df: DataFrame) -> DataFrame:
+def transform_air_quality(df: DataFrame, zone: str = SOURCE_ZONE) -> DataFrame:
     """Parse the local reading time to a UTC hour and type the numbers."""
     local = F.try_to_timestamp(
         F.concat(F.col("date_local"), F.lit(" "), F.col("time_local")),
         F.lit("yyyy-MM-dd HH:mm"),
     ).cast(TimestampNTZType())
-    utc_ntz = wall_clock_to_utc_ntz(F.col("observation_timestamp_local"))
+    utc_ntz = wall_clock_to_utc_ntz(F.col("observation_timestamp_local"), zone)
     out = df.withColumns({c: plain_number(F.col(c)) for c in AIR_QUALITY_NUMBERS})
     out = out.withColumn("observation_timestamp_local", local)
     out = out.withColumns({

@@ -10,19 +10,23 @@ the lake for that folder has been built from the current inputs (see
 from __future__ import annotations
 
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolake.contracts import AIR_QUALITY, DATASETS, TAXI_TRIPS, TAXI_ZONES, WEATHER
+from metrolake.contracts import AIR_QUALITY, DATASETS, TAXI_TRIPS, TAXI_ZONES, WEATHER, in_zone
+from metrolake.functions.clock import SOURCE_ZONE
 from metrolake.functions.names import standardize_column_names
 from metrolake.operators import analytics
 from metrolake.operators import approx
+from metrolake.operators import forecast
 from metrolake.operators import hourly
 from metrolake.operators import products
 from metrolake.operators import profiles
 from metrolake.operators import integrate
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
+from metrolake.operators.quality import split_valid_rejected, with_reasons
 from metrolake.plans import ingest
 from metrolake.plans import layouts
 from metrolake.plans import refresh
@@ -208,6 +212,18 @@ def earliest_month_zone_demand(spark: SparkSession, source_dir: str) -> DataFram
     return analytics.zone_demand_in_month(ingest.read_gold(spark, lake), *month)
 
 
+def zone_to_zone_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips between each pair of zones, the flow back, and each destination's share of the pickups."""
+    return analytics.zone_to_zone_flows(gold(spark, source_dir))
+
+
+def forecast_borough_demand(spark: SparkSession, source_dir: str, learn_from: date = date(2024, 1, 1),
+                            forecast_from: date = date(2024, 12, 1), forecast_end: date = date(2025, 1, 1)) -> DataFrame:
+    """Actual and forecast trips per pickup borough and hour, learned from the trips before the forecast period."""
+    return forecast.forecast_borough_demand(gold(spark, source_dir), _silver(spark, source_dir, WEATHER),
+                                            learn_from, forecast_from, forecast_end)
+
+
 def query_preview_rows(spark: SparkSession, source_dir: str,
                        query: str = "monthly_demand_by_zone", n: int = 20) -> DataFrame:
     """The first ``n`` rows of a named gold query's ordered result."""
@@ -275,6 +291,31 @@ def approx_hourly_station_count(spark: SparkSession, source_dir: str) -> DataFra
     return approx.approx_hourly_station_count(_silver(spark, source_dir, AIR_QUALITY))
 
 
+def _silver_in_zone(spark: SparkSession, source_dir: str, contract, zone: str) -> DataFrame:
+    """Valid rows of a dataset whose clocks show ``zone``: stored ones if that is how they were ingested."""
+    if zone == SOURCE_ZONE:
+        return _silver(spark, source_dir, contract)
+    contract = in_zone(contract, zone)
+    raw, _ = load_source(spark, source_dir, contract)
+    valid, _ = split_valid_rejected(with_reasons(ingest.typed_rows(standardize_column_names(raw), contract), contract))
+    return valid
+
+
+def hourly_demand_and_conditions(spark: SparkSession, source_dir: str, trip_zone: str = SOURCE_ZONE,
+                                 weather_zone: str = "-05:00", air_quality_zone: str = "-05:00",
+                                 reporting_zone: str = SOURCE_ZONE) -> DataFrame:
+    """Demand, weather and fine particles by hour, each source read by its own clock.
+
+    The stations keep standard time all year, so by default theirs is a fixed offset.
+    """
+    configure(spark)
+    readings = _silver_in_zone(spark, source_dir, AIR_QUALITY, air_quality_zone)
+    return analytics.hourly_demand_and_conditions(
+        _silver_in_zone(spark, source_dir, TAXI_TRIPS, trip_zone),
+        _silver_in_zone(spark, source_dir, WEATHER, weather_zone),
+        hourly.hourly_air_quality_maps(hourly.hourly_pollutant_rollup(readings)), reporting_zone)
+
+
 # ---------------------------------------------------------------- ingestion
 
 def _ingest(spark: SparkSession, source_dir: str, contract) -> DataFrame:

@@ -506,3 +506,46 @@ SELECT g.pickup_hour_utc, g.trips_without_weather,
             ELSE 'weather_missing' END AS cause
 FROM gaps g LEFT JOIN rejected_hours r ON g.pickup_hour_utc = r.observation_hour_utc
 """)
+
+ZONE_TO_ZONE_FLOWS_SQL = with_lake("""
+, flows AS (
+  SELECT pulocation_id, dolocation_id, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough,
+         count(*) AS trip_count, avg(trip_distance) AS avg_trip_distance, avg(fare_amount) AS avg_fare,
+         avg(trip_duration_seconds) / 60.0 AS avg_trip_duration_minutes
+  FROM gold WHERE zone_available GROUP BY ALL)
+SELECT f.pulocation_id, f.dolocation_id, f.pickup_zone, f.pickup_borough, f.dropoff_zone,
+       f.dropoff_borough, f.trip_count, coalesce(r.trip_count, 0) AS return_trip_count,
+       f.trip_count / (SELECT sum(o.trip_count) FROM flows o WHERE o.pulocation_id = f.pulocation_id)
+         AS share_of_pickups,
+       f.avg_trip_distance, f.avg_fare, f.avg_trip_duration_minutes
+FROM flows f LEFT JOIN flows r
+  ON r.pulocation_id = f.dolocation_id AND r.dolocation_id = f.pulocation_id
+""")
+
+# Weather and air-quality stations keep standard time (five hours behind UTC) all year.
+HOURLY_DEMAND_AND_CONDITIONS_SQL = with_lake(f"""
+, station_weather AS (
+  SELECT date_trunc('hour', observation_timestamp_local + INTERVAL 5 HOUR) AS observed,
+         any_value(temp) AS temp, any_value(prcp) AS prcp
+  FROM weather_local WHERE observation_timestamp_local IS NOT NULL GROUP BY 1 HAVING count(*) = 1),
+station_readings AS (
+  SELECT *, count(*) OVER (PARTITION BY {_AQ_KEY}) AS copies FROM aq_local),
+station_means AS (
+  SELECT date_trunc('hour', observation_timestamp_local + INTERVAL 5 HOUR) AS observed,
+         parameter_name, avg(sample_measurement) AS mean
+  FROM station_readings
+  WHERE copies = 1 AND observation_timestamp_local IS NOT NULL AND parameter_name IS NOT NULL
+        AND {" AND ".join(f"{k.strip()} IS NOT NULL" for k in _AQ_KEY.split(","))}
+  GROUP BY ALL),
+particles AS (
+  SELECT observed, coalesce(max(mean) FILTER (WHERE parameter_name = 'PM2.5 - Local Conditions'),
+                            max(mean) FILTER (WHERE parameter_name = 'PM2.5')) AS pm25
+  FROM station_means GROUP BY observed),
+demand AS (SELECT pickup_hour_utc, count(*) AS trip_count FROM silver_trips GROUP BY 1),
+shown AS (
+  SELECT *, timezone('America/New_York', timezone('UTC', pickup_hour_utc)) AS local FROM demand)
+SELECT pickup_hour_utc, CAST(local AS DATE) AS local_date, CAST(hour(local) AS INTEGER) AS local_hour,
+       trip_count, w.temp, w.prcp, p.pm25
+FROM shown LEFT JOIN station_weather w ON w.observed = pickup_hour_utc
+           LEFT JOIN particles p ON p.observed = pickup_hour_utc
+""")

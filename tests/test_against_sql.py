@@ -40,6 +40,8 @@ CASES = [
     (jobs.layout_results_match, S.LAYOUT_RESULTS_MATCH_SQL),
     (jobs.monthly_totals_from_daily_product, S.MONTHLY_TOTALS_FROM_DAILY_PRODUCT_SQL),
     (jobs.weather_gaps_by_hour, S.WEATHER_GAPS_SQL),
+    (jobs.zone_to_zone_flows, S.ZONE_TO_ZONE_FLOWS_SQL),
+    (jobs.hourly_demand_and_conditions, S.HOURLY_DEMAND_AND_CONDITIONS_SQL),
     (jobs.stream_daily_mobility_summary, S.DAILY_MOBILITY_SUMMARY_SQL),
     (lambda s, d: jobs.ingest_taxi_trips(s, d).drop("trip_id"), S.SILVER_TRIPS_WITHOUT_KEY_SQL),
     (lambda s, d: without_metadata(jobs.build_daily_mobility_summary(s, d)),
