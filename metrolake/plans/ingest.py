@@ -21,7 +21,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from metrolake.contracts import (AIR_QUALITY, DATASETS, TAXI_TRIPS, TAXI_ZONES, WEATHER,
                                  DatasetContract)
-from metrolake.functions.names import standard_name, standardize_column_names
+from metrolake.functions.names import standard_name
 from metrolake.functions.nulls import normalize_nulls
 from metrolake.operators.hourly import hourly_air_quality_maps, hourly_pollutant_rollup
 from metrolake.operators.integrate import integrate_trips, maybe_broadcast
@@ -30,7 +30,7 @@ from metrolake.operators.quality import (REASONS, check_required, repeated_keys,
 from metrolake.session import configure
 from metrolake.sources.lake import (Lake, append_rows, read_folder, read_table, remove_folder,
                                     write_folder, write_table)
-from metrolake.sources.raw import load_source
+from metrolake.sources.raw import load_deliveries, with_standard_names
 
 INGESTION_LOG_SCHEMA = StructType([
     StructField("dataset_name", StringType()),
@@ -90,21 +90,28 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
                    lake: Lake, fmt: str | None = None) -> dict:
     """Run one dataset's ingestion and return its log row (already appended)."""
     started = time.monotonic()
-    raw, source_path = load_source(spark, source_dir, contract, fmt)
-    check_required(raw.columns, contract)
+    deliveries, source_path = load_deliveries(spark, source_dir, contract, fmt)
+    for delivery in deliveries:
+        check_required(delivery.columns, contract)
 
-    renamed = standardize_column_names(raw)
-    if contract.arrival_order in raw.columns:
+    renamed = with_standard_names(deliveries)
+    if contract.arrival_order:
         renamed = spread(renamed, standard_name(contract.arrival_order))
-    write_table(renamed, lake.bronze(contract.name))
+    write_table(renamed, lake.bronze(contract.name), fmt=lake.format)
     typed = typed_rows(read_table(spark, lake.bronze(contract.name)), contract)
     columns = silver_columns(typed, contract)
 
     scratch = lake.staging(f"{contract.name}-{uuid.uuid4().hex}")
     valid, rejected = split_valid_rejected(tag_rows(typed, contract, scratch).select(*columns, REASONS))
-    write_table(valid, lake.silver(contract.name), contract.partition_by, rebalance=False)
-    write_table(rejected, lake.rejected(contract.name))
+    write_table(valid, lake.silver(contract.name), contract.partition_by, lake.format, rebalance=False)
+    write_table(rejected, lake.rejected(contract.name), fmt=lake.format)
     remove_folder(spark, scratch)
+    return log_ingestion(spark, contract, source_path, lake, started)
+
+
+def log_ingestion(spark: SparkSession, contract: DatasetContract, source_path: str, lake: Lake,
+                  started: float) -> dict:
+    """Count the stored rows of a dataset and append its log row, which is returned."""
     valid_n = read_table(spark, lake.silver(contract.name)).count()
     rejected_n = read_table(spark, lake.rejected(contract.name)).count()
     record = {
@@ -116,7 +123,7 @@ def ingest_dataset(spark: SparkSession, contract: DatasetContract, source_dir: s
         "schema_version": contract.schema_version,
         "ingestion_timestamp": datetime.now(timezone.utc),
     }
-    append_rows(spark, [record], INGESTION_LOG_SCHEMA, lake.ingestion_log)
+    append_rows(spark, [record], INGESTION_LOG_SCHEMA, lake.ingestion_log, lake.format)
     return record
 
 
@@ -138,13 +145,13 @@ def build_gold(spark: SparkSession, lake: Lake) -> None:
     air_quality = silver_table(spark, lake, AIR_QUALITY)
 
     write_table(hourly_air_quality_maps(hourly_pollutant_rollup(air_quality)),
-                lake.hourly_air_quality)
+                lake.hourly_air_quality, fmt=lake.format)
     maps = read_table(spark, lake.hourly_air_quality)
 
     sides = [maybe_broadcast(side) for side in (zones, weather, maps)]
     # Silver trips are stored by month, and broadcast joins keep each split within
     # its month; a shuffle join deals the rows anew, so they are gathered again.
-    write_table(integrate_trips(trips, *sides), lake.gold, GOLD_PARTITIONS,
+    write_table(integrate_trips(trips, *sides), lake.gold, GOLD_PARTITIONS, lake.format,
                 rebalance=any(side in sides for side in (zones, weather, maps)))
 
 

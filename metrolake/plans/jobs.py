@@ -27,13 +27,14 @@ from metrolake.operators import profiles
 from metrolake.operators import integrate
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
 from metrolake.operators.quality import split_valid_rejected, with_reasons
+from metrolake.plans import corrections
 from metrolake.plans import ingest
 from metrolake.plans import layouts
 from metrolake.plans import refresh
 from metrolake.session import configure
 from metrolake.streaming import trips as stream_trips
-from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_text,
-                                    storage_profile, try_read_folder, write_text)
+from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_log, read_text,
+                                    storage_profile, temporary_lake, try_read_folder, write_text)
 from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
@@ -361,10 +362,24 @@ def ingest_all_datasets(spark: SparkSession, source_dir: str) -> DataFrame:
     return runs
 
 
+def restore_repeated_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Restore one copy of each resent record, in tables beside the ingested ones; counts per dataset."""
+    lake = lake_with(spark, source_dir, *DATASETS)
+    return corrections.restore_repeated_records(spark, lake, temporary_lake(spark, "restored", lake.format))
+
+
+def full_run_in_other_format(spark: SparkSession, source_dir: str, fmt: str = "orc") -> DataFrame:
+    """A full run in another storage format, each table compared with that of the usual lake."""
+    usual, other = refreshed_lake(spark, source_dir), temporary_lake(spark, f"in-{fmt}", fmt)
+    ingest.run_full_ingestion(spark, source_dir, other)
+    refresh.refresh_all_products(spark, other)
+    return layouts.lake_comparison(spark, other, usual)
+
+
 def latest_ingestion_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Most recent ingestion log row per dataset: counts, time taken and version."""
     lake = lake_with(spark, source_dir, *DATASETS)
-    log = try_read_folder(spark, lake.ingestion_log, merge_schema=True)  # columns may have joined later
+    log = read_log(spark, lake.ingestion_log, lake.format)
     latest = F.max_by(F.struct(*[c for c in log.columns if c != "dataset_name"]),
                       "ingestion_timestamp")
     return log.groupBy("dataset_name").agg(latest.alias("run")).select("dataset_name", "run.*")

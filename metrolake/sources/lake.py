@@ -41,6 +41,7 @@ LAKE_FORMAT_SETTING = "metrolake.lake.format"
 @dataclass(frozen=True)
 class Lake:
     root: str
+    format: str = DEFAULT_FORMAT  # of every table and log below the root
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,13 +89,24 @@ def lake_for(spark: SparkSession, source_dir: str) -> Lake:
 
     ``metrolake.lake.root`` names the root when set.  Otherwise each input
     folder gets its own lake inside the cluster's shared folder
-    (``spark.checkpoint.dir``), keyed by the folder's path.
+    (``spark.checkpoint.dir``), keyed by the folder's path.  Tables are stored in
+    the format that ``metrolake.lake.format`` names, Parquet by default.
     """
+    fmt = spark.conf.get(LAKE_FORMAT_SETTING, DEFAULT_FORMAT)
     root = spark.conf.get(LAKE_ROOT_SETTING, None)
     if root:
-        return Lake(root.rstrip("/"))
+        return Lake(root.rstrip("/"), fmt)
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return Lake(f"{shared_folder(spark)}/metrolake/lake-{digest}")
+    return Lake(f"{shared_folder(spark)}/metrolake/lake-{digest}", fmt)
+
+
+def temporary_lake(spark: SparkSession, label: str, fmt: str = DEFAULT_FORMAT) -> Lake:
+    """A new, empty lake in the shared folder; it goes when the session ends."""
+    lake = Lake(f"{shared_folder(spark)}/metrolake/{label}-{uuid.uuid4().hex}", fmt)
+    fs, jpath = _filesystem(spark, lake.root)
+    fs.mkdirs(jpath)
+    fs.deleteOnExit(jpath)
+    return lake
 
 
 def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
@@ -117,13 +129,9 @@ def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                fmt: str | None = None, rebalance: bool = True) -> None:
-    """Write a new version of a table and make it the current one.
-
-    ``fmt`` defaults to the session's ``metrolake.lake.format``, or Parquet.
-    """
+                fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
+    """Write a new version of a table and make it the current one."""
     spark = df.sparkSession
-    fmt = fmt or spark.conf.get(LAKE_FORMAT_SETTING, DEFAULT_FORMAT)
     version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     write_folder(df, f"{path}/{version}", partition_by, fmt, rebalance)
     # A rename shows the finished file at once, and no file is ever overwritten.
@@ -227,6 +235,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path or pattern names, in order."""
+    fs, jpath = _filesystem(spark, pattern)
+    return [str(f.getPath().toString()) for f in fs.globStatus(jpath) or []]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, jpath = _filesystem(spark, path)
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
@@ -280,10 +294,20 @@ def append_rows(spark: SparkSession, rows: list[dict], schema: StructType, path:
                 fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Append log rows; returns them as a DataFrame."""
     df = spark.createDataFrame(rows, schema)
-    df.coalesce(1).write.mode("append").format(fmt).save(path)
+    append_to_log(df.coalesce(1), path, fmt)
     return df
 
 
+def append_to_log(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Append to a log, whose earlier rows may have other columns (see :func:`read_log`)."""
+    rows.write.mode("append").format(fmt).save(path)
+
+
+def read_log(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame | None:
+    """All rows of a log, NULL where a row is older than a column; None without a log."""
+    return try_read_folder(spark, path, fmt, merge_schema=True)
+
+
 def storage_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """Data-file count and bytes per table, as a Spark job over the file listing.
 
