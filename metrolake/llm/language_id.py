@@ -155,10 +155,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
         return model
 
     # The same texts are drawn on every run: those whose hash falls below the language's share.
+    # Copies of a text are drawn together, so they count once; else they would crowd out the others.
     draw = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1_000_000))
     share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in
                                         (name, int(1e6 * min(1.0, rows_per_language / sizes[name])))]), F.col("lang"))
-    sample = (rows.where(draw < share).limit(2 * rows_per_language * len(languages))
+    sample = (rows.where(draw < share).distinct().limit(2 * rows_per_language * len(languages))
               .mapInPandas(features, "lang string, buckets array<int>, counts array<int>").toPandas())
     drawn = [(languages.index(lang), buckets, counts) for lang, buckets, counts in
              zip(sample["lang"], sample["buckets"], sample["counts"]) if len(buckets)]

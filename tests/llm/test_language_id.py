@@ -45,3 +45,13 @@ def test_all_letters_count_and_case_does_not():
     # " ab ab " without the first blank: 6 single letters, 5 pairs, 4 triples.
     assert counts.sum() == 6 + 5 + 4
     assert np.array_equal(buckets, language_id.char_ngrams("aB...AB")[0])
+
+
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark):
+    # A text that the sample draws, so that its copies could fill the sample.
+    copied = spark.sql("""select text from (select 'the house ' || id as text from range(2000))
+                          where pmod(xxhash64(text, 'language sample'), 1000000) < 30000""").first()[0]
+    rows = [(-1, copied, "en")] * 3000 + texts(240, 0)
+    docs = spark.createDataFrame(rows, "id long, text string, lang string").coalesce(1)
+    model = language_id.train(docs, rows_per_language=100)
+    assert all(model.predict(text)[0] == lang for _, text, lang in texts(30, 1) if lang != "en")
