@@ -146,18 +146,18 @@ def group_links(members: np.ndarray, max_distance: int) -> list[tuple[int, int]]
         close = np.bitwise_count(members[:, None] ^ members) <= max_distance
         if np.count_nonzero(close) == len(members):
             return []
-    links, left = [], np.ones(len(members), dtype=bool)
-    for first in range(len(members)):
-        if not left[first]:
-            continue
-        left[first], reached = False, [first]
-        while reached:
+    # Whoever is reached leaves the rest, so a close family costs little more than one look at it.
+    links, rest, places = [], members, np.arange(len(members))
+    while len(rest) > 1:
+        reached, rest, places = [int(places[0])], rest[1:], places[1:]
+        while reached and len(rest):
             at = reached.pop()
-            others = np.flatnonzero(left)
-            near = others[np.bitwise_count(members[others] ^ members[at]) <= max_distance]
-            left[near] = False
-            reached.extend(near.tolist())
-            links.extend((at, other) for other in near.tolist())
+            near = np.bitwise_count(rest ^ members[at]) <= max_distance
+            if near.any():
+                found = places[near].tolist()
+                rest, places = rest[~near], places[~near]
+                reached.extend(found)
+                links.extend((at, other) for other in found)
     return links
 
 

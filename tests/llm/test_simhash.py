@@ -89,3 +89,11 @@ def test_one_document_of_each_group_stays(spark):
     found = simhash.near_duplicates(docs)
     assert sorted((r.doc_id or 0, r.component_id) for r in found.collect()) == [(0, 1), (1, 1), (3, 3), (3, 3), (7, 3), (9, 9), (12, 12)]
     assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_group_links_keep_families_apart_and_whole():
+    random = np.random.default_rng(8)
+    family = lambda seed: [seed ^ (1 << int(a) | 1 << int(b)) for a, b in random.integers(0, 30, (900, 2))]
+    members = np.array(family(0) + family(0xFFFFFFFF << 32), dtype=np.uint64)
+    links = simhash.group_links(members, 4)
+    assert len(links) == len(members) - 2 and all((a < 900) == (b < 900) for a, b in links)
