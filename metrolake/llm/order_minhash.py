@@ -100,7 +100,8 @@ def with_next_row(rows: DataFrame, order: str, columns: list[str], buckets: int)
     limits = rows.agg(F.min(order), F.max(order)).first()
     low, high = (limits[0], limits[1]) if limits[0] is not None else (0, 0)
     width = max(1, -(-(high - low + 1) // buckets))
-    bucket = F.coalesce(F.floor((F.lit(high) - F.col(order)) / width), F.lit(buckets)).cast("int")
+    below = F.lit(high).cast("decimal(20,0)") - F.col(order)  # ids may span more than a long holds
+    bucket = F.coalesce(F.floor(below / width), F.lit(buckets)).cast("int")
     ranged = rows.withColumn("_bucket", bucket)
     # One row a range: its first order, and the range before it (the last one for the first).
     heads = ranged.groupBy(F.col("_bucket").alias("_of")).agg(F.max(order).alias("_head"))

@@ -52,3 +52,9 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert omh.fingerprints_beside_edits(docs).count() == 5
     assert omh.fingerprints_beside_edits(docs.where("doc_id is null")).count() == 2
     assert omh.fingerprints_beside_edits(docs.limit(0)).count() == 0
+
+
+def test_ids_over_the_whole_range_of_longs(spark):
+    ids = [-(1 << 63), -5, 0, 7, (1 << 63) - 1]
+    found = omh.fingerprints_beside_edits(spark.createDataFrame([(i, f"{n}" * 4) for n, i in enumerate(ids)], "doc_id long, text string"), buckets=4)
+    assert {r.doc_id: r.edited for r in found.collect()} == {ids[4]: "4433", ids[3]: "3322", ids[2]: "2211", ids[1]: "1100", ids[0]: "0044"}
