@@ -3,8 +3,8 @@
 Patterns find candidates: assigned passwords and keys, access keys, long
 hexadecimal strings, and opaque tokens of mixed characters.  A value that only
 one owner has, in few places, looks like a live credential; one that many
-owners have is a widely copied example.  The first three kinds are always
-reported, opaque tokens only when they look live.
+owners have is a widely copied example.  Both are reported, and copies of one
+text say nothing about a value: they count once.
 
 All steps are DataFrame expressions.
 """
@@ -42,8 +42,8 @@ def _found(text: Column) -> Column:
 
 def _spans(rows: DataFrame) -> DataFrame:
     """One row a valid match with its place in the text, in characters."""
-    each = (rows.select("row", "owner", "repository", F.explode("found").alias("of"))
-            .select("row", "owner", "repository", "of.order", "of.kind",
+    each = (rows.select("row", "owner", "repository", "copy", F.explode("found").alias("of"))
+            .select("row", "owner", "repository", "copy", "of.order", "of.kind",
                     F.posexplode(F.arrays_zip(F.slice("of.gaps", 1, F.size("of.matches")).alias("gap"), F.col("of.matches").alias("match"))))
             .select("*", "col.gap", "col.match"))
     before = Window.partitionBy("row", "order").orderBy("pos")
@@ -54,14 +54,21 @@ def _spans(rows: DataFrame) -> DataFrame:
     # An opaque token inside another finding says nothing new.
     so_far = Window.partitionBy("row").orderBy("start", "order").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max(F.when(F.col("kind") != "opaque", F.col("stop"))).over(so_far), F.lit(0))
-    return (valid.withColumn("covered", covered).where((F.col("kind") != "opaque") | (F.col("covered") <= F.col("start")))
+    return (valid.withColumn("covered", covered).where((F.col("kind") != "opaque") | (F.col("covered") < F.col("stop")))
             .withColumn("hash", F.sha2("value", 256))
-            .select("row", "owner", "repository", "order", "kind", "start", "stop", "match", "hash"))
+            .select("row", "owner", "repository", "copy", "order", "kind", "start", "stop", "match", "hash"))
 
 
 def ownership(spans: DataFrame) -> DataFrame:
-    """For every value's hash: the distinct owners and the distinct repositories that have it."""
-    places = spans.select("hash", "owner", "repository").distinct()
+    """For every value's hash: the distinct owners and the distinct repositories that have it.
+
+    Copies of a text count once, for the owner that has the most texts with the
+    value.  So a value has one owner if a single one has all its texts.
+    """
+    copies = spans.select("hash", "copy", "owner", "repository").distinct()
+    texts = copies.groupBy("hash", "owner").agg(F.count_distinct("copy").alias("texts"))
+    origin = copies.join(texts, ["hash", "owner"]).groupBy("hash", "copy").agg(F.max(F.struct("texts", "owner", "repository")).alias("of"))
+    places = origin.select("hash", "of.owner", "of.repository").distinct()
     by_owner = places.groupBy("hash", "owner").agg(F.count("*").alias("repositories"))
     return by_owner.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
 
@@ -70,8 +77,7 @@ def scan(rows: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
     """Findings of each ``row`` that has any, from stored rows with their candidates."""
     spans = _spans(rows).checkpoint()
     live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
-    judged = (spans.join(ownership(spans), "hash").withColumn("live", live)
-              .where(F.col("kind").isin(BASE_KINDS) | F.col("live")))
+    judged = spans.join(ownership(spans), "hash").withColumn("live", live)
     details = F.struct("start", "order", "stop", "kind", "live", "owners", "repositories", "match")
     return judged.groupBy("row").agg(F.array_sort(F.collect_list(details)).alias("findings"))
 
@@ -79,7 +85,7 @@ def scan(rows: DataFrame, max_owners: int, max_repositories: int) -> DataFrame:
 def _candidates(docs: DataFrame, text: str, owner: str, repository: str, *kept: Column) -> DataFrame:
     known = lambda name: F.coalesce(F.col(f"`{name}`").cast("string"), F.lit(""))
     return docs.select(*kept, F.monotonically_increasing_id().alias("row"), known(owner).alias("owner"),
-                       known(repository).alias("repository"), _found(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("found"))
+                       known(repository).alias("repository"), F.xxhash64(F.col(f"`{text}`")).alias("copy"), _found(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("found"))
 
 
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
@@ -88,7 +94,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
     A finding has ``start`` and ``stop`` in characters (end exclusive), ``kind``,
     the matched text, the number of ``owners`` and ``repositories`` that have the
-    value, and ``live``.  Null and empty texts have no findings; a null owner
+    value (copies of a text count once), and ``live``.  Null and empty texts have no findings; a null owner
     counts as an owner of its own; repeated rows are reported each.
     """
     rows = stored(_candidates(docs, text, owner, repository, F.col(f"`{doc_id}`").alias("doc_id")))
@@ -105,14 +111,14 @@ def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", r
     Rows, other columns and texts without findings stay as they are.
     """
     whole = stored(_candidates(docs, text, owner, repository, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")))
-    found = scan(whole.select("row", "owner", "repository", "found"), max_owners, max_repositories)
+    found = scan(whole.select("row", "owner", "repository", "copy", "found"), max_owners, max_repositories)
     matches = lambda live: F.array_distinct(F.transform(
         F.filter("findings", lambda x: x["live"] == F.lit(live)), lambda x: x["match"]))
     chosen = found.select("row", matches(True).alias("secrets"), matches(False).alias("examples"))
     joined = whole.where(F.size("found") > 0).join(chosen, "row", "left")
     clean = F.col(f"doc.`{text}`")
-    for pattern in PATTERNS.values():
-        clean = _replaced(clean, pattern)
+    for kind in ("assign", "opaque", "access", "hex"):  # an opaque token may hold one of the last two
+        clean = _replaced(clean, PATTERNS[kind])
     columns = [(F.when(F.col("secrets").isNull(), F.col(f"doc.`{c}`")).otherwise(clean) if c == text else F.col(f"doc.`{c}`")).alias(c)
                for c in docs.columns]
     return whole.where(F.size("found") == 0).select("doc.*").unionByName(joined.select(*columns))
