@@ -212,12 +212,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def component_of_fingerprint(rows: DataFrame, max_distance: int = 4) -> DataFrame:
-    """(``fingerprint``, ``component_id``) for rows of (``doc_id``, ``fingerprint``)."""
+    """(``fingerprint``, ``root``, ``component_id``) for rows of (``doc_id``, ``fingerprint``).
+
+    The root is the component's smallest fingerprint, which tells components
+    apart even where ids are null or repeated.
+    """
     prints = rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min("doc_id").alias("first")).checkpoint()
     linked = connected_components(near_links(prints, max_distance)).withColumnRenamed("node", "print")
     labelled = prints.join(linked, "print", "left").withColumn("root", F.coalesce("root", "print"))
     smallest = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    return labelled.join(smallest, "root").select(F.col("print").alias("fingerprint"), "component_id")
+    return labelled.join(smallest, "root").select(F.col("print").alias("fingerprint"), "root", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4,
@@ -232,5 +236,5 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
                                fingerprint_column(text, shingle_words).alias("fingerprint")))
     rows = whole.select(F.col(f"doc.`{doc_id}`").alias("doc_id"), "row", "fingerprint")
     kept = (rows.join(component_of_fingerprint(rows, max_distance), "fingerprint")
-            .groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")))
+            .groupBy("root").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")))
     return whole.join(kept, "row", "left_semi").select("doc.*")

@@ -91,6 +91,13 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.without_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_when_ids_are_null_or_repeated(spark):
+    texts = ["the river runs past the old mill", "seven clouds above a quiet field", "glass and stone make a cold night"]
+    for doc_id in (None, 4):
+        docs = spark.createDataFrame([(doc_id, text) for text in [*texts, texts[0]]], "doc_id long, text string")
+        assert sorted(r.text for r in simhash.without_near_duplicates(docs).collect()) == sorted(texts)
+
+
 def test_group_links_keep_families_apart_and_whole():
     random = np.random.default_rng(8)
     family = lambda seed: [seed ^ (1 << int(a) | 1 << int(b)) for a, b in random.integers(0, 30, (900, 2))]
