@@ -19,8 +19,13 @@ LEAST_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are clearly written in one of the labelled languages."""
+    """Keep the documents that are clearly written in one of the labelled languages.
+
+    Without any labelled text there is nothing to judge by, so all documents stay.
+    """
     model = language_id.train(docs)
+    if not model.languages:
+        return docs
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                         language_id.predicted_language(model, F.col("text")).alias("found"))
     return found.where((F.col("found.lang") != language_id.UNKNOWN) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")

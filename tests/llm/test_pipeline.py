@@ -23,6 +23,11 @@ def test_stages_hand_on_the_columns_of_documents(spark):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_documents_without_any_label_stay(spark):
+    docs = spark.createDataFrame([(1, "a house by the river", None), (2, None, "en"), (3, "ein Haus am Fluss", None)], "doc_id long, text string, lang string")
+    assert corpus_pipeline.identify_language(spark, docs, "").count() == 3
+
+
 @pytest.mark.parametrize("name", ["predict_languages", "pack_documents", "find_secrets", "fingerprint_edits", "shard_documents", "count_tokens",
                                   "near_duplicate_documents"])
 def test_queries_cover_every_document(spark, name):
