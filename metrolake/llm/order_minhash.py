@@ -7,7 +7,8 @@ order in which they stand in the text, so moved passages count as well.
 A text's units are runs of up to eight letters or digits and single other
 marks; a k-mer is three units.  One hash function serves all places of the
 signature: its leading bits deal the k-mers into buckets, and the smallest of a
-bucket form the tuple.
+bucket form the tuple.  A bucket with too few takes the next ones from the
+following buckets, so that short texts keep their order too.
 
 All steps are DataFrame expressions.
 """
@@ -66,7 +67,7 @@ def signature(text: Column) -> Column:
         bucket = lambda start: F.shiftright(F.get(kmers, start), shift)
         # Swapping hash and position sorts the smallest by their place in the text.
         ordered = lambda start: F.sort_array(F.transform(
-            F.filter(F.slice(kmers, start + 1, TUPLE), lambda x: F.shiftright(x, shift) == bucket(start)),
+            F.array(*[F.get(kmers, (start + i) % F.size(kmers)) for i in range(TUPLE)]),
             lambda x: F.shiftleft(_position(x), HASH_BITS).bitwiseOR(F.shiftright(x, POSITION_BITS))))
         return F.transform(_runs(kmers, shift), lambda start: F.shiftleft(bucket(start), 26).bitwiseOR(
             F.xxhash64(F.transform(ordered(start), lambda x: x.bitwiseAND(F.lit((1 << HASH_BITS) - 1))))

@@ -28,6 +28,11 @@ def test_follows_edits_order_and_repeats(spark):
     assert compare(spark, "a b c " * 50, "a b c " * 200) < 0.6  # nor more repeats
 
 
+def test_short_texts_keep_their_order(spark):
+    moved = [compare(spark, " ".join(words), " ".join(words[15:] + words[:15])) for words in (WORDS[:30], WORDS[30:])]
+    assert max(moved) < 0.6
+
+
 def test_odd_texts(spark):
     assert compare(spark, "", "") == 1.0 and compare(spark, " \n", "one") == 0.0 and compare(spark, "one", "one") == 1.0
     assert compare(spark, "日本語" * 9000, "日本語" * 9000) == 1.0
