@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolake.llm import language_id, mixing, order_minhash, packing, secrets, sharding, simhash, token_counts, topk, warc
+from metrolake.llm import (language_id, mixing, order_minhash, packing, pii, secrets, sharding, simhash, token_counts, topk, warc,
+                           whitening)
 from metrolake.llm.scratch import new_folder
 
 SEQUENCE_TOKENS = 4096
@@ -100,3 +101,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_distance=4)
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind of what strict rules find, and all places."""
+    docs = _table(spark, folder, "documents")
+    found = docs.select("doc_id", pii.find_personal_data(pii.train(docs), "text").alias("places"))
+    count = lambda kind: F.size(F.filter("sure", lambda x: x["kind"] == kind)).cast("long")
+    listed = lambda places: F.array_join(F.transform(places, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+    return (found.withColumn("sure", F.filter("places", lambda x: x["sure"]))
+            .select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in pii.KINDS], F.sha2(listed("sure"), 256).alias("base_sha256"),
+                    listed("places").alias("spans")))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the first four principal components, in unit variance."""
+    vectors = (_table(spark, folder, "embeddings").select("vec_id", topk.scaled("embedding", 256).alias("vector"))
+               .where("vector is not null"))
+    model = whitening.fit(vectors, components=4)
+    explained = [float(e / model.trace) for e in model.eigenvalues]
+    return (vectors.select("vec_id", whitening.whitened(model, "vector").alias("of"))
+            .select("vec_id", "of.deviation", F.posexplode("of.values").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+                    F.element_at(F.array(*[F.lit(e) for e in explained]).cast("array<double>"), F.col("place") + 1).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
