@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrolake.llm.draws import uniform
+
 BUCKETS = 1 << 16
 #: Odd multipliers, one for each place in an n-gram of up to three letters.
 MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
@@ -127,7 +129,8 @@ def fit_temperature(model: LanguageModel, rows: list[tuple[int, np.ndarray, np.n
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_language: int = 1500) -> LanguageModel:
     """Learn from the rows whose language is known; rows without one are left out.
 
-    Without any labelled row the model calls every text ``und``.
+    Copies of a text count once.  Without any labelled text that has a letter
+    the model knows no language and calls every text ``und``.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -156,15 +159,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows_per_
 
     # The same texts are drawn on every run: those whose hash falls below the language's share.
     # Copies of a text are drawn together, so they count once; else they would crowd out the others.
-    draw = F.pmod(F.xxhash64("text", F.lit("language sample")), F.lit(1_000_000))
     share = F.element_at(F.create_map(*[F.lit(x) for name in languages for x in
-                                        (name, int(1e6 * min(1.0, rows_per_language / sizes[name])))]), F.col("lang"))
-    sample = (rows.where(draw < share).distinct().limit(2 * rows_per_language * len(languages))
+                                        (name, min(1.0, rows_per_language / sizes[name]))]), F.col("lang"))
+    sample = (rows.where(uniform("text", salt="language sample") < share).distinct().limit(2 * rows_per_language * len(languages))
               .mapInPandas(features, "lang string, buckets array<int>, counts array<int>").toPandas())
     drawn = [(languages.index(lang), buckets, counts) for lang, buckets, counts in
              zip(sample["lang"], sample["buckets"], sample["counts"]) if len(buckets)]
     if not drawn:
-        return model
+        return LanguageModel([], idf, model.weights[:, :0])
     drawn = [drawn[i] for i in np.random.default_rng(1).permutation(len(drawn))]
     held_back = len(drawn) // 5
     fit_ftrl(model, drawn[held_back:])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
+from metrolake.llm.draws import uniform
 
 #: Tables of copy chances up to this size are sent to all executors; larger ones are joined by source.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -40,6 +41,11 @@ def source_sizes(docs: DataFrame, source: str = "source", text: str = "text") ->
     return docs.groupBy(F.col(f"`{source}`").alias("source")).agg(F.sum(F.coalesce(F.length(F.col(f"`{text}`")), F.lit(0)) + 1).alias("size"))
 
 
+def source_counts(docs: DataFrame, source: str = "source") -> DataFrame:
+    """Documents by source, for mixes in which every document counts alike."""
+    return docs.groupBy(F.col(f"`{source}`").alias("source")).agg(F.count("*").alias("size"))
+
+
 def repetition_rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     """(``source``, ``rate``): how often a source's documents repeat on average.
 
@@ -53,23 +59,34 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return both.select("source", (F.col("weight") * F.lit(scale) / F.col("size")).alias("rate"))
 
 
+def copies_drawn(docs: DataFrame, rates: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+                 seed: int = 11) -> DataFrame:
+    """Every document that is in the mix, as the struct ``doc``, with its number of ``copies``.
+
+    The draw follows from the key alone, or from the text where the key is null,
+    so rows with equal keys draw alike.
+    """
+    drawn = uniform(F.col(f"`{key}`"), F.when(F.col(f"`{key}`").isNull(), F.col(f"`{text}`")), salt=seed)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{source}`").alias("of"), drawn.alias("drawn"))
+    tables = rates.select("source", poisson_distribution("rate").alias("chances")).checkpoint()
+    held = tables.agg(F.sum(8 * F.size("chances") + F.octet_length(F.coalesce("source", F.lit(""))))).first()[0] or 0
+    if held <= BROADCAST_BYTES:
+        tables = F.broadcast(tables)  # else the texts would move twice
+    # The one-element array has the number read once a row, not once a chance.
+    copies = F.element_at(F.transform(F.array("drawn"), lambda u: F.size(F.filter("chances", lambda chance: chance <= u))), 1)
+    return rows.join(tables, F.col("of").eqNullSafe(F.col("source"))).select("doc", copies.alias("copies")).where("copies > 0")
+
+
 def mix(docs: DataFrame, rates: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
         seed: int = 11) -> DataFrame:
     """All copies of all documents in random order, with the number of the copy in ``copy``.
 
     Documents whose draw is 0 have no copy.  Null texts, keys and sources take
-    part; equal rows draw alike.  A column named ``copy`` is replaced.
+    part.  A column named ``copy`` is replaced; other names are free.
     """
-    docs = docs.drop("copy")
-    drawn = F.shiftrightunsigned(F.xxhash64(F.col(f"`{key}`"), F.col(f"`{text}`"), F.lit(seed)), 11) / F.lit(float(1 << 53))
-    tables = rates.select(F.col("source").alias("_source"), poisson_distribution("rate").alias("_chances")).checkpoint()
-    held = tables.agg(F.sum(8 * F.size("_chances") + F.octet_length(F.coalesce("_source", F.lit(""))))).first()[0] or 0
-    if held <= BROADCAST_BYTES:
-        tables = F.broadcast(tables)  # else the texts would move twice
-    counted = docs.join(tables, F.col(f"`{source}`").eqNullSafe(F.col("_source")))
-    # The one-element array has the text hashed once a row, not once a chance.
-    copies = F.element_at(F.transform(F.array(drawn), lambda u: F.size(F.filter("_chances", lambda chance: chance <= u))), 1)
-    replicated = (counted.withColumn("_copies", copies).where("_copies > 0")
-                  .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_source", "_chances", "_copies"))
-    order = F.xxhash64(F.col(f"`{key}`"), F.col("copy"), F.lit(seed + 1))
-    return replicated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    kept = [c for c in docs.columns if c != "copy"]
+    replicated = (copies_drawn(docs, rates, key, source, text, seed)
+                  .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))
+    order = F.xxhash64(F.col(f"doc.`{key}`"), F.col("copy"), F.lit(seed + 1))
+    return (replicated.withColumn("order", order).repartition("order").sortWithinPartitions("order")
+            .select(*[F.col(f"doc.`{c}`").alias(c) for c in kept], "copy"))

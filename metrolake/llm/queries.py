@@ -78,9 +78,9 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Unigram tokens of every document."""
-    tokens = token_counts.token_count("text", tokenizer_file("piece_bpe_32k.model"))
-    return _table(spark, folder, "documents").select("doc_id", "source", tokens.alias("n_tokens"))
+    """Tokens of every document under the scored pieces of ``token_vocabulary``, and the score of its best split."""
+    tokens = token_counts.token_count("text", _table(spark, folder, "token_vocabulary"))
+    return _table(spark, folder, "documents").select("doc_id", tokens.alias("of")).select("doc_id", "of.token_count", "of.score")
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,6 +90,13 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix(docs, mixing.repetition_rates(sizes, mixing.tempered_weights(sizes, 0.5)))
 
 
+def mix_by_given_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each document stands in a mix whose sources have the weights of ``source_weights``; absent ones don't."""
+    docs = _table(spark, folder, "documents").select("doc_id", "source", F.lit(None).cast("string").alias("text"))
+    rates = mixing.repetition_rates(mixing.source_counts(docs), _table(spark, folder, "source_weights"))
+    return mixing.copies_drawn(docs, rates).select("doc.doc_id", "doc.source", F.col("copies").cast("long").alias("copies"))
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to WARC archives and list the records read back from them."""
     path = new_folder(spark, "archives") + "/pages"

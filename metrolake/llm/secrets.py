@@ -105,27 +105,30 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 
 def redact_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id",
                    max_owners: int = 1, max_repositories: int = 10) -> DataFrame:
-    """The documents with every finding replaced in the text.
+    """The documents with every finding cut out of the text.
 
-    Live-looking secrets become ``[SECRET]`` and widely copied ones ``[EXAMPLE]``.
-    Rows, other columns and texts without findings stay as they are.
+    Live-looking secrets become ``[SECRET]`` and widely copied ones ``[EXAMPLE]``;
+    findings that overlap go together under the mark of the first.  Rows, other
+    columns and texts without findings stay as they are.
     """
     whole = stored(_candidates(docs, text, owner, repository, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")))
     found = scan(whole.select("row", "owner", "repository", "copy", "found"), max_owners, max_repositories)
-    matches = lambda live: F.array_distinct(F.transform(
-        F.filter("findings", lambda x: x["live"] == F.lit(live)), lambda x: x["match"]))
-    chosen = found.select("row", matches(True).alias("secrets"), matches(False).alias("examples"))
-    joined = whole.where(F.size("found") > 0).join(chosen, "row", "left")
-    clean = F.col(f"doc.`{text}`")
-    for kind in ("assign", "opaque", "access", "hex"):  # an opaque token may hold one of the last two
-        clean = _replaced(clean, PATTERNS[kind])
-    columns = [(F.when(F.col("secrets").isNull(), F.col(f"doc.`{c}`")).otherwise(clean) if c == text else F.col(f"doc.`{c}`")).alias(c)
-               for c in docs.columns]
+    joined = whole.where(F.size("found") > 0).join(found, "row", "left")
+    original = F.col(f"doc.`{text}`")
+    clean = F.when(F.col("findings").isNull(), original).otherwise(_without(original, F.col("findings")))
+    columns = [(clean if c == text else F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]
     return whole.where(F.size("found") == 0).select("doc.*").unionByName(joined.select(*columns))
 
 
-def _replaced(text: Column, pattern: str) -> Column:
-    between, matched = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    shown = F.transform(matched, lambda x: F.when(F.array_contains("secrets", x), "[SECRET]")
-                        .when(F.array_contains("examples", x), "[EXAMPLE]").otherwise(x))
-    return F.array_join(F.zip_with(between, shown, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+def _without(text: Column, findings: Column) -> Column:
+    """The text with a mark in place of each finding; they come in order of their start and may overlap."""
+    start = F.struct(F.lit("").alias("done"), text.alias("rest"), F.lit(0).alias("at"))
+
+    def cut(so_far: Column, finding: Column) -> Column:
+        rest, at = so_far["rest"], so_far["at"]
+        mark = F.when(finding["live"], "[SECRET]").otherwise("[EXAMPLE]")
+        before = F.when(finding["start"] >= at, F.concat(F.substring(rest, F.lit(1), finding["start"].cast("int") - at), mark)).otherwise("")
+        stop = F.greatest(finding["stop"].cast("int"), at)
+        return F.struct(F.concat(so_far["done"], before).alias("done"), F.substring(rest, stop - at + 1, F.length(rest)).alias("rest"), stop.alias("at"))
+
+    return F.aggregate(findings, start, cut, lambda end: F.concat(end["done"], end["rest"]))

@@ -1,95 +1,143 @@
-"""Token counts under a unigram model, with scores shared along a trie.
+"""Token counts under a unigram vocabulary with scored pieces, with scores shared along a trie.
 
-The best segmentation of a word only needs the best scores of its prefixes.
-Distinct words go into a trie, each node gets the score and token count of its
-prefix once, and every word that shares the prefix uses them.
+The best split of a word only needs the best splits of its prefixes.  Distinct
+words go into a trie, each node gets the score and token count of its prefix
+once, and every word that shares the prefix uses them.
+
+A blank between two words may end the piece before it or begin the one behind
+it.  So a word is scored with and without each of its blanks, and a text takes
+the best choice for every blank on the way.
 """
 
 from __future__ import annotations
 
 import functools
-import math
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Trie nodes that a worker keeps before it starts a new trie.
 NODES_KEPT = 500_000
-WORD_START = "▁"
+#: Longer words are scored by themselves, so that they don't fill the trie.
+LONGEST_KEPT = 64
+#: How far an unknown character scores below the worst piece.
+UNKNOWN_PENALTY = 10_000
+#: A cost is a negated score times this plus a number of tokens: equal scores are told apart by their tokens.
+ONE_SCORE = 1 << 40
 
 
 class Trie:
-    """Words with their token counts under the best segmentation.
+    """Words with the cost of their best split under ``pieces``, a score (a whole number below 0) for each.
 
     A node is a number; ``step`` leads from a node and a character, joined in one
-    number, to the next node.
-    ``pieces`` maps vocabulary pieces to log-probabilities.  A character that no
-    piece covers costs one token for each of its UTF-8 bytes.
+    number, to the next node.  A character that is no piece may stand alone.
     """
 
-    def __init__(self, pieces: dict[str, float]):
-        self.pieces, self.longest = pieces, max(map(len, pieces), default=1)
-        self.byte_score = min(pieces.values(), default=0.0) - 10
+    def __init__(self, pieces: dict[str, int]):
+        self.costs = {piece: -score * ONE_SCORE + 1 for piece, score in pieces.items() if piece}
+        self.alone = (UNKNOWN_PENALTY - min(pieces.values(), default=0)) * ONE_SCORE + 1
+        # The lengths of pieces by their last two characters: few come into question at any place.
+        self.lengths: dict[str, list[int]] = {}
+        for piece in self.costs:
+            self.lengths.setdefault(piece[-2:], []).append(len(piece))
+        self.lengths = {end: sorted(set(lengths)) for end, lengths in self.lengths.items()}
+        long = [piece for piece in self.costs if len(piece) > 1]
+        self.cuts_lines = not any("\n" in piece for piece in long)
+        self.cuts_words = not any(" " in piece[1:-1] for piece in long)
         self.clear()
 
     def clear(self) -> None:
         self.step: dict[int, int] = {}
-        self.score, self.tokens = [0.0], [0]
-        self.counts: dict[str, int] = {}
-
-    def count(self, word: str) -> int:
-        """Tokens of a word; walks the known prefix and adds nodes for the rest."""
-        if word in self.counts:
-            return self.counts[word]
-        if len(self.score) > NODES_KEPT:
-            self.clear()
-        path, marked = [0], WORD_START + word
-        for end in range(1, len(marked) + 1):
-            at = path[-1] << 21 | ord(marked[end - 1])
-            if at not in self.step:
-                self.step[at] = len(self.score)
-                self._add(path, marked, end)
-            path.append(self.step[at])
-        self.counts[word] = self.tokens[path[-1]]
-        return self.counts[word]
-
-    def _add(self, path: list[int], word: str, end: int) -> None:
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        best, tokens = self.score[path[end - 1]] + size * self.byte_score, self.tokens[path[end - 1]] + size
-        for start in range(max(0, end - self.longest), end):
-            piece = self.pieces.get(word[start:end])
-            if piece is not None and self.score[path[start]] + piece > best:
-                best, tokens = self.score[path[start]] + piece, self.tokens[path[start]] + 1
-        self.score.append(best)
-        self.tokens.append(tokens)
+        self.cost = [0]
+        self.known: dict[str, tuple[int, int, int, int]] = {}
+
+    def _best(self, word: str, end: int, before: list[int]) -> int:
+        """The cost of the first ``end`` characters, given the costs of all shorter prefixes."""
+        last = word[end - 1]
+        best = before[end - 1] + self.costs.get(last, self.alone)
+        for length in self.lengths.get(word[end - 2:end], ()) if end > 1 else ():
+            if length <= end and (piece := self.costs.get(word[end - length:end])) is not None:
+                best = min(best, before[end - length] + piece)
+        return best
+
+    def _prefixes(self, word: str) -> list[int]:
+        """The costs of all prefixes; walks the known ones and adds nodes for the rest."""
+        costs, node, keep = [0], 0, len(word) <= LONGEST_KEPT + 2
+        for end in range(1, len(word) + 1):
+            at = node << 21 | ord(word[end - 1])
+            node = self.step.get(at, -1) if node >= 0 else -1
+            if node < 0:
+                costs.append(self._best(word, end, costs))
+                if keep:
+                    node = self.step[at] = len(self.cost)
+                    self.cost.append(costs[-1])
+            else:
+                costs.append(self.cost[node])
+        return costs
+
+    def word(self, word: str) -> tuple[int, int, int, int]:
+        """The cost of a word bare, with the blank behind it, with the one before it, and with both."""
+        found = self.known.get(word)
+        if found is None:
+            if len(self.cost) > NODES_KEPT:
+                self.clear()
+            found = (*self._prefixes(word + " ")[-2:], *self._prefixes(f" {word} ")[-2:])
+            if len(word) <= LONGEST_KEPT:
+                self.known[word] = found
+        return found
+
+    def text(self, text: str) -> int:
+        """The cost of the best split of a whole text."""
+        if not self.cuts_words:  # some piece joins words, so the text counts as one long word
+            return self._whole(text)
+        lines = text.split("\n") if self.cuts_lines else [text]
+        total = (len(lines) - 1) * self.costs.get("\n", self.alone)
+        known, look_up = self.known, self.word
+        for line in lines:
+            if not line:
+                continue
+            first, *words = line.split(" ")
+            free, taken, _, _ = known.get(first) or look_up(first)  # the blank behind is still free, or taken already
+            for word in words:
+                bare, behind, before, both = known.get(word) or look_up(word)
+                free, taken = min(free + before, taken + bare), min(free + both, taken + behind)
+            total += free
+        return total
+
+    def _whole(self, text: str) -> int:
+        longest = max((lengths[-1] for lengths in self.lengths.values()), default=1)
+        costs, start = [0], 0
+        for end in range(1, len(text) + 1):
+            costs.append(self._best(text[start:end], end - start, costs))
+            if len(costs) > 4096 + longest:  # only the last few costs are needed
+                start += len(costs) - longest
+                del costs[:len(costs) - longest]
+        return costs[-1]
 
 
 @functools.cache
-def unigram_trie(model: str) -> Trie:
-    """A trie over a SentencePiece vocabulary, one for all tasks of a Python worker.
-
-    The vocabulary lists pieces by falling frequency, so a piece's probability
-    follows from its place in the list by Zipf's law.
-    """
-    from sentencepiece import SentencePieceProcessor
-    vocabulary = SentencePieceProcessor(model_file=model)
-    ranked = [vocabulary.id_to_piece(i) for i in range(vocabulary.get_piece_size())
-              if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))]
-    total = math.log(sum(1 / (i + 2) for i in range(len(ranked))))
-    return Trie({piece: -math.log(i + 2) - total for i, piece in enumerate(ranked)})
+def _trie(pieces: tuple[tuple[str, int], ...]) -> Trie:
+    """One trie for all tasks of a Python worker."""
+    return Trie(dict(pieces))
 
 
-def token_count(text: Column | str, model: str) -> Column:
-    """Tokens in the whole text; words are what lies between white space.
+def token_count(text: Column | str, vocabulary: DataFrame) -> Column:
+    """A struct of ``token_count`` and ``score``: the split of a whole text whose pieces have the greatest sum of scores.
 
-    Null and empty texts have 0 tokens.  ``model`` is the path of a vocabulary
-    file that every executor can read.
+    ``vocabulary`` has ``piece`` and ``score``, a whole number below 0; every task
+    gets all of it.  Case, white space and line breaks count.  A character that
+    is no piece may stand alone, at 10,000 less than the lowest score.  Among
+    equal sums the fewest pieces count.  An empty text has 0 tokens, a null text
+    none at all (null).
     """
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        trie = unigram_trie(model)
-        known, add = trie.counts, trie.count
-        return pd.Series([sum(known[w] if w in known else add(w) for w in (value or "").split()) for value in texts], dtype="int64")
+    pieces = tuple(sorted((row["piece"], int(row["score"])) for row in vocabulary.where("piece is not null and score is not null").collect()))
+
+    @F.pandas_udf("token_count long, score long")
+    def count(texts: pd.Series) -> pd.DataFrame:
+        trie = _trie(pieces)
+        costs = [None if value is None else trie.text(value) for value in texts]
+        return pd.DataFrame({"token_count": pd.Series([None if c is None else c % ONE_SCORE for c in costs], dtype="Int64"),
+                             "score": pd.Series([None if c is None else -(c // ONE_SCORE) for c in costs], dtype="Int64")})
 
     return count(text)

@@ -1,6 +1,7 @@
 import numpy as np
 
 from metrolake.llm import language_id
+from metrolake.llm.draws import uniform
 
 WORDS = {"en": "the house with many windows stands near that river and which they would have thought",
          "de": "das schöne Haus steht nicht weit vom Fluß und zwischen den Bäumen möchte ich schlafen",
@@ -55,3 +56,15 @@ def test_copies_of_one_text_do_not_crowd_out_the_others(spark):
     docs = spark.createDataFrame(rows, "id long, text string, lang string").coalesce(1)
     model = language_id.train(docs, rows_per_language=100)
     assert all(model.predict(text)[0] == lang for _, text, lang in texts(30, 1) if lang != "en")
+
+
+def test_shares_are_fine_enough_for_any_corpus(spark):
+    rows = spark.range(40_000_000)
+    assert 10 < rows.where(uniform("id", salt="x") < 1e-6).count() < 90  # 40 are expected
+    assert 0 < rows.where(uniform("id", salt="x") < 1.5e-7).count() < 20
+
+
+def test_texts_without_letters_teach_nothing(spark):
+    rows = spark.createDataFrame([("123", "en"), ("456", "de"), ("?!", "de")], "text string, lang string")
+    model = language_id.train(rows)
+    assert model.languages == [] and model.predict("some words") == ("und", 0.0)

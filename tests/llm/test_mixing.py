@@ -23,6 +23,10 @@ def test_sources_reach_their_weights(spark):
     mixed = mixing.mix(docs, mixing.repetition_rates(sizes, weights))
     counts = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
     assert all(abs(counts[s] - n) < 450 for s, n in (("big", 7500), ("small", 15_000), (None, 7500)))
+    clashing = docs.withColumn("order", F.lit(1)).withColumn("doc", F.lit(2)).withColumn("a.b", F.lit(3))
+    found = mixing.mix(clashing, mixing.repetition_rates(sizes, weights))
+    assert found.columns == ["doc_id", "text", "source", "order", "doc", "a.b", "copy"] and found.count() == mixed.count()
+    assert found.select("order", "doc", "`a.b`").distinct().collect() == [(1, 2, 3)]
     assert mixed.groupBy("doc_id").agg(F.max("copy").alias("m"), F.count("*").alias("n")).where("m <> n").count() == 0
     again = mixing.mix(docs.repartition(3), mixing.repetition_rates(sizes, weights))
     assert sorted(map(tuple, mixed.select("doc_id", "copy").collect())) == sorted(map(tuple, again.select("doc_id", "copy").collect()))

@@ -1,48 +1,54 @@
 import functools
-import math
-import os
+import random
+
+import pytest
 
 from metrolake.llm import token_counts
 
-PIECES = {"▁": -3.0, "▁a": -2.0, "ab": -2.5, "b": -3.5, "a": -3.0, "▁abc": -9.0, "c": -4.0, "bc": -4.5, "ca": -3.1}
+PIECES = {" ": -300, " a": -200, "ab": -250, "b": -350, "a": -300, " abc": -900, "c": -400, "bc": -450, "ca": -310, "b ": -355, "c a": -20, "  ": -310,
+          " b ": -380}
+NO_JOINS = {piece: score for piece, score in PIECES.items() if piece != "c a"}
+
 
+def brute(text, pieces):
+    """The best split by trying all: (tokens, score)."""
+    alone = min(pieces.values()) - 10_000
 
-def brute(word, pieces, byte_score):
-    """The best segmentation by trying all."""
     @functools.cache
     def best(rest):
         if not rest:
-            return 0.0, 0
-        size = len(rest[0].encode())
-        score, tokens = best(rest[1:])
-        options = [(score + size * byte_score, tokens + size)]
-        for end in range(1, len(rest) + 1):
-            if rest[:end] in pieces:
-                score, tokens = best(rest[end:])
-                options.append((score + pieces[rest[:end]], tokens + 1))
-        return max(options, key=lambda option: option[0])
+            return 0, 0
+        ways = [(pieces.get(rest[0], alone), 1)] + [(pieces[rest[:n]], n) for n in range(2, len(rest) + 1) if rest[:n] in pieces]
+        return max((score + best(rest[n:])[0], best(rest[n:])[1] - 1) for score, n in ways)
 
-    return best("▁" + word)[1]
+    score, fewer = best(text)
+    return -fewer, score
 
 
-def test_counts_equal_trying_all_segmentations():
-    trie = token_counts.Trie(PIECES)
-    for word in ["", "a", "ab", "abc", "abca", "cab", "abcabcab", "é", "aéb", "bbbb"]:
-        assert trie.count(word) == brute(word, PIECES, trie.byte_score), word
-    assert len(trie.score) < 1 + sum(map(len, ["a", "b", "abcabcab", "cab", "é", "aéb", "bbbb", "abca"])) + 2  # prefixes are shared
+@pytest.mark.parametrize("pieces", [PIECES, NO_JOINS, NO_JOINS | {"a\nb": -100}])
+def test_counts_equal_trying_all_splits(pieces):
+    trie, draw = token_counts.Trie(pieces), random.Random(1)
+    for _ in range(3000):
+        text = "".join(draw.choice("aabbcc  \né") for _ in range(draw.randrange(18)))
+        cost = trie.text(text)
+        assert (cost % token_counts.ONE_SCORE, -(cost // token_counts.ONE_SCORE)) == brute(text, pieces), text
 
 
-def test_a_full_trie_starts_anew(monkeypatch):
-    monkeypatch.setattr(token_counts, "NODES_KEPT", 5)
-    trie = token_counts.Trie(PIECES)
-    assert [trie.count(w) for w in ["abcab", "abcab", "ca", "abcab"]] == [brute(w, PIECES, trie.byte_score) for w in ["abcab", "abcab", "ca", "abcab"]]
+def test_long_words_and_a_full_trie(monkeypatch):
+    monkeypatch.setattr(token_counts, "NODES_KEPT", 50)
+    trie = token_counts.Trie(NO_JOINS)
+    long = "abcab" * 60
+    for text in ["abcab ca", long, "ca abcab", f"a {long} b", "abcab ca"]:
+        assert (trie.text(text) % token_counts.ONE_SCORE) == brute(text, NO_JOINS)[0]
+    assert len(trie.cost) < 100
+    joined = token_counts.Trie(PIECES)
+    assert joined.text("abc ab" * 3000) % token_counts.ONE_SCORE == 3000 * (brute("abc ab" * 5, PIECES)[0] - brute("abc ab" * 4, PIECES)[0])
 
 
 def test_whole_texts(spark):
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = [None, "", " \n ", "the river", "the river the river", "the " * 50_000]
+    vocabulary = spark.createDataFrame([("a", -5), ("b", -5), ("ab", -8), (None, -1)], "piece string, score long")
+    texts = [None, "", "abb", "ab" * 50_000, "é"]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
-    found = [r[0] for r in docs.select(token_counts.token_count("text", model)).collect()]
-    assert found[:4] == [0, 0, 0, 2] and found[4] == 4 and found[5] == 50_000
-    trie = token_counts.unigram_trie(model)
-    assert math.isclose(sum(math.exp(p) for p in trie.pieces.values()), 1.0, rel_tol=1e-3)
+    found = [tuple(r.of) for r in docs.select(token_counts.token_count("text", vocabulary).alias("of")).collect()]
+    assert found == [(None, None), (0, 0), (2, -13), (50_000, -400_000), (1, -10_008)]
+    assert docs.limit(0).select(token_counts.token_count("text", vocabulary)).count() == 0

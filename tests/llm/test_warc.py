@@ -52,6 +52,25 @@ def test_damage_is_noticed():
         list(warc.read_frames(zstandard.compress(good)))
 
 
+def test_reads_records_of_other_writers(spark):
+    def other(kind, extra, block):
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID:<urn:uuid:1-{kind}>\r\nwarc-date: 2024-01-01T00:00:00Z\r\n"
+                f"{extra}Content-Length: {len(block)}\r\n\r\n").encode() + block + b"\r\n\r\n"
+
+    http = "Content-Type: application/http; msgtype=response\r\nWARC-Payload-Digest: sha1:ABC\r\n"
+    records = [other("warcinfo", "", b"software: x\r\n\r\n"), other("response", http, b"HTTP/1.1 200 OK\r\n\r\npage")]
+    frames = struct.pack("<II", warc.DICTIONARY_MAGIC, 8) + b"<html>\n\n"
+    encoder = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(b"<html>\n\n"))
+    path = new_folder(spark, "test")
+    archive = frames + b"".join(encoder.compress(r) for r in records)
+    with open(f"{path.removeprefix('file:')}/a.warc.zst", "wb") as file:
+        file.write(archive)
+    found = {r.record_type: r for r in warc.read_archives(spark, path).collect()}
+    assert bytes(found["warcinfo"].payload) == b"software: x\r\n\r\n" and found["warcinfo"].record_id == "<urn:uuid:1-warcinfo>"
+    page = found["response"]
+    assert (bytes(page.payload), page.payload_digest, page.page_id, page.url) == (b"page", hashlib.sha256(b"page").hexdigest(), None, None)
+
+
 def test_empty_table(spark):
     assert archived(spark, [(1, "u", "x")])[1].where("page_id = 2").count() == 0
     path = new_folder(spark, "test") + "/pages"
