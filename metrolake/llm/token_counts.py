@@ -11,6 +11,7 @@ the best choice for every blank on the way.
 
 from __future__ import annotations
 
+import collections
 import functools
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Trie nodes that a worker keeps before it starts a new trie.
-NODES_KEPT = 500_000
+NODES_KEPT = 1_000_000
 #: Longer words are scored by themselves, so that they don't fill the trie.
 LONGEST_KEPT = 64
 #: How far an unknown character scores below the worst piece.
@@ -49,42 +50,52 @@ class Trie:
 
     def clear(self) -> None:
         self.step: dict[int, int] = {}
-        self.cost = [0]
+        self.bare, self.led = [0], [self.costs.get(" ", self.alone)]  # of each prefix, alone and behind a blank
         self.known: dict[str, tuple[int, int, int, int]] = {}
 
-    def _best(self, word: str, end: int, before: list[int]) -> int:
-        """The cost of the first ``end`` characters, given the costs of all shorter prefixes."""
-        last = word[end - 1]
-        best = before[end - 1] + self.costs.get(last, self.alone)
-        for length in self.lengths.get(word[end - 2:end], ()) if end > 1 else ():
-            if length <= end and (piece := self.costs.get(word[end - length:end])) is not None:
-                best = min(best, before[end - length] + piece)
-        return best
-
-    def _prefixes(self, word: str) -> list[int]:
-        """The costs of all prefixes; walks the known ones and adds nodes for the rest."""
-        costs, node, keep = [0], 0, len(word) <= LONGEST_KEPT + 2
-        for end in range(1, len(word) + 1):
-            at = node << 21 | ord(word[end - 1])
-            node = self.step.get(at, -1) if node >= 0 else -1
-            if node < 0:
-                costs.append(self._best(word, end, costs))
-                if keep:
-                    node = self.step[at] = len(self.cost)
-                    self.cost.append(costs[-1])
-            else:
-                costs.append(self.cost[node])
-        return costs
+    def _costs(self, word: str, end: int, path: list[int]) -> tuple[int, int]:
+        """The cost of the first ``end`` characters alone and behind a blank; ``path`` leads along the shorter prefixes."""
+        costs, bare, led, last = self.costs, self.bare, self.led, path[end - 1]
+        alone = costs.get(word[end - 1], self.alone)
+        plain, behind = bare[last] + alone, led[last] + alone
+        for length in self.lengths.get(word[end - 2:end] if end > 1 else " " + word[0], ()):
+            start = end - length
+            if start >= 0:
+                piece = costs.get(word[start:end])
+                if piece is not None:
+                    node = path[start]
+                    if bare[node] + piece < plain:
+                        plain = bare[node] + piece
+                    if led[node] + piece < behind:
+                        behind = led[node] + piece
+            elif start == -1:  # the blank belongs to the piece
+                behind = min(behind, costs.get(" " + word[:end], behind))
+        return plain, behind
 
     def word(self, word: str) -> tuple[int, int, int, int]:
-        """The cost of a word bare, with the blank behind it, with the one before it, and with both."""
+        """The cost of a word bare, with the blank behind it, with the one before it, and with both.
+
+        Walks the known prefix and adds nodes for the rest.
+        """
         found = self.known.get(word)
-        if found is None:
-            if len(self.cost) > NODES_KEPT:
-                self.clear()
-            found = (*self._prefixes(word + " ")[-2:], *self._prefixes(f" {word} ")[-2:])
-            if len(word) <= LONGEST_KEPT:
-                self.known[word] = found
+        if found is not None:
+            return found
+        if len(word) > LONGEST_KEPT:
+            return tuple(self._whole(text) for text in (word, word + " ", " " + word, f" {word} "))
+        if len(self.bare) > NODES_KEPT:
+            self.clear()
+        step, path, node = self.step, [0], 0
+        for end, letter in enumerate(word, 1):
+            at = node << 21 | ord(letter)
+            node = step.get(at)
+            if node is None:
+                plain, behind = self._costs(word, end, path)
+                node = step[at] = len(self.bare)
+                self.bare.append(plain)
+                self.led.append(behind)
+            path.append(node)
+        after, after_both = self._costs(word + " ", len(word) + 1, path)
+        found = self.known[word] = self.bare[node], after, self.led[node], after_both
         return found
 
     def text(self, text: str) -> int:
@@ -101,18 +112,21 @@ class Trie:
             free, taken, _, _ = known.get(first) or look_up(first)  # the blank behind is still free, or taken already
             for word in words:
                 bare, behind, before, both = known.get(word) or look_up(word)
-                free, taken = min(free + before, taken + bare), min(free + both, taken + behind)
+                before, both, bare, behind = before + free, both + free, bare + taken, behind + taken
+                free, taken = before if before < bare else bare, both if both < behind else behind
             total += free
         return total
 
     def _whole(self, text: str) -> int:
+        """The cost of a text by itself; only the costs of the last few prefixes are kept."""
         longest = max((lengths[-1] for lengths in self.lengths.values()), default=1)
-        costs, start = [0], 0
+        costs = collections.deque([0], maxlen=longest)
         for end in range(1, len(text) + 1):
-            costs.append(self._best(text[start:end], end - start, costs))
-            if len(costs) > 4096 + longest:  # only the last few costs are needed
-                start += len(costs) - longest
-                del costs[:len(costs) - longest]
+            best = costs[-1] + self.costs.get(text[end - 1], self.alone)
+            for length in self.lengths.get(text[end - 2:end], ()) if end > 1 else ():
+                if length <= end and (piece := self.costs.get(text[end - length:end])) is not None:
+                    best = min(best, costs[-length] + piece)
+            costs.append(best)
         return costs[-1]
 
 

@@ -40,7 +40,7 @@ def test_long_words_and_a_full_trie(monkeypatch):
     long = "abcab" * 60
     for text in ["abcab ca", long, "ca abcab", f"a {long} b", "abcab ca"]:
         assert (trie.text(text) % token_counts.ONE_SCORE) == brute(text, NO_JOINS)[0]
-    assert len(trie.cost) < 100
+    assert len(trie.bare) < 100
     joined = token_counts.Trie(PIECES)
     assert joined.text("abc ab" * 3000) % token_counts.ONE_SCORE == 3000 * (brute("abc ab" * 5, PIECES)[0] - brute("abc ab" * 4, PIECES)[0])
 
