@@ -39,7 +39,6 @@ class DatasetContract:
     timestamp_checks: tuple[str, ...] = ()
     ranges: tuple[tuple[str, float, float], ...] = ()
     row_checks: tuple[RowCheck, ...] = ()
-    normalize_nulls: bool = True
     arrival_order: str | None = None  # raw column that orders rows in time, if any
     format: str = "parquet"
     csv_options: dict = field(default_factory=dict)
@@ -63,8 +62,6 @@ TAXI_TRIPS = DatasetContract(
     # Inclusive bounds: dollars of fare, miles of distance.
     ranges=(("fare_amount", 0, 1000), ("trip_distance", 0, 500)),
     row_checks=(RowCheck("dropoff_before_or_equal_pickup", _dropoff_not_after_pickup),),
-    # Trip values are kept exactly as received.
-    normalize_nulls=False,
     arrival_order="tpep_pickup_datetime",
 )
 

@@ -6,24 +6,18 @@ import re
 
 from pyspark.sql import DataFrame
 
-_NON_ALNUM = re.compile(r"[^A-Za-z0-9]+")
-_LOWER_OR_DIGIT_THEN_CAPITAL = re.compile(r"([a-z0-9])([A-Z])")
-_UNDERSCORES = re.compile(r"_+")
+# Where a name is cut into words: at anything but letters and digits, and where a capital begins a word.
+_WORD_ENDS = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z0-9])(?=[A-Z])")
 
 
 def standard_name(raw: str) -> str:
     """Snake-case name for a raw column.
 
-    Outer white space is trimmed, each run of characters other than ASCII
-    letters and digits becomes ``_``, ``_`` goes between a lowercase letter or
-    digit and a following capital, runs of ``_`` collapse, outer ``_`` are
-    stripped and the result is lower case.  Runs of capitals stay together:
+    A word begins after characters other than ASCII letters and digits, and at a
+    capital behind a lowercase letter or digit.  Runs of capitals stay together:
     ``PULocationID`` becomes ``pulocation_id``.
     """
-    name = _NON_ALNUM.sub("_", raw.strip())
-    name = _LOWER_OR_DIGIT_THEN_CAPITAL.sub(r"\1_\2", name)
-    name = _UNDERSCORES.sub("_", name).strip("_")
-    return name.lower()
+    return "_".join(word for word in _WORD_ENDS.split(raw) if word).lower()
 
 
 def standard_names(columns: list[str]) -> list[str]:

@@ -74,23 +74,21 @@ def _typed(df: DataFrame, name: str, target: str) -> Column:
 
 
 def trip_content_key(df: DataFrame, cols: list[str]) -> Column:
-    """SHA-256 hex over the raw values of ``cols``.
+    """SHA-256 hex over the values of ``cols``.
 
-    Equal exactly when every value is equal, NULL equal to NULL: NULL is
-    written as ``\\N``, text values carry an ``s`` prefix so no text can pass
-    for NULL, and ``-0.0`` is written as ``0.0`` to agree with grouping.
+    Equal exactly when every value is equal, NULL equal to NULL: each value is
+    written with its column's name and its length, so no text can pass for
+    another column's, and NULLs are left out, so a column that joins later
+    changes no earlier key.  ``-0.0`` is written as ``0.0`` to agree with grouping.
     """
     encoded = []
     for c in cols:
-        dtype = df.schema[c].dataType.simpleString()
         value = F.col(c)
-        if dtype in ("double", "float"):
+        if df.schema[c].dataType.simpleString() in ("double", "float"):
             value = F.when(value == 0, F.lit(0.0)).otherwise(value)
         text = value.cast("string")
-        if dtype == "string":
-            text = F.concat(F.lit("s"), text)
-        encoded.append(F.coalesce(text, F.lit("\\N")))
-    return F.sha2(F.concat_ws("|", *encoded), 256)
+        encoded.append(F.concat(F.lit(f"{c}="), F.length(text).cast("string"), F.lit(":"), text))
+    return F.sha2(F.concat_ws(";", *encoded), 256)
 
 
 def transform_taxi_trips(df: DataFrame, zone: str = SOURCE_ZONE) -> DataFrame:

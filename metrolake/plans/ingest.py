@@ -46,9 +46,8 @@ GOLD_PARTITIONS = ("pickup_year", "pickup_month")
 
 
 def typed_rows(renamed: DataFrame, contract: DatasetContract) -> DataFrame:
-    """Null markers to NULL (where the contract asks) and the typing step."""
-    df = normalize_nulls(renamed) if contract.normalize_nulls else renamed
-    return contract.transform(df)
+    """Null markers to NULL and the typing step."""
+    return contract.transform(normalize_nulls(renamed))
 
 
 def silver_columns(typed: DataFrame, contract: DatasetContract) -> list[str]:

@@ -51,7 +51,7 @@ GOLD_QUERIES = {
 # ---------------------------------------------------------------- lake state
 
 # Bumped whenever stored tables would come out differently for the same inputs.
-LAKE_VERSION = "4"
+LAKE_VERSION = "5"
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, contract) -> str:

@@ -13,6 +13,8 @@ Layout under one root::
 
 Every table but the logs keeps its versions side by side: a write fills a new
 folder, and a small file in the table's ``_versions`` folder makes it current.
+An update writes only the partitions it changes; the small file tells in which
+version's folder each of the others lies.
 Readers therefore never lose files under their feet, and a stopped write leaves
 the earlier version in place.  Earlier versions stay until somebody removes
 them (see :func:`earlier_versions`).
@@ -24,6 +26,7 @@ import functools
 import hashlib
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -80,6 +83,14 @@ class Lake:
     def product_log(self) -> str:
         return self.path("metadata/data_products")
 
+    @property
+    def trip_keys(self) -> str:
+        return self.path("metadata/trip_keys")
+
+    @property
+    def trip_changes(self) -> str:
+        return self.path("gold/latest_trip_changes")
+
     def step_marker(self, step: str) -> str:
         return self.path(f"metadata/completed_steps/{step}.txt")
 
@@ -131,12 +142,71 @@ def write_folder(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
                 fmt: str = DEFAULT_FORMAT, rebalance: bool = True) -> None:
     """Write a new version of a table and make it the current one."""
+    version = _write_version(df, path, partition_by, fmt, rebalance)
+    parts = {part: [version] for part in _parts_of(df.sparkSession, _version_folder(path, version), len(partition_by))}
+    _make_current(df.sparkSession, path, version, fmt, df.schema, partition_by, parts)
+
+
+def update_table(df: DataFrame, path: str, replaced: Collection[str] = ()) -> None:
+    """Add rows to a table as a new version, which keeps the files of all but the ``replaced`` partitions.
+
+    Partitions go by their folder, such as ``pickup_year=2024/pickup_month=3``
+    (see :func:`partition_folder`).  Columns that are new to the table are NULL
+    in its earlier rows.
+    """
     spark = df.sparkSession
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    write_folder(df, f"{path}/{version}", partition_by, fmt, rebalance)
-    # A rename shows the finished file at once, and no file is ever overwritten.
+    stored = _stored(spark, path)
+    schema = read_table(spark, path).limit(0).unionByName(df.limit(0), allowMissingColumns=True).schema
+    version = _write_version(df, path, stored["partition_by"], stored["format"])
+    parts = {part: versions for part, versions in stored["parts"].items() if part not in set(replaced)}
+    for part in _parts_of(spark, _version_folder(path, version), len(stored["partition_by"])):
+        parts[part] = parts.get(part, []) + [version]
+    _make_current(spark, path, version, stored["format"], schema, stored["partition_by"], parts)
+
+
+def restore_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make an earlier version of a table the current one again."""
+    stored = _stored(spark, path, version)
+    _make_current(spark, path, _new_version(), stored["format"], StructType.fromJson(stored["schema"]),
+                  stored["partition_by"], stored["parts"])
+
+
+def partition_folder(columns: Collection[str], values: Collection) -> str:
+    """The folder of a partition inside its table."""
+    return "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(columns, values))
+
+
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _version_folder(path: str, version: str) -> str:
+    return f"{path}/version={version}"
+
+
+def _write_version(df: DataFrame, path: str, partition_by: Collection[str], fmt: str, rebalance: bool = True) -> str:
+    version = _new_version()
+    write_folder(df, _version_folder(path, version), tuple(partition_by), fmt, rebalance)
+    return version
+
+
+def _parts_of(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    """The partitions that a version's folder holds, by their folders; one without a name if it isn't partitioned."""
+    parts = [""]
+    for _ in range(depth):
+        fs, _ = _filesystem(spark, folder)
+        found = [(part, f.getPath().getName()) for part in parts for f in fs.listStatus(_filesystem(spark, f"{folder}/{part}")[1])]
+        parts = [f"{part}/{name}".lstrip("/") for part, name in found if "=" in name]
+    return parts
+
+
+def _make_current(spark: SparkSession, path: str, version: str, fmt: str, schema: StructType,
+                  partition_by: Collection[str], parts: dict[str, list[str]]) -> None:
+    """Show a finished version at once: a small file tells its schema and which version's folder holds each partition."""
+    about = {"format": fmt, "schema": schema.jsonValue(), "partition_by": list(partition_by), "parts": parts}
+    # A rename shows the finished file whole, and no file is ever overwritten.
     draft, final = f"{path}/_versions/.{version}", f"{path}/_versions/{version}"
-    write_text(spark, draft, json.dumps({"format": fmt, "schema": df.schema.jsonValue()}))
+    write_text(spark, draft, json.dumps(about))
     fs, jpath = _filesystem(spark, draft)
     if not fs.rename(jpath, _filesystem(spark, final)[1]):
         raise OSError(f"could not make {version} the current version of {path}")
@@ -149,33 +219,49 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
-def current_folder(spark: SparkSession, path: str) -> str | None:
-    """Folder with the files of a table's current version, or None without one."""
-    versions = _versions(spark, path)
-    return f"{path}/{versions[-1]}" if versions else None
+def current_version(spark: SparkSession, path: str) -> str | None:
+    return (_versions(spark, path) or [None])[-1]
+
+
+def _stored(spark: SparkSession, path: str, version: str | None = None) -> dict:
+    """What is noted about a version of a table, by default about the current one."""
+    version = version or current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return json.loads(read_text(spark, f"{path}/_versions/{version}"))
+
+
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders with the files of a table's current version: one, or one a partition after an update."""
+    version = current_version(spark, path)
+    return _folders(path, version, _stored(spark, path, version)["parts"]) if version else []
+
+
+def _folders(path: str, current: str, parts: dict[str, list[str]]) -> list[str]:
+    versions = {version for held in parts.values() for version in held}
+    if versions == {current}:
+        return [_version_folder(path, version) for version in versions]
+    return [f"{_version_folder(path, version)}/{part}".rstrip("/") for part, held in parts.items() for version in held]
 
 
 def earlier_versions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of a table's superseded versions, oldest first.
+    """Folders that only superseded versions of a table use, oldest first.
 
     The library never removes them, since a running query may still read them.
     Remove them with the storage's own tools once no such query is left.
     """
-    return [f"{path}/{version}" for version in _versions(spark, path)[:-1]]
+    used = {version for held in _stored(spark, path)["parts"].values() for version in held} | {current_version(spark, path)}
+    fs, jpath = _filesystem(spark, path)
+    written = sorted(f.getPath().getName().removeprefix("version=") for f in fs.listStatus(jpath)
+                     if f.getPath().getName().startswith("version="))
+    return [_version_folder(path, version) for version in written if version not in used]
 
 
 def first_partition(spark: SparkSession, path: str, columns: tuple[str, ...]) -> tuple[int, ...] | None:
-    """The least values of whole-numbered partition columns, from folder names alone."""
-    folder, values = current_folder(spark, path), []
-    for column in columns:
-        fs, jpath = _filesystem(spark, folder)
-        names = [f.getPath().getName() for f in fs.listStatus(jpath)]
-        found = [int(n.removeprefix(f"{column}=")) for n in names if n.removeprefix(f"{column}=").isdigit()]
-        if not found:
-            return None
-        values.append(min(found))
-        folder = f"{folder}/{column}={values[-1]}"
-    return tuple(values)
+    """The least values of whole-numbered partition columns, from what is noted about the table."""
+    places = [dict(level.split("=", 1) for level in part.split("/")) for part in _stored(spark, path)["parts"] if part]
+    found = [tuple(int(place[c]) for c in columns) for place in places if all(place[c].isdigit() for c in columns)]
+    return min(found, default=None)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -187,12 +273,16 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
     The schema is stored with the version, so tables without rows can be read.
     """
-    versions = _versions(spark, path)
-    if not versions:
-        raise FileNotFoundError(f"no table at {path}")
-    stored = json.loads(read_text(spark, f"{path}/_versions/{versions[-1]}"))
-    schema = StructType.fromJson(stored["schema"])
-    return read_folder(spark, f"{path}/{versions[-1]}", schema, stored["format"])
+    version = current_version(spark, path)
+    stored = _stored(spark, path, version)
+    schema, folders = StructType.fromJson(stored["schema"]), _folders(path, version, stored["parts"])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    if len(folders) == 1 and "=" not in folders[0].removeprefix(f"{path}/version="):
+        return read_folder(spark, folders[0], schema, stored["format"])
+    # The versions' folders look like partitions of their own; that column is not part of the table.
+    reader = spark.read.format(stored["format"]).schema(schema).option("basePath", path)
+    return reader.load(folders).select(*schema.names)
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType,
@@ -316,11 +406,11 @@ def storage_profile(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     """
     parts = []
     for name, path in tables.items():
-        path = current_folder(spark, path)
-        if path is None:
+        folders = current_folders(spark, path)
+        if not folders:
             continue
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(path).select(F.lit(name).alias("table_name"), "length"))
+                 .load(folders).select(F.lit(name).alias("table_name"), "length"))
         parts.append(files)
     if not parts:
         return spark.createDataFrame([], "table_name string, file_count bigint, total_bytes bigint")

@@ -9,7 +9,7 @@ from metrolake.operators import analytics as A
 from metrolake.operators.compare import results_match
 from metrolake.plans import ingest as I
 from metrolake.plans import jobs
-from metrolake.sources.lake import (Lake, current_folder, earlier_versions, first_partition,
+from metrolake.sources.lake import (Lake, current_folders, earlier_versions, first_partition,
                                     storage_profile, write_table)
 from metrolake.sources.raw import load_raw, load_source
 from tests.test_plans import plan_of
@@ -67,7 +67,7 @@ def test_storage_profile_counts_only_data_files(spark, tmp_path):
     write_table(df, path, ("y",))
     write_table(df, path, ("y",))  # the first version no longer counts
     assert len(earlier_versions(spark, path)) == 1
-    folder = Path(current_folder(spark, path))
+    folder = Path(*current_folders(spark, path))
     (folder / "y=2024" / ".hidden").write_text("x")
     (folder / "y=2024" / "_notes").write_text("x")
     data_files = [p for p in folder.rglob("*.parquet") if not p.name.startswith(".")]
