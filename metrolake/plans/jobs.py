@@ -10,7 +10,8 @@ the lake for that folder has been built from the current inputs (see
 from __future__ import annotations
 
 import threading
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,13 @@ from metrolake.functions.clock import SOURCE_ZONE
 from metrolake.functions.names import standardize_column_names
 from metrolake.operators import analytics
 from metrolake.operators import approx
+from metrolake.operators import demand
 from metrolake.operators import forecast
 from metrolake.operators import hourly
 from metrolake.operators import products
 from metrolake.operators import profiles
 from metrolake.operators import integrate
+from metrolake.operators import latest
 from metrolake.operators.integrate import join_coverage, maybe_broadcast
 from metrolake.operators.quality import split_valid_rejected, with_reasons
 from metrolake.plans import corrections
@@ -32,9 +35,10 @@ from metrolake.plans import ingest
 from metrolake.plans import layouts
 from metrolake.plans import refresh
 from metrolake.session import configure
+from metrolake.streaming import demand as stream_demand
 from metrolake.streaming import trips as stream_trips
 from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for, read_log, read_text,
-                                    storage_profile, temporary_lake, try_read_folder, write_text)
+                                    read_table, storage_profile, temporary_lake, try_read_folder, write_table, write_text)
 from metrolake.sources.raw import load_source, source_path
 
 # Name → query over gold, for previews.
@@ -225,6 +229,30 @@ def forecast_borough_demand(spark: SparkSession, source_dir: str, learn_from: da
                                             learn_from, forecast_from, forecast_end)
 
 
+def _from_gold(spark: SparkSession, source_dir: str, name: str, summary) -> DataFrame:
+    """A stored summary of gold, made anew when gold has changed."""
+    lake = ingested_lake(spark, source_dir)
+    _ensure(spark, lake, name, _marker(spark, lake, "gold"),
+            lambda: write_table(summary(ingest.read_gold(spark, lake)), lake.path(f"gold/{name}"), fmt=lake.format))
+    return read_table(spark, lake.path(f"gold/{name}"))
+
+
+def trailing_period_activity(spark: SparkSession, source_dir: str, windows: Sequence[int] = (7, 28, 365)) -> DataFrame:
+    """For each day: trips, exact active zones, fares and distance over the days up to then, from stored daily activity."""
+    return demand.trailing_activity(_from_gold(spark, source_dir, "daily_zone_activity", demand.daily_zone_activity), windows)
+
+
+def trip_percentiles_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of duration and fare per borough, by month and overall, from stored sketches."""
+    return approx.trip_percentiles(_from_gold(spark, source_dir, "borough_value_sketches", approx.monthly_value_sketches))
+
+
+def unusual_demand_hours(spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 1, 1, 5),
+                         end: datetime = datetime(2025, 1, 1, 5)) -> DataFrame:
+    """Hours (UTC) in which a borough had far more or fewer trips than usual for that weekday and hour."""
+    return demand.unusual_demand_hours(gold(spark, source_dir), start, end)
+
+
 def query_preview_rows(spark: SparkSession, source_dir: str,
                        query: str = "monthly_demand_by_zone", n: int = 20) -> DataFrame:
     """The first ``n`` rows of a named gold query's ordered result."""
@@ -317,6 +345,18 @@ def hourly_demand_and_conditions(spark: SparkSession, source_dir: str, trip_zone
         hourly.hourly_air_quality_maps(hourly.hourly_pollutant_rollup(readings)), reporting_zone)
 
 
+def trips_with_latest_conditions(spark: SparkSession, source_dir: str, weather_age_hours: int = 6, pm25_age_hours: int = 24) -> DataFrame:
+    """Every valid trip with the latest weather and fine-particle reading known at its pickup hour."""
+    return latest.trips_with_latest_conditions(
+        _silver(spark, source_dir, TAXI_TRIPS), _silver(spark, source_dir, WEATHER), hourly_pm25_band(spark, source_dir),
+        weather_age_hours, pm25_age_hours)
+
+
+def weather_effect_on_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly demand under each weather class beside the usual demand of the same weekdays and hours."""
+    return demand.weather_effect_on_demand(_silver(spark, source_dir, TAXI_TRIPS), _silver(spark, source_dir, WEATHER))
+
+
 # ---------------------------------------------------------------- ingestion
 
 def _ingest(spark: SparkSession, source_dir: str, contract) -> DataFrame:
@@ -437,6 +477,14 @@ def relayout_trips_by_pickup_zone(spark: SparkSession, source_dir: str) -> DataF
     return layouts.trips_per_pickup_zone(layouts.layout_trips(spark, lake, "zone"))
 
 
+def relayout_trips_by_zone_and_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the layout for filters on zone or date now; the zones and dates that each of its files covers."""
+    lake = lake_with(spark, source_dir, TAXI_TRIPS)
+    with _BUILD_LOCK:
+        layouts.write_by_zone_and_date(spark, lake)
+    return layouts.file_ranges(layouts.layout_trips(spark, lake, "zone_and_date"))
+
+
 def layout_results_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Borough and daily queries over each trip layout compared with silver."""
     return layouts.layout_comparisons(spark, laid_out_lake(spark, source_dir))
@@ -548,3 +596,9 @@ def stream_daily_mobility_summary(spark: SparkSession, source_dir: str) -> DataF
     """Process newly arrived trips; returns the daily summary as it stands."""
     _, _, daily = _stream_cycle(spark, source_dir)
     return daily
+
+
+def live_zone_demand(spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 1, 1), end: datetime = datetime(2025, 1, 1)) -> DataFrame:
+    """Count newly arrived trips; trips per pickup zone and quarter of an hour as they stand."""
+    source, _ = source_path(spark, source_dir, TAXI_TRIPS, "parquet")
+    return stream_demand.run_demand_cycle(spark, source, lake_for(spark, source_dir).path("streaming/zone_demand"), start, end)

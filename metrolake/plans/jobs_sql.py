@@ -43,7 +43,7 @@ def _reasons(*pairs: tuple[str, str]) -> str:
 _TRIP_RENAMES = {"vendor_id": "VendorID", "ratecode_id": "RatecodeID",
                  "pulocation_id": "PULocationID", "dolocation_id": "DOLocationID",
                  "airport_fee": "Airport_fee"}
-_TRIP_SELECT = ", ".join(f"{_TRIP_RENAMES.get(c, c)} AS {c}" for c in TRIP_RAW_COLUMNS)
+_TRIP_SELECT = ", ".join(f"{_nullify(c) if c == 'store_and_fwd_flag' else _TRIP_RENAMES.get(c, c)} AS {c}" for c in TRIP_RAW_COLUMNS)
 _TRIP_KEY = ", ".join(TRIP_RAW_COLUMNS)
 
 _WEATHER_PARTS = ["year", "month", "day", "hour"]
@@ -549,3 +549,43 @@ SELECT pickup_hour_utc, CAST(local AS DATE) AS local_date, CAST(hour(local) AS I
 FROM shown LEFT JOIN station_weather w ON w.observed = pickup_hour_utc
            LEFT JOIN particles p ON p.observed = pickup_hour_utc
 """)
+
+TRAILING_PERIOD_ACTIVITY_SQL = with_lake("""
+SELECT d.pickup_date, w.window_days, count(*) AS trip_count, count(DISTINCT g.pulocation_id) AS active_pickup_zones,
+       sum(g.fare_amount) AS total_fare, avg(g.fare_amount) AS avg_fare, avg(g.trip_distance) AS avg_trip_distance
+FROM (SELECT DISTINCT pickup_date FROM gold) d, (SELECT unnest([7, 28, 365]) AS window_days) w, gold g
+WHERE g.pickup_date BETWEEN d.pickup_date - w.window_days + 1 AND d.pickup_date
+GROUP BY ALL""")
+
+UNUSUAL_DEMAND_HOURS_SQL = with_lake("""
+, period AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01 05:00', TIMESTAMP '2025-01-01 04:00', INTERVAL 1 HOUR)) AS pickup_hour_utc),
+counted AS (
+  SELECT b.pickup_borough, p.pickup_hour_utc, count(g.pickup_borough) AS trips
+  FROM (SELECT DISTINCT pickup_borough FROM gold WHERE pickup_borough IS NOT NULL AND pickup_hour_utc IN (FROM period)) b
+  CROSS JOIN period p LEFT JOIN gold g ON g.pickup_borough = b.pickup_borough AND g.pickup_hour_utc = p.pickup_hour_utc
+  GROUP BY ALL),
+usual AS (SELECT pickup_borough, dayofweek(pickup_hour_utc) AS d, hour(pickup_hour_utc) AS h, median(trips) AS usual_trips, mad(trips) AS usual_deviation
+          FROM counted GROUP BY ALL)
+SELECT c.pickup_borough, c.pickup_hour_utc, trips, usual_trips, usual_deviation
+FROM counted c JOIN usual u ON u.pickup_borough = c.pickup_borough AND u.d = dayofweek(c.pickup_hour_utc) AND u.h = hour(c.pickup_hour_utc)
+WHERE abs(trips - usual_trips) > 5 * greatest(usual_deviation, 1)""")
+
+WEATHER_EFFECT_ON_DEMAND_SQL = with_lake(f"""
+, hours AS (
+  SELECT w.observation_hour_utc AS hour, any_value({_WEATHER_CONDITION}) AS weather_condition, count(t.pickup_hour_utc) AS trips
+  FROM silver_weather w LEFT JOIN silver_trips t ON t.pickup_hour_utc = w.observation_hour_utc GROUP BY 1),
+usual AS (SELECT *, (SELECT avg(o.trips) FROM hours o WHERE dayofweek(o.hour) = dayofweek(h.hour) AND hour(o.hour) = hour(h.hour)) AS usual FROM hours h)
+SELECT weather_condition, count(*) AS observed_hours, CAST(sum(trips) AS BIGINT) AS trip_count, avg(trips) AS avg_trips_per_hour,
+       avg(usual) AS usual_trips_per_hour, avg(trips) / nullif(avg(usual), 0) AS demand_ratio
+FROM usual GROUP BY 1""")
+
+TRIPS_WITH_LATEST_CONDITIONS_SQL = with_lake(f"""
+, measured AS (SELECT observation_hour_utc, pm25 FROM hourly_pm25 WHERE pm25 IS NOT NULL),
+seen AS (SELECT *, {_WEATHER_CONDITION} AS weather_condition FROM silver_weather)
+SELECT t.pickup_timestamp_utc, t.pulocation_id, w.observation_hour_utc AS weather_hour_utc, w.temp, w.prcp, w.snwd, w.weather_condition,
+       m.observation_hour_utc AS pm25_hour_utc, m.pm25
+FROM silver_trips t
+LEFT JOIN seen w ON w.observation_hour_utc = (SELECT max(observation_hour_utc) FROM seen
+  WHERE observation_hour_utc BETWEEN t.pickup_hour_utc - INTERVAL 6 HOUR AND t.pickup_hour_utc)
+LEFT JOIN measured m ON m.observation_hour_utc = (SELECT max(observation_hour_utc) FROM measured
+  WHERE observation_hour_utc BETWEEN t.pickup_hour_utc - INTERVAL 24 HOUR AND t.pickup_hour_utc)""")

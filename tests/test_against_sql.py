@@ -42,6 +42,10 @@ CASES = [
     (jobs.weather_gaps_by_hour, S.WEATHER_GAPS_SQL),
     (jobs.zone_to_zone_flows, S.ZONE_TO_ZONE_FLOWS_SQL),
     (jobs.hourly_demand_and_conditions, S.HOURLY_DEMAND_AND_CONDITIONS_SQL),
+    (jobs.trailing_period_activity, S.TRAILING_PERIOD_ACTIVITY_SQL),
+    (jobs.unusual_demand_hours, S.UNUSUAL_DEMAND_HOURS_SQL),
+    (jobs.weather_effect_on_demand, S.WEATHER_EFFECT_ON_DEMAND_SQL),
+    (lambda s, d: jobs.trips_with_latest_conditions(s, d).drop("trip_id"), S.TRIPS_WITH_LATEST_CONDITIONS_SQL),
     (jobs.stream_daily_mobility_summary, S.DAILY_MOBILITY_SUMMARY_SQL),
     (lambda s, d: jobs.ingest_taxi_trips(s, d).drop("trip_id"), S.SILVER_TRIPS_WITHOUT_KEY_SQL),
     (lambda s, d: without_metadata(jobs.build_daily_mobility_summary(s, d)),
