@@ -37,18 +37,20 @@ def avg_distance_by_weather(gold: DataFrame) -> DataFrame:
             .orderBy(F.desc("trip_count")))
 
 
-def hourly_demand_with_pm25(gold: DataFrame) -> DataFrame:
-    """Per pickup hour with air-quality readings: trips, mean PM2.5 and its band."""
-    hourly = (gold.filter(F.col("air_quality_available"))
-              .groupBy("pickup_hour_utc")
-              .agg(F.count(F.lit(1)).alias("trip_count"),
-                   F.avg(pm25_from_map("air_quality_measurements")).alias("pm25")))
-    return hourly.withColumn("air_quality_band", air_quality_band("pm25"))
+def hourly_demand_with_pm25(gold: DataFrame, air_quality_maps: DataFrame) -> DataFrame:
+    """Per pickup hour with air-quality readings: trips, PM2.5 and its band.
+
+    Trips are counted by hour first, so the readings are looked up once an hour.
+    """
+    demand = gold.groupBy("pickup_hour_utc").agg(F.count(F.lit(1)).alias("trip_count"))
+    readings = air_quality_maps.select(F.col("observation_hour_utc").alias("pickup_hour_utc"),
+                                       pm25_from_map("air_quality_measurements").alias("pm25"))
+    return demand.join(readings, "pickup_hour_utc").withColumn("air_quality_band", air_quality_band("pm25"))
 
 
-def air_quality_vs_demand(gold: DataFrame) -> DataFrame:
+def air_quality_vs_demand(gold: DataFrame, air_quality_maps: DataFrame) -> DataFrame:
     """Hourly demand per PM2.5 band: hours, mean/least/most trips per hour, mean PM2.5."""
-    return (hourly_demand_with_pm25(gold)
+    return (hourly_demand_with_pm25(gold, air_quality_maps)
             .groupBy("air_quality_band")
             .agg(F.count(F.lit(1)).alias("observed_hours"),
                  F.avg("trip_count").alias("avg_trips_per_hour"),

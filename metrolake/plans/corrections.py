@@ -13,11 +13,12 @@ from metrolake.contracts import AIR_QUALITY, DATASETS, TAXI_TRIPS, DatasetContra
 from metrolake.functions.names import standardize_column_names
 from metrolake.operators.quality import (REASONS, check_required, duplicate_key_reason,
                                          split_valid_rejected)
-from metrolake.plans.ingest import (build_gold, log_ingestion, rejected_table, silver_table, tag_rows,
-                                    typed_rows)
+from metrolake.operators.integrate import integrate_trips
+from metrolake.plans.deliveries import gold_sides, of_months
+from metrolake.plans.ingest import GOLD_PARTITIONS, log_ingestion, rejected_table, silver_table, tag_rows, typed_rows
 from metrolake.plans.refresh import refresh_all_products
-from metrolake.sources.lake import (Lake, read_folder, read_table, remove_folder, write_folder,
-                                    write_table)
+from metrolake.sources.lake import (Lake, partition_folder, read_folder, read_table, remove_folder, update_table,
+                                    write_folder, write_table)
 
 RESTORED_SCHEMA = ("dataset_name string, repeated_rows bigint, restored_rows bigint, silver_rows bigint, "
                    "rejected_rows bigint")
@@ -36,7 +37,8 @@ def replace_trip_month(spark: SparkSession, lake: Lake, delivery: DataFrame, yea
     """Put a corrected delivery in place of one month's trips and bring gold and products up to date.
 
     ``delivery`` holds the month's raw trips, by the meter's clock.  The month's
-    earlier rows go from bronze, silver and quarantine; all others are carried
+    earlier rows go from all trip tables.  Silver and gold write only the months
+    in UTC that the correction touches; bronze and quarantine carry other rows
     over without a shuffle.  Equal trips have equal pickup times, so copies are
     only looked for within the month.  A second call with the same delivery
     changes nothing more, which also completes a call that was stopped.  Returns
@@ -48,18 +50,26 @@ def replace_trip_month(spark: SparkSession, lake: Lake, delivery: DataFrame, yea
     if not corrected.filter(~in_month).isEmpty():
         raise ValueError(f"the delivery has trips outside {year}-{month:02}")
 
-    def put(path: str, new: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
+    def put(path: str, new: DataFrame) -> None:
         kept = read_table(spark, path).filter(~in_month)
-        write_table(kept.unionByName(new, allowMissingColumns=True), path, partition_by, lake.format, rebalance=False)
+        write_table(kept.unionByName(new, allowMissingColumns=True), path, fmt=lake.format, rebalance=False)
+
+    def put_in_months(path: str, new: DataFrame) -> None:
+        # By UTC, a month's first and last trips may lie in the months beside it.
+        near = of_months([(year + (month + i - 1) // 12, (month + i - 1) % 12 + 1) for i in (-1, 0, 1)])
+        stored = read_table(spark, path)
+        months = stored.filter(near & in_month).select(*GOLD_PARTITIONS).distinct().collect()
+        kept = stored.filter(of_months(months) & ~in_month)
+        update_table(kept.unionByName(new, allowMissingColumns=True), path, [partition_folder(GOLD_PARTITIONS, m) for m in months])
 
     scratch = lake.staging(f"{TAXI_TRIPS.name}-{uuid.uuid4().hex}")
     valid, rejected = split_valid_rejected(tag_rows(typed_rows(corrected, TAXI_TRIPS), TAXI_TRIPS, scratch))
     put(lake.bronze(TAXI_TRIPS.name), corrected)
-    put(lake.silver(TAXI_TRIPS.name), valid, TAXI_TRIPS.partition_by)
+    put_in_months(lake.silver(TAXI_TRIPS.name), valid)
     put(lake.rejected(TAXI_TRIPS.name), rejected)
+    put_in_months(lake.gold, integrate_trips(valid, *gold_sides(spark, lake)))
     remove_folder(spark, scratch)
     record = log_ingestion(spark, TAXI_TRIPS, source_path, lake, started)
-    build_gold(spark, lake)
     refresh_all_products(spark, lake)
     return record
 

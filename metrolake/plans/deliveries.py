@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metrolake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONES, WEATHER
+from metrolake.contracts import TAXI_TRIPS, TAXI_ZONES, WEATHER
 from metrolake.functions.names import standardize_column_names
 from metrolake.operators.integrate import integrate_trips, maybe_broadcast
 from metrolake.operators.quality import REASONS, check_required, repeated_keys, with_reasons
@@ -62,6 +62,12 @@ def of_months(months: list[tuple]) -> Column:
     return functools.reduce(operator.or_, [(F.col("pickup_year") == y) & (F.col("pickup_month") == m) for y, m in months if y], F.lit(False))
 
 
+def gold_sides(spark: SparkSession, lake: Lake) -> list[DataFrame]:
+    """What trips are joined with on their way to gold: zones, weather and air quality as stored."""
+    return [maybe_broadcast(side) for side in (silver_table(spark, lake, TAXI_ZONES), silver_table(spark, lake, WEATHER),
+                                               read_table(spark, lake.hourly_air_quality))]
+
+
 def undo_stopped_delivery(spark: SparkSession, lake: Lake) -> None:
     """Bring the trip tables back to where they were before a delivery that was stopped half-way."""
     note = lake.step_marker("open_delivery")
@@ -117,9 +123,7 @@ def add_trip_delivery(spark: SparkSession, lake: Lake, delivery: DataFrame, sour
                   .unionByName(with_reasons(affected, TAXI_TRIPS, copied), allowMissingColumns=True)
                   .unionByName(tagged.filter(F.size(REASONS) > 0), allowMissingColumns=True))
 
-    sides = [maybe_broadcast(side) for side in (silver_table(spark, lake, TAXI_ZONES), silver_table(spark, lake, WEATHER),
-                                                read_table(spark, lake.hourly_air_quality))]
-    added = kept(integrate_trips(valid, *sides), "added")
+    added = kept(integrate_trips(valid, *gold_sides(spark, lake)), "added")
     withdrawn = gold.filter(in_months).join(copied, "trip_id", "left_semi")
     changes = (added.withColumn("change", F.lit("added"))
                .unionByName(withdrawn.withColumn("change", F.lit("withdrawn")), allowMissingColumns=True))

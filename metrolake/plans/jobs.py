@@ -41,16 +41,6 @@ from metrolake.sources.lake import (Lake, first_partition, input_state, lake_for
                                     read_table, storage_profile, temporary_lake, try_read_folder, write_table, write_text)
 from metrolake.sources.raw import load_source, source_path
 
-# Name → query over gold, for previews.
-GOLD_QUERIES = {
-    "monthly_demand_by_zone": analytics.monthly_demand_by_zone,
-    "avg_distance_by_weather": analytics.avg_distance_by_weather,
-    "air_quality_vs_demand": analytics.air_quality_vs_demand,
-    "zone_demand_weather_variation": analytics.zone_demand_weather_variation,
-    "peak_hours_by_weekday": analytics.peak_hours_by_weekday,
-    "monthly_demand_trend": analytics.monthly_demand_trend,
-}
-
 
 # ---------------------------------------------------------------- lake state
 
@@ -178,7 +168,8 @@ def avg_distance_by_weather(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def air_quality_vs_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly demand per PM2.5 band: hours, mean/least/most trips per hour, mean PM2.5."""
-    return analytics.air_quality_vs_demand(gold(spark, source_dir))
+    lake = ingested_lake(spark, source_dir)
+    return analytics.air_quality_vs_demand(ingest.read_gold(spark, lake), read_table(spark, lake.hourly_air_quality))
 
 
 def zone_demand_weather_variation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,6 +220,11 @@ def forecast_borough_demand(spark: SparkSession, source_dir: str, learn_from: da
                                             learn_from, forecast_from, forecast_end)
 
 
+#: Jobs whose ordered results can be previewed, by name.
+PREVIEWED = {job.__name__: job for job in (monthly_demand_by_zone, avg_distance_by_weather, air_quality_vs_demand,
+                                           zone_demand_weather_variation, peak_hours_by_weekday, monthly_demand_trend)}
+
+
 def _from_gold(spark: SparkSession, source_dir: str, name: str, summary) -> DataFrame:
     """A stored summary of gold, made anew when gold has changed."""
     lake = ingested_lake(spark, source_dir)
@@ -256,9 +252,9 @@ def unusual_demand_hours(spark: SparkSession, source_dir: str, start: datetime =
 def query_preview_rows(spark: SparkSession, source_dir: str,
                        query: str = "monthly_demand_by_zone", n: int = 20) -> DataFrame:
     """The first ``n`` rows of a named gold query's ordered result."""
-    if query not in GOLD_QUERIES:
-        raise KeyError(f"unknown query {query!r}; known: {sorted(GOLD_QUERIES)}")
-    return GOLD_QUERIES[query](gold(spark, source_dir)).limit(n)
+    if query not in PREVIEWED:
+        raise KeyError(f"unknown query {query!r}; known: {sorted(PREVIEWED)}")
+    return PREVIEWED[query](spark, source_dir).limit(n)
 
 
 def approx_daily_active_zones(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrolake.contracts import AIR_QUALITY, TAXI_TRIPS, TAXI_ZONES
-from metrolake.operators.compare import compare_results
+from metrolake.operators.compare import compare_by_parts, compare_results, differing_parts
 from metrolake.operators.transforms import AIR_QUALITY_RAW_COLUMNS
 from metrolake.plans import corrections, ingest, jobs, layouts, refresh
 from metrolake.sources.lake import Lake, append_to_log, read_log, table_exists
@@ -89,6 +89,15 @@ def test_sizes_from_a_log_that_gained_them(spark, scratch):
         (3, 2, 7, 9, 3), (1, 0, None, None, 2)]
 
 
+def test_only_parts_that_differ_are_compared_row_by_row(spark):
+    left = spark.createDataFrame([(1, "a", 1.0), (1, "b", None), (2, "c", 3.0), (2, "c", 3.0), (None, "d", 4.0)], "part int, v string, x double")
+    moved = spark.createDataFrame([(2, "c", 3.0), (1, "b", None), (None, "d", 4.0), (1, "a", 1.0), (3, "e", 5.0)], "part int, v string, x double")
+    parts = {r.part: (r.left_rows, r.right_rows) for r in differing_parts(left, moved, ["part"]).collect()}
+    assert parts == {2: (2, 1), 3: (0, 1)}
+    assert tuple(compare_by_parts(left, moved, ["part"]).first()) == (5, 5, 1, 1, False)
+    assert tuple(compare_by_parts(left, left.repartition(3), ["part"]).first()) == (5, 5, 0, 0, True)
+
+
 def test_maps_compare_by_close_values(spark):
     of = lambda text: spark.sql(f"select 1 id, {text} m")
     same = lambda a, b: compare_results(of(a), of(b)).first().results_match
