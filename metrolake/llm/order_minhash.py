@@ -15,6 +15,7 @@ All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,22 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(longer == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / longer)
 
 
+def falling_range(rows: DataFrame, order: str, count: int) -> Column:
+    """The number of the range that a row's ``order`` lies in, from 0 for the largest.
+
+    The limits are quantiles, so the ranges hold about equally many rows however
+    the values lie.  Equal values share a range; nulls have the last one.
+    """
+    shares = [i / count for i in range(count)]
+    limits = rows.agg(F.percentile_approx(order, shares, max(10_000, 4 * count))).first()[0] or [0]
+    # Whole blocks of limits are passed first, so a row looks at few of them.
+    block = math.isqrt(len(limits)) + 1
+    reached = lambda some: F.size(F.filter(some, lambda limit: limit <= F.col(order)))
+    passed = reached(F.lit(limits[block - 1::block])) if len(limits) >= block else F.lit(0)
+    below = block * passed + reached(F.slice(F.lit(limits), block * passed + 1, F.lit(block)))
+    return F.when(F.col(order).isNull(), len(limits) + 1).otherwise(len(limits) - below)
+
+
 def with_next_row(rows: DataFrame, order: str, columns: list[str], buckets: int) -> DataFrame:
     """Adds ``next_<column>``: the values of the row with the next smaller ``order``.
 
@@ -98,12 +115,7 @@ def with_next_row(rows: DataFrame, order: str, columns: list[str], buckets: int)
     last one, so that no task sees more than its range.  Null orders come last;
     ties follow a hash of the columns.
     """
-    limits = rows.agg(F.min(order), F.max(order)).first()
-    low, high = (limits[0], limits[1]) if limits[0] is not None else (0, 0)
-    width = max(1, -(-(high - low + 1) // buckets))
-    below = F.lit(high).cast("decimal(20,0)") - F.col(order)  # ids may span more than a long holds
-    bucket = F.coalesce(F.floor(below / width), F.lit(buckets)).cast("int")
-    ranged = rows.withColumn("_bucket", bucket)
+    ranged = rows.withColumn("_bucket", falling_range(rows, order, buckets))
     # One row a range: its first order, and the range before it (the last one for the first).
     heads = ranged.groupBy(F.col("_bucket").alias("_of")).agg(F.max(order).alias("_head"))
     ordered = Window.orderBy("_of")

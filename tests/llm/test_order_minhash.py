@@ -63,3 +63,14 @@ def test_ids_over_the_whole_range_of_longs(spark):
     ids = [-(1 << 63), -5, 0, 7, (1 << 63) - 1]
     found = omh.fingerprints_beside_edits(spark.createDataFrame([(i, f"{n}" * 4) for n, i in enumerate(ids)], "doc_id long, text string"), buckets=4)
     assert {r.doc_id: r.edited for r in found.collect()} == {ids[4]: "4433", ids[3]: "3322", ids[2]: "2211", ids[1]: "1100", ids[0]: "0044"}
+
+
+def test_far_off_ids_leave_the_ranges_even(spark):
+    ids = [*range(1000), 1 << 62, None]
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id long")
+    dealt = rows.select("doc_id", omh.falling_range(rows, "doc_id", 10).alias("at")).collect()
+    ranges = {r.doc_id: r.at for r in dealt}
+    last = ranges.pop(None)
+    falling = [ranges[i] for i in sorted(ranges, reverse=True)]
+    assert falling == sorted(falling) and falling[-1] < last
+    assert max(falling.count(at) for at in set(falling)) <= 110
