@@ -89,3 +89,28 @@ def test_repeated_keys_too_large_to_broadcast_give_the_same_tables(spark, scratc
     maps = ["air_quality_measurements", "air_quality_station_counts"]
     assert results_match(ingest.read_gold(spark, shuffled).drop(*maps), ingest.read_gold(spark, usual).drop(*maps))
     assert results_match(*[ingest.rejected_table(spark, lake, ingest.TAXI_TRIPS) for lake in (shuffled, usual)])
+
+
+def test_ingestion_writes_each_trip_once_a_layer_and_briefly(spark, scratch):
+    write_inputs(spark, scratch)
+    lake, written = tables.Lake(f"{scratch}/lake"), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest, "write_folder", lambda df, path, *more, **named: written.append(df.columns) or tables.write_folder(df, path, *more, **named))
+        ingest.ingest_dataset(spark, ingest.TAXI_TRIPS, scratch, lake)
+    assert written == [["trip_id"]]  # besides the tables, only the repeated keys are stored
+    assert {len(r.trip_id) for r in ingest.silver_table(spark, lake, ingest.TAXI_TRIPS).collect()} == {20}
+
+
+def test_rows_stay_in_their_splits_when_that_makes_few_or_large_files(spark):
+    by_month = spark.range(0, 1200, 1, 4).selectExpr("id div 100 as month")
+    mixed = spark.range(0, 1200, 1, 4).selectExpr("id % 12 as month")
+    many = spark.range(0, 5_000_000, 1, 4).selectExpr("id % 12 as month")
+    assert [ingest.splits_suit(df, ("month",)) for df in (by_month, mixed, many)] == [True, False, True]
+    assert ingest.splits_suit(mixed, ())
+
+
+def test_a_write_to_few_partitions_keeps_their_files_open(spark, scratch):
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 12  # or all rows are sorted first
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "id % 40 as part")  # more than that still works
+    tables.write_folder(rows, f"{scratch}/table", ("part",), rebalance=False)
+    assert spark.read.parquet(f"{scratch}/table").count() == 1000
