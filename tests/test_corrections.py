@@ -105,3 +105,11 @@ def test_maps_compare_by_close_values(spark):
     assert not same("map('a', 1.5D)", "map('a', 1.6D)")
     assert not same("map('a', 1.5D)", "map('b', 1.5D)")
     assert not same("map('a', 1.5D)", "map('a', 1.5D, 'b', 1D)")
+
+
+def test_means_summed_in_another_order_need_no_comparison_by_rows(spark):
+    left, right, other = (spark.createDataFrame([(1, {"PM2.5": value})], "part int, means map<string,double>") for value in (0.1 + 0.2, 0.3, 0.30000001))
+    assert differing_parts(left, right, ["part"]).count() == 1
+    assert differing_parts(left, right, ["part"], 1e-9).count() == 0
+    assert tuple(compare_by_parts(left, right, ["part"]).first()) == (1, 1, 0, 0, True)
+    assert tuple(compare_by_parts(left, other, ["part"]).first()) == (1, 1, 1, 1, False)
