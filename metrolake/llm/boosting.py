@@ -49,14 +49,25 @@ def _best_split(rows: np.ndarray, slope: np.ndarray, curve: np.ndarray, limits:
     return best[1:]
 
 
-def fit(rows: np.ndarray, labels: np.ndarray, rounds: int = 40, depth: int = 3, rate: float = 0.3, l2: float = 1.0) -> BoostedTrees:
-    """Trees for the chance of label 1, each fitted to what the earlier ones leave (Newton steps on the log loss)."""
-    share = np.clip(labels.mean(), 1e-6, 1 - 1e-6)
+def _limits(column: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Values that cut the examples into parts of about equal size."""
+    order = np.argsort(column, kind="stable")
+    seen = np.cumsum(times[order])
+    return np.unique(column[order][np.searchsorted(seen, seen[-1] * np.linspace(0, 1, MOST_LIMITS + 2)[:-1])])
+
+
+def fit(rows: np.ndarray, labels: np.ndarray, times: np.ndarray | None = None, rounds: int = 40, depth: int = 3, rate: float = 0.3, l2: float = 1.0) -> BoostedTrees:
+    """Trees for the chance of label 1, each fitted to what the earlier ones leave (Newton steps on the log loss).
+
+    ``times`` tells how many equal examples each row stands for.
+    """
+    times = np.ones(len(rows)) if times is None else times
+    share = np.clip(np.average(labels, weights=times), 1e-6, 1 - 1e-6)
     model = BoostedTrees(float(np.log(share / (1 - share))))
-    limits = [np.unique(np.quantile(column, np.linspace(0, 1, MOST_LIMITS + 2)[:-1])) for column in rows.T]
+    limits = [_limits(column, times) for column in rows.T]
     for _ in range(rounds):
         chance = model.chances(rows)
-        slope, curve = labels - chance, chance * (1 - chance)
+        slope, curve = times * (labels - chance), times * chance * (1 - chance)
         nodes, features, cuts = [np.arange(len(rows))], [], []
         for _ in range(depth):
             below = []

@@ -8,8 +8,8 @@ each by its format and its context.
 The trees learn from the rules: a proposal inside a place that the rules
 confirm is a good example, any other a bad one.  They never see what the rules
 go by (the plus sign, the ``@``, the check digit), so they also recognise
-places without it.  Limits on their scores are set on examples held back from
-training, so that hardly any wrong place passes; a kind without enough examples
+places without it.  All texts give examples, counted by their features.  Limits
+on the scores are set on examples held back from training, so that hardly any wrong place passes; a kind without enough examples
 adds nothing.
 """
 
@@ -25,8 +25,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrolake.llm import boosting
-from metrolake.llm.draws import uniform
-from metrolake.llm.scratch import stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -83,6 +81,11 @@ def _context(text: str, start: int, end: int) -> list[float]:
     return [float(bool(hint.search(near))) for hint in HINTS] + [float(text[start - 1:start].isalnum()), float(text[end:end + 1].isalnum())]
 
 
+def _about(length: int) -> int:
+    """A length, in steps that double from 16 on, so that formats stay few."""
+    return min(length, 12 + length.bit_length())
+
+
 def proposals(text: str) -> Iterator[tuple[int, int, str, list[float]]]:
     """Places that may hold personal data: start, end, kind and features; they may overlap."""
     for at in AT_SIGN.finditer(text):
@@ -90,7 +93,8 @@ def proposals(text: str) -> Iterator[tuple[int, int, str, list[float]]]:
         if local and domain:
             parts = re.split(r"[^\w-]+(?:dot[^\w-]+)?", domain[0])
             yield at.start() - len(local[0]), domain.end(), "email", [
-                len(local[0]), sum(c.isdigit() for c in local[0]), len(parts), len(parts[-1]), float(parts[-1].isalpha()), len(domain[0]), 0, 0, 0,
+                _about(len(local[0])), sum(c.isdigit() for c in local[0]), len(parts), _about(len(parts[-1])), float(parts[-1].isalpha()),
+                _about(len(domain[0])), 0, 0, 0,
                 *_context(text, at.start() - len(local[0]), domain.end())]
     for run in DIGIT_RUN.finditer(text):
         groups = [m.span() for m in re.finditer("[0-9]+", run[0])]
@@ -118,46 +122,57 @@ class Judge:
     limits: dict[str, float] = field(default_factory=dict)
 
 
-def least_safe_score(scores: np.ndarray, right: np.ndarray, precision: float, examples: int = 20) -> float:
-    """The lowest limit above which at least this share of the examples is right; infinite without enough of them."""
+def least_safe_score(scores: np.ndarray, right: np.ndarray, precision: float, examples: int = 20, times: np.ndarray | None = None) -> float:
+    """The lowest limit above which at least this share of the examples is right; infinite without enough of them.
+
+    ``times`` tells how many examples each entry stands for.
+    """
+    times = np.ones(len(scores)) if times is None else times
     order = np.argsort(-scores, kind="stable")
-    scores, right = scores[order], right[order]
-    share = np.cumsum(right) / np.arange(1, len(right) + 1)
+    scores, found, seen = scores[order], np.cumsum((right * times)[order]), np.cumsum(times[order])
     whole = np.append(scores[1:] != scores[:-1], True) if len(scores) else np.empty(0, dtype=bool)  # equal scores pass together
-    safe = np.flatnonzero(whole & (share >= precision) & (np.cumsum(right) >= examples))
+    safe = np.flatnonzero(whole & (found >= precision * seen) & (found >= examples))
     return float(scores[safe[-1]]) if len(safe) else float("inf")
 
 
-def train(docs: DataFrame, text: str = "text", sample_texts: int = 20_000, most_examples: int = 100_000, precision: float = 0.995) -> Judge:
-    """Learn from about ``sample_texts`` different texts and about ``most_examples`` proposals in them at most.
+def counted_examples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """All proposals in all different texts, counted by kind, features, ``right`` and ``held_back``.
 
-    The same ones are drawn on every run.  Half of the texts set the limits.
+    Proposals of one format in a like context have equal features, so there are
+    far fewer rows than proposals.  Half of the texts are held back.
     """
     texts = docs.select(F.col(f"`{text}`").alias("text")).where(F.col("text").rlike("[0-9@]|[(\\[] ?at ?[)\\]]"))
-    share = min(1.0, sample_texts / max(1, texts.count()))
 
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for draw, value in zip(batch["draw"], batch["text"]):
+            found = []
+            for value in batch["text"]:
                 sure = base_spans(value)
-                for start, end, kind, features in proposals(value):
-                    right = any(k == kind and a <= start and end <= b for a, b, k in sure)
-                    rows.append((draw, start, end, kind, right, np.array(features, dtype=float)))
-            yield pd.DataFrame(rows, columns=["draw", "start", "end", "kind", "right", "features"])
-
-    found = (texts.select(uniform("text", salt="personal data").alias("draw"), "text").where(F.col("draw") < share).dropDuplicates(["draw"])
-             .mapInPandas(examples, "draw double, start long, end long, kind string, right boolean, features array<double>"))
-    found = stored(found, "examples")
-    kept = uniform("draw", "start", "end", "kind", salt="examples") < most_examples / max(1, found.count())
-    sample = found.where(kept).toPandas().sort_values(["draw", "start", "end", "kind"])
-    judge, held_back = Judge(), (sample["draw"] * 2.0**53).astype("int64") % 2 == 1
+                found.append([{"kind": kind, "right": any(k == kind and a <= start and end <= b for a, b, k in sure), "features": features}
+                              for start, end, kind, features in proposals(value)])
+            yield pd.DataFrame({"draw": batch["draw"], "found": pd.Series(found, index=batch.index, dtype=object)})
+
+    # Copies of a text count once; what is compared are their examples, not the texts.
+    each = (texts.select(F.xxhash64("text", F.lit("personal data")).alias("draw"), "text")
+            .mapInPandas(examples, "draw long, found array<struct<kind:string,right:boolean,features:array<double>>>")
+            .where(F.size("found") > 0).dropDuplicates(["draw"]))
+    return (each.select((F.col("draw") % 2 != 0).alias("held_back"), F.explode("found").alias("example"))
+            .groupBy("example.kind", "example.right", "example.features", "held_back").agg(F.count(F.lit(1)).alias("times")))
+
+
+def train(docs: DataFrame, text: str = "text", precision: float = 0.995) -> Judge:
+    """Learn from the proposals in all texts: one half of the texts trains the trees, the other sets the limits."""
+    counted = counted_examples(docs, text).toPandas()
+    counted["order"] = counted["features"].map(tuple)  # sums of floats depend on the order
+    counted = counted.sort_values(["kind", "order", "right"])
+    judge = Judge()
     for kind in KINDS:
-        parts = [sample[(sample["kind"] == kind) & part] for part in (~held_back, held_back)]
+        parts = [counted[(counted["kind"] == kind) & (counted["held_back"] == held_back)] for held_back in (False, True)]
         if all(part["right"].nunique() == 2 for part in parts):
-            (rows, labels), (tests, right) = ((np.stack(part["features"]), part["right"].to_numpy(dtype=float)) for part in parts)
-            judge.trees[kind] = boosting.fit(rows, labels)
-            judge.limits[kind] = least_safe_score(judge.trees[kind].chances(tests), right, precision)
+            (rows, labels, times), (tests, right, tested) = (
+                (np.stack(part["features"]), part["right"].to_numpy(dtype=float), part["times"].to_numpy(dtype=float)) for part in parts)
+            judge.trees[kind] = boosting.fit(rows, labels, times)
+            judge.limits[kind] = least_safe_score(judge.trees[kind].chances(tests), right, precision, times=tested)
     return judge
 
 

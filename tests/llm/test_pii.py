@@ -47,6 +47,24 @@ def test_limit_keeps_precision():
     assert pii.least_safe_score(np.empty(0), np.empty(0), 0.9) == float("inf")
 
 
+def test_entries_count_as_often_as_they_say():
+    scores, right, times = np.array([0.9, 0.8, 0.7]), np.array([1, 0, 1]), np.array([3, 1, 96])
+    each = [np.repeat(values, times) for values in (scores, right)]
+    for precision in (0.7, 0.98, 0.995):
+        assert pii.least_safe_score(scores, right, precision, 2, times) == pii.least_safe_score(*each, precision, 2)
+    rows = np.random.default_rng(1).integers(0, 5, size=(60, 3)).astype(float)
+    labels, times = (rows[:, 0] > 2).astype(float), np.arange(60) % 4 + 1
+    together, apart = boosting.fit(rows, labels, times), boosting.fit(np.repeat(rows, times, axis=0), np.repeat(labels, times))
+    assert np.allclose(together.chances(rows), apart.chances(rows))
+
+
+def test_every_different_text_gives_examples(spark):
+    # Made-up part numbers; each text comes twice and holds one run of digits.
+    texts = spark.range(25_000).selectExpr("concat('part ', 1000000 + id) as text")
+    counted = pii.counted_examples(texts.union(texts)).groupBy("kind").sum("times").collect()
+    assert {row[0]: row[1] for row in counted} == dict.fromkeys(pii.KINDS[1:], 25_000)
+
+
 @pytest.fixture(scope="module")
 def judge(spark):
     """Learned from made-up texts: phone numbers with a country code among order and part numbers."""
