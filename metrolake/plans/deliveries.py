@@ -42,11 +42,16 @@ def keys_of(trips: DataFrame) -> DataFrame:
 
 
 def trip_keys(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The keys of all stored trips, valid or not; rebuilt if trips were ingested since it was last brought up to date."""
+    """The keys of all stored trips, valid or not; rebuilt if trips were ingested since it was last brought up to date.
+
+    Silver has each key once, so its keys are stored as they are.  A key may
+    occur a second time if one of its copies was restored from the quarantine.
+    """
     note, silver = lake.step_marker("trip_keys"), current_version(spark, lake.silver(TAXI_TRIPS.name))
     if read_text(spark, note) != silver:
-        stored = keys_of(silver_table(spark, lake, TAXI_TRIPS)).unionByName(keys_of(rejected_table(spark, lake, TAXI_TRIPS)))
-        write_table(stored.distinct(), lake.trip_keys, (KEY_DAY,), lake.format)
+        valid = silver_table(spark, lake, TAXI_TRIPS).select("trip_id", F.col("pickup_date").alias(KEY_DAY))
+        stored = valid.unionByName(keys_of(rejected_table(spark, lake, TAXI_TRIPS)))
+        write_table(stored, lake.trip_keys, (KEY_DAY,), lake.format)
         write_text(spark, note, silver)
     return read_table(spark, lake.trip_keys)
 
@@ -103,7 +108,7 @@ def add_trip_delivery(spark: SparkSession, lake: Lake, delivery: DataFrame, sour
     raw = standardize_column_names(delivery)
     typed = kept(typed_rows(raw, TAXI_TRIPS), "typed")
     days = [row[0] for row in typed.select("pickup_date").distinct().collect()]
-    known = kept(earlier_keys.filter(on_days(earlier_keys, days)).join(typed.select("trip_id"), "trip_id", "left_semi"), "known")
+    known = kept(earlier_keys.filter(on_days(earlier_keys, days)).join(typed.select("trip_id"), "trip_id", "left_semi").distinct(), "known")
     copied = maybe_broadcast(known.select("trip_id"))
     silver, rejected, gold = silver_table(spark, lake, TAXI_TRIPS), rejected_table(spark, lake, TAXI_TRIPS), read_gold(spark, lake)
     looked_up = known.select(F.year(KEY_DAY), F.month(KEY_DAY)).distinct().collect()

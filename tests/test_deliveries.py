@@ -61,3 +61,14 @@ def test_only_the_touched_days_are_looked_up(spark, sf0001, scratch):
     assert len(some.inputFiles()) > 0 and {r[0] for r in some.select("key_day").distinct().collect()} == {day}
     assert keys.count() == read_table(spark, lake.bronze("taxi_trips")).distinct().count()
     assert read_text(spark, lake.step_marker("trip_keys"))
+
+
+def test_keys_of_valid_trips_are_stored_without_grouping_them(spark, sf0001, scratch, monkeypatch):
+    lake, plans = Lake(f"{scratch}/lake"), []
+    ingest.ingest_dataset(spark, TAXI_TRIPS, sf0001, lake)
+    write = deliveries.write_table
+    monkeypatch.setattr(deliveries, "write_table", lambda df, *more, **named: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()) or write(df, *more, **named))
+    keys = deliveries.trip_keys(spark, lake)
+    assert plans[0].count("Aggregate") == 1  # of the quarantine's keys
+    assert keys.count() == keys.select("trip_id").distinct().count()
