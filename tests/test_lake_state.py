@@ -109,6 +109,24 @@ def test_rows_stay_in_their_splits_when_that_makes_few_or_large_files(spark):
     assert ingest.splits_suit(mixed, ())
 
 
+def test_rows_are_not_shuffled_to_save_files_of_a_megabyte(spark):
+    late = spark.range(0, 1_440_000, 1, 4).selectExpr("id % 12 as month")
+    assert ingest.splits_suit(late, ("month",))
+
+
+def test_only_rows_that_may_have_copies_get_keys_to_look_for_them(spark):
+    rows = [("a", 0.0), ("a", -0.0), ("NA", 1.0), (None, 1.0), ("b", 2.0), ("b", 3.0)]
+    found = ingest.possible_copies(spark.createDataFrame(rows, "note string, fare_amount double"))
+    assert sorted((r.note or "", r.fare_amount) for r in found.collect()) == [("", 1.0), ("", 1.0), ("a", 0.0), ("a", 0.0)]
+
+
+def test_times_in_order_take_little_room(spark, scratch):
+    seconds = spark.range(0, 200_000, 1, 1).selectExpr("8 * id + xxhash64(id) % 8 as at")
+    times = seconds.selectExpr("cast(timestamp_seconds(1704067200 + at) as timestamp_ntz) as at")
+    tables.write_table(times, f"{scratch}/times")
+    assert tables.storage_profile(spark, {"times": f"{scratch}/times"}).first().total_bytes < 2 * 200_000
+
+
 def test_a_write_to_few_partitions_keeps_their_files_open(spark, scratch):
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 12  # or all rows are sorted first
     rows = spark.range(0, 1000, 1, 1).selectExpr("id", "id % 40 as part")  # more than that still works
