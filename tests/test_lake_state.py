@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metrolake.operators import integrate
 from metrolake.operators.compare import results_match
-from metrolake.plans import ingest, jobs
+from metrolake.plans import ingest, jobs, layouts
 from metrolake.sources import lake as tables
 from tests.test_pipeline_small import AQ_COLS, TRIP_SCHEMA, TRIPS, WEATHER, WEATHER_COLS, ZONES, reading, trip
 
@@ -120,6 +120,16 @@ def test_only_rows_that_may_have_copies_get_keys_to_look_for_them(spark):
     assert sorted((r.note or "", r.fare_amount) for r in found.collect()) == [("", 1.0), ("", 1.0), ("a", 0.0), ("a", 0.0)]
 
 
+def test_trips_gathered_by_zone_are_the_same_and_move_no_column_that_follows_from_others(spark, scratch):
+    write_inputs(spark, scratch)
+    trips = ingest.silver_table(spark, jobs.lake_with(spark, scratch, ingest.TAXI_TRIPS), ingest.TAXI_TRIPS)
+    found = layouts.gathered(trips, ("pulocation_id",))
+    assert found.dtypes == trips.dtypes
+    assert sorted(map(str, found.collect())) == sorted(map(str, trips.collect()))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "trip_duration_seconds" not in plan[plan.index("RebalancePartitions"):].split("Relation")[0]
+
+
 def test_times_in_order_take_little_room(spark, scratch):
     seconds = spark.range(0, 200_000, 1, 1).selectExpr("8 * id + xxhash64(id) % 8 as at")
     times = seconds.selectExpr("cast(timestamp_seconds(1704067200 + at) as timestamp_ntz) as at")
