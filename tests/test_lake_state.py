@@ -120,6 +120,25 @@ def test_only_rows_that_may_have_copies_get_keys_to_look_for_them(spark):
     assert sorted((r.note or "", r.fare_amount) for r in found.collect()) == [("", 1.0), ("", 1.0), ("a", 0.0), ("a", 0.0)]
 
 
+def test_many_repeated_trips_are_found_without_shuffling_the_others(spark, scratch):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) as code")
+    codes = rows.filter("id % 100 = 0").selectExpr("code as _code")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ingest, "BROADCAST_MAX_BYTES", -1)  # as if there were too many to broadcast
+        among, others = ingest.by_code(rows, F.col("code"), codes)
+        plan = others._jdf.queryExecution().optimizedPlan().toString()
+        patch.setattr(integrate, "BROADCAST_MAX_BYTES", -1)
+        write_inputs(spark, scratch)
+        ingest.ingest_dataset(spark, ingest.TAXI_TRIPS, scratch, tables.Lake(f"{scratch}/bits"))
+    found = {r.id for r in among.collect()}
+    assert {i for i in range(20_000) if i % 100 == 0} <= found and len(found) < 210
+    assert {r.id for r in others.collect()} == set(range(20_000)) - found
+    assert "rightHint=(strategy=broadcast)" in plan
+    ingest.ingest_dataset(spark, ingest.TAXI_TRIPS, scratch, tables.Lake(f"{scratch}/usual"))
+    for table in (ingest.silver_table, ingest.rejected_table):
+        assert results_match(*[table(spark, tables.Lake(f"{scratch}/{name}"), ingest.TAXI_TRIPS) for name in ("bits", "usual")])
+
+
 def test_trips_gathered_by_zone_are_the_same_and_move_no_column_that_follows_from_others(spark, scratch):
     write_inputs(spark, scratch)
     trips = ingest.silver_table(spark, jobs.lake_with(spark, scratch, ingest.TAXI_TRIPS), ingest.TAXI_TRIPS)
