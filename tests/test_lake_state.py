@@ -139,6 +139,21 @@ def test_many_repeated_trips_are_found_without_shuffling_the_others(spark, scrat
         assert results_match(*[table(spark, tables.Lake(f"{scratch}/{name}"), ingest.TAXI_TRIPS) for name in ("bits", "usual")])
 
 
+def test_trips_by_zone_and_date_are_the_same_and_move_no_column_that_follows_from_others(spark, scratch):
+    write_inputs(spark, scratch)
+    lake, sorted_by = jobs.lake_with(spark, scratch, ingest.TAXI_TRIPS), []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layouts, "write_table", lambda df, *more, **named: sorted_by.append(df) or tables.write_table(df, *more, **named))
+        layouts.write_by_zone_and_date(spark, lake)
+    trips = ingest.silver_table(spark, lake, ingest.TAXI_TRIPS)
+    assert results_match(layouts.layout_trips(spark, lake, "zone_and_date"), trips)
+    plan = sorted_by[0]._jdf.queryExecution().analyzed()
+    while "Repartition" not in plan.nodeName():
+        plan = plan.children().head()
+    moved = plan.output().mkString(",")
+    assert "trip_id" in moved and "pickup_timestamp_local" not in moved and "trip_duration_seconds" not in moved
+
+
 def test_trips_gathered_by_zone_are_the_same_and_move_no_column_that_follows_from_others(spark, scratch):
     write_inputs(spark, scratch)
     trips = ingest.silver_table(spark, jobs.lake_with(spark, scratch, ingest.TAXI_TRIPS), ingest.TAXI_TRIPS)
