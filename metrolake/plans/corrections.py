@@ -15,7 +15,7 @@ from metrolake.operators.quality import (REASONS, check_required, duplicate_key_
                                          split_valid_rejected)
 from metrolake.operators.integrate import integrate_trips
 from metrolake.plans.deliveries import gold_sides, of_months
-from metrolake.plans.ingest import GOLD_PARTITIONS, log_ingestion, rejected_table, silver_table, tag_rows, typed_rows
+from metrolake.plans.ingest import GOLD_PARTITIONS, by_code, log_ingestion, rejected_table, silver_table, tag_rows, typed_rows
 from metrolake.plans.refresh import refresh_all_products
 from metrolake.sources.lake import (Lake, partition_folder, read_folder, read_table, remove_folder, update_table,
                                     write_folder, write_table)
@@ -128,7 +128,12 @@ def restore_repeated(spark: SparkSession, lake: Lake, contract: DatasetContract,
 
     repeated = numbered.filter(F.col(REASONS) == F.array(F.lit(duplicate_key_reason(contract.key))))
     found = restorable_rows(repeated, contract, silver.columns, row)
-    found = found.join(silver, list(contract.key), "left_anti").select(row)
+    write_folder(found, f"{scratch}/restorable")
+    found = read_folder(spark, f"{scratch}/restorable", found.schema)
+    # Silver is far larger than what may be restored, so only its rows with such hash codes take part in the join.
+    code = F.xxhash64(*contract.key)
+    held, _ = by_code(silver.select(*contract.key), code, found.select(code.alias("_code")).distinct())
+    found = found.join(held, list(contract.key), "left_anti").select(row)
     write_folder(found, f"{scratch}/found")
     found = read_folder(spark, f"{scratch}/found", found.schema)
 

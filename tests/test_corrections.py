@@ -40,6 +40,21 @@ def test_restores_one_copy_of_the_latest_version(spark, scratch):
     assert corrections.restore_repeated(spark, lake, AIR_QUALITY)[2:] == (0, 5, 9)
 
 
+def test_restoring_joins_only_silver_rows_that_may_hold_a_restored_key(spark, scratch):
+    lake = air_quality_lake(spark, scratch, [("1", "5.0", None), ("2", "6.0", None), ("2", "6.0", None), ("3", "7.0", None)])
+    looked_up = []
+
+    def counted(*given):
+        parts = ingest.by_code(*given)
+        looked_up.extend(part.count() for part in parts)
+        return parts
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corrections, "by_code", counted)
+        assert corrections.restore_repeated(spark, lake, AIR_QUALITY) == ("air_quality", 2, 1, 3, 1)
+    assert looked_up == [0, 2]
+
+
 def test_a_corrected_month_leaves_what_a_clean_run_gives(spark, sf0001, scratch):
     for contract in ingest.DATASETS:
         table = spark.read.parquet(f"{sf0001}/{contract.source}.parquet")
